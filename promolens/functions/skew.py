@@ -1,0 +1,65 @@
+"""Splitting hot keys.
+
+A single key (a shared house account, a flagship store) may hold a large
+share of a table.  Joining or windowing on that key alone would send all of
+its rows to one task.  ``salt_counts`` finds the keys whose row count
+exceeds what one task should take and says into how many salts each must be
+split; the caller adds a salt column to the big side (spread by a hash of a
+unique column) and replicates the matching rows of the small side once per
+salt.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows of one key that one task handles comfortably in a join or window.
+DEFAULT_ROWS_PER_SALT = 2_000_000
+# Upper bound on salts per key.
+DEFAULT_MAX_SALTS = 512
+# Most hot keys kept in the broadcast salt table (bounds its size).
+MAX_HOT_KEYS = 100_000
+
+
+def salt_counts(df: DataFrame, keys: Sequence[str],
+                rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
+                max_salts: int = DEFAULT_MAX_SALTS) -> DataFrame:
+    """Keys with more than ``rows_per_salt`` rows, with their number of salts.
+
+    The result holds at most ``rows / rows_per_salt`` keys, so its size is
+    bounded by the input over a large constant; ``salt_join_side`` checks
+    that bound before broadcasting it.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return (counts.where(F.col("_rows") > rows_per_salt)
+            .select(*keys, F.least(
+                F.ceil(F.col("_rows") / F.lit(rows_per_salt)),
+                F.lit(max_salts)).cast("int").alias("_salts")))
+
+
+def attach_salts(big: DataFrame, small: DataFrame, keys: Sequence[str],
+                 spread_by: str | Column, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` column to both sides of a join on ``keys``.
+
+    Rows of ``big`` get ``_salt = hash(spread_by) mod salts(key)``; rows of
+    ``small`` are repeated once per salt of their key.  Keys not in ``hot``
+    have one salt, 0, and are not repeated.  ``hot`` must be small: it is
+    broadcast after its row count has been checked against MAX_HOT_KEYS.
+    """
+    n_hot = hot.limit(MAX_HOT_KEYS + 1).count()
+    if n_hot == 0:
+        return big.withColumn("_salt", F.lit(0)), small.withColumn("_salt", F.lit(0))
+    hot_side = F.broadcast(hot) if n_hot <= MAX_HOT_KEYS else hot
+    spread = F.col(spread_by) if isinstance(spread_by, str) else spread_by
+    big = (big.join(hot_side, list(keys), "left")
+           .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                       .otherwise(F.pmod(F.xxhash64(spread), F.col("_salts"))).cast("int"))
+           .drop("_salts"))
+    small = (small.join(hot_side, list(keys), "left")
+             .withColumn("_salt", F.explode(F.sequence(
+                 F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+             .drop("_salts"))
+    return big, small
