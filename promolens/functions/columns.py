@@ -42,13 +42,20 @@ def add_days(ts: str | Column, days: str | Column) -> Column:
 
 def hours_between(end: str | Column, start: str | Column) -> Column:
     """Fractional hours from ``start`` to ``end`` (timestamp_ntz values)."""
-    micros = F.timestampdiff("MICROSECOND", col(start), col(end))
+    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
     return micros / F.lit(3_600_000_000.0)
 
 
 def week_start(ts: str | Column) -> Column:
     """The Monday (a date) of the Monday-to-Sunday week holding ``ts``."""
-    return F.to_date(F.date_trunc("week", col(ts)))
+    return F.date_sub(F.to_date(col(ts)), F.weekday(col(ts)))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """``ts`` truncated to the hour, as timestamp_ntz (independent of the session time zone)."""
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t),
+                                F.lit(0), F.lit(0))
 
 
 def month_start(d: str | Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.operators import campaigns as C
+from promolens.session import run_dir
 from promolens.sources.tables import Tables
 
 # Cut-off separating feature history from the windows a model predicts.
@@ -205,3 +206,70 @@ SELECT offer_type, count(*) AS sent, count(*) FILTER (WHERE completed) AS comple
        CAST(coalesce(sum(reward_paid), 0) AS BIGINT) AS reward_paid
 FROM o GROUP BY offer_type
 """
+
+
+def campaign_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole campaign job from raw sends, purchases and catalogue to written tables.
+
+    Removes repeated sends and purchases, sets aside sends of unknown offers,
+    writes the attributed purchases, the per-window outcomes and the
+    per-type performance, and returns the performance read back.  Each
+    stage is written and read back, which cuts the lineage: a lost executor
+    recomputes from the last written table, not from the raw feeds.
+    Tables are overwritten, so rerunning on the same input gives the same
+    tables.
+    """
+    from promolens.operators.ingest import clean_sends
+    from promolens.sources.writers import write_table
+
+    out = out_dir or run_dir(spark, "campaign_results")
+    t = Tables(spark, tables_dir)
+    sends, unknown = clean_sends(t.offer_sends, t.offer_catalog)
+    write_table(unknown, f"{out}/sends_quarantine", mode="overwrite")
+    windows = C.offer_windows(sends, t.offer_catalog)
+    write_table(windows, f"{out}/windows", mode="overwrite")
+    windows = spark.read.parquet(f"{out}/windows")
+    attributed = C.attribute_purchases(C.distinct_purchases(t.purchase_log), windows)
+    write_table(attributed, f"{out}/attributed_purchases", mode="overwrite")
+    attributed = spark.read.parquet(f"{out}/attributed_purchases")
+    outcomes = C.complete_offers(windows, attributed).select(*C.OUTCOME_COLUMNS)
+    write_table(outcomes, f"{out}/outcomes", mode="overwrite")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    write_table(C.offer_performance(outcomes), f"{out}/performance", mode="overwrite")
+    return spark.read.parquet(f"{out}/performance")
+
+
+def versioned_windows(sends: DataFrame, versions: DataFrame) -> DataFrame:
+    """Windows using the offer terms in force when each send went out.
+
+    A send takes the version of its offer with
+    ``valid_from <= sent_at < valid_to`` (open ends meaning always / still);
+    sends with no such version are dropped.  The version table is small (a
+    few rows per catalogue offer), so this is an equi-join on offer id with
+    a range condition.
+    """
+    from promolens.functions.columns import add_days, clean_code
+
+    s = C.distinct_sends(sends)
+    v = versions.select(F.col("id").alias("_vid"), "offer_type", "reward", "difficulty",
+                        "duration", "valid_from", "valid_to")
+    cond = [s.offer_id == v._vid,
+            v.valid_from.isNull() | (v.valid_from <= s.sent_at),
+            v.valid_to.isNull() | (s.sent_at < v.valid_to)]
+    return (s.join(v, cond, "inner")
+            .select("send_id", "member_id", "offer_id", "offer_type", "reward", "difficulty",
+                    "sent_at", add_days("sent_at", "duration").alias("expires_at"),
+                    "duration", clean_code("channel").alias("channel")))
+
+
+def campaign_results_versioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer performance per type with each send judged by the terms in force when sent."""
+    from promolens.operators.feed import offer_versions, quarantine_feed
+    from promolens.sources.feed import parse_feed
+
+    t = Tables(spark, tables_dir)
+    valid = quarantine_feed(parse_feed(t.offer_feed)).where("valid")
+    versions = offer_versions(t.offer_catalog, valid)
+    windows = versioned_windows(t.offer_sends, versions)
+    attributed = C.attribute_purchases(C.distinct_purchases(t.purchase_log), windows)
+    return C.offer_performance(C.complete_offers(windows, attributed))

@@ -71,3 +71,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, job: str, name: str, cache: bool = True):
+    """Write ``df`` to a fresh table under the shared root and read it back.
+
+    Iterative steps (model fits, repeated scans) then start from a short
+    lineage that survives executor loss: a lost cached block is re-read
+    from the table, not recomputed from the raw inputs.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, job)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    back = spark.read.parquet(path)
+    return back.cache() if cache else back
