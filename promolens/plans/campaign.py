@@ -273,3 +273,162 @@ def campaign_results_versioned(spark: SparkSession, tables_dir: str) -> DataFram
     windows = versioned_windows(t.offer_sends, versions)
     attributed = C.attribute_purchases(C.distinct_purchases(t.purchase_log), windows)
     return C.offer_performance(C.complete_offers(windows, attributed))
+
+_OUTCOMES_CTE = "WITH o AS (" + COMPLETE_OFFERS_SQL + ")\n"
+_PERF_COLUMNS = """count(*) AS sent, count(*) FILTER (WHERE completed) AS completed,
+       (count(*) FILTER (WHERE completed))::DOUBLE / count(*) AS completion_rate,
+       CAST(sum(spend) AS DECIMAL(38,2)) AS spend,
+       CAST(coalesce(sum(reward_paid), 0) AS BIGINT) AS reward_paid"""
+
+OFFER_PERFORMANCE_AS_OF_SQL = _OUTCOMES_CTE + f"""
+SELECT offer_type, {_PERF_COLUMNS}
+FROM o WHERE expires_at <= TIMESTAMP '2025-04-14 00:00:00' GROUP BY offer_type
+"""
+
+OFFER_PERFORMANCE_BY_WAVE_SQL = _OUTCOMES_CTE + f"""
+SELECT CAST(date_trunc('week', sent_at) AS DATE) AS week, offer_type, {_PERF_COLUMNS}
+FROM o GROUP BY ALL
+"""
+
+DAILY_REWARD_COST_SQL = _OUTCOMES_CTE + """
+SELECT CAST(completed_at AS DATE) AS day, offer_type, count(*) AS completions,
+       CAST(coalesce(sum(reward_paid), 0) AS BIGINT) AS reward_paid,
+       CAST(sum(spend) AS DECIMAL(38,2)) AS spend
+FROM o WHERE completed GROUP BY ALL
+"""
+
+TIME_TO_COMPLETION_SQL = _OUTCOMES_CTE + """,
+h AS (SELECT offer_id, offer_type,
+             (epoch_us(completed_at) - epoch_us(sent_at)) / 3600000000.0 AS hours
+      FROM o WHERE completed)
+SELECT offer_id, offer_type, count(*) AS n_completed, avg(hours) AS mean_hours,
+       quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours
+FROM h GROUP BY ALL
+"""
+
+COMPLETION_BY_SEND_ORDER_SQL = _OUTCOMES_CTE + """,
+n AS (SELECT *, CAST(row_number() OVER (PARTITION BY member_id ORDER BY sent_at, send_id)
+                     AS INTEGER) AS send_order FROM o)
+SELECT send_order, offer_type, count(*) AS sent, count(*) FILTER (WHERE completed) AS completed,
+       (count(*) FILTER (WHERE completed))::DOUBLE / count(*) AS completion_rate
+FROM n GROUP BY ALL
+"""
+
+UNATTRIBUTED_SPEND_DAILY_SQL = "WITH a AS (" + ATTRIBUTE_PURCHASES_SQL + """)
+SELECT CAST(ts AS DATE) AS day, count(*) AS purchases,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_spend,
+       CAST(coalesce(sum(amount) FILTER (WHERE send_id IS NOT NULL), 0) AS DECIMAL(28,2))
+         AS attributed_spend,
+       CAST(sum(amount) - coalesce(sum(amount) FILTER (WHERE send_id IS NOT NULL), 0)
+            AS DECIMAL(28,2)) AS unattributed_spend,
+       coalesce(sum(amount) FILTER (WHERE send_id IS NOT NULL), 0)::DOUBLE
+         / sum(amount)::DOUBLE AS attributed_share
+FROM a WHERE amount > 0 GROUP BY ALL
+"""
+
+_VIEWED_CTE = _OUTCOMES_CTE + """,
+fv AS (SELECT o.send_id, min(v.viewed_at) AS first_view_at
+       FROM o JOIN offer_views v ON o.member_id = v.member_id AND o.offer_id = v.offer_id
+        AND v.viewed_at >= o.sent_at AND (o.expires_at IS NULL OR v.viewed_at < o.expires_at)
+       GROUP BY o.send_id),
+ch AS (SELECT DISTINCT send_id, lower(trim(channel)) AS channel FROM offer_sends),
+vw AS (SELECT o.*, fv.first_view_at, fv.first_view_at IS NOT NULL AS viewed, ch.channel
+       FROM o LEFT JOIN fv USING (send_id) LEFT JOIN ch USING (send_id))
+"""
+
+OFFER_FUNNEL_SQL = _VIEWED_CTE + """
+SELECT offer_id, offer_type, count(*) AS sent, count(*) FILTER (WHERE viewed) AS viewed,
+       count(*) FILTER (WHERE completed) AS completed,
+       count(*) FILTER (WHERE completed AND first_view_at <= completed_at)
+         AS viewed_before_completed,
+       (count(*) FILTER (WHERE viewed))::DOUBLE / count(*) AS view_rate
+FROM vw GROUP BY ALL
+"""
+
+CHANNEL_RESPONSE_SQL = _VIEWED_CTE + """
+SELECT channel, offer_type, count(*) AS sent, count(*) FILTER (WHERE viewed) AS viewed,
+       count(*) FILTER (WHERE completed) AS completed,
+       (count(*) FILTER (WHERE viewed))::DOUBLE / count(*) AS view_rate,
+       (count(*) FILTER (WHERE completed))::DOUBLE / count(*) AS completion_rate
+FROM vw GROUP BY ALL
+"""
+
+VIEW_LATENCY_SQL = _VIEWED_CTE + """,
+h AS (SELECT offer_type, channel,
+             (epoch_us(first_view_at) - epoch_us(sent_at)) / 3600000000.0 AS hours
+      FROM vw WHERE viewed)
+SELECT offer_type, channel, count(*) AS viewed, quantile_cont(hours, 0.5) AS median_hours,
+       quantile_cont(hours, 0.9) AS p90_hours
+FROM h GROUP BY ALL
+"""
+
+MEMBER_OFFER_SUMMARY_SQL = _VIEWED_CTE + """,
+t AS (SELECT member_id, offer_type, count(*) AS n FROM vw WHERE completed GROUP BY ALL),
+top AS (SELECT member_id, arg_min(offer_type, (-n, offer_type)) AS top_type
+        FROM t GROUP BY member_id)
+SELECT member_id, count(*) AS n_sent, count(*) FILTER (WHERE viewed) AS n_viewed,
+       count(*) FILTER (WHERE completed) AS n_completed,
+       CAST(coalesce(sum(reward_paid), 0) AS BIGINT) AS reward_earned, top.top_type
+FROM vw LEFT JOIN top USING (member_id) GROUP BY member_id, top.top_type
+"""
+
+OFFER_PERFORMANCE_BY_REGION_SQL = _OUTCOMES_CTE + f""",
+r AS (SELECT m.member_id, s.region FROM members m LEFT JOIN stores s
+      ON m.home_store_id = s.store_id)
+SELECT r.region, offer_type, {_PERF_COLUMNS}
+FROM o LEFT JOIN r USING (member_id) GROUP BY ALL
+"""
+
+CUSTOMER_FEATURES_SQL = _OUTCOMES_CTE + """,
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at)
+                     AS rn FROM purchase_log) WHERE rn = 1 AND member_id IS NOT NULL),
+ids AS (SELECT member_id FROM members UNION SELECT member_id FROM p
+        UNION SELECT member_id FROM o),
+b AS (SELECT member_id,
+        count(*) FILTER (WHERE ts < TIMESTAMP '2025-04-14' AND amount > 0) AS n_purchases,
+        sum(amount) FILTER (WHERE ts < TIMESTAMP '2025-04-14' AND amount > 0) AS total_spend,
+        max(ts) FILTER (WHERE ts < TIMESTAMP '2025-04-14' AND amount > 0) AS last_ts,
+        count(*) FILTER (WHERE ts < TIMESTAMP '2025-04-14' AND amount < 0) AS n_refunds
+      FROM p GROUP BY member_id),
+f AS (SELECT member_id, count(*) FILTER (WHERE sent_at < TIMESTAMP '2025-04-14') AS offers_sent,
+        count(*) FILTER (WHERE completed_at < TIMESTAMP '2025-04-14') AS offers_completed
+      FROM o GROUP BY member_id)
+SELECT ids.member_id, coalesce(n_purchases, 0) AS n_purchases,
+       CAST(coalesce(total_spend, 0) AS DECIMAL(28,2)) AS total_spend,
+       CAST(datediff('day', CAST(last_ts AS DATE), DATE '2025-04-14') AS INTEGER)
+         AS days_since_last_purchase,
+       coalesce(n_refunds, 0) AS n_refunds, coalesce(offers_sent, 0) AS offers_sent,
+       coalesce(offers_completed, 0) AS offers_completed
+FROM ids LEFT JOIN b USING (member_id) LEFT JOIN f USING (member_id)
+"""
+
+CONCURRENT_OFFERS_SQL = "WITH w AS (" + OFFER_WINDOWS_SQL + """),
+v AS (SELECT * FROM w WHERE expires_at IS NOT NULL AND expires_at > sent_at),
+pairs AS (SELECT a.member_id, count(*) AS overlapping_pairs FROM v a JOIN v b
+          ON a.member_id = b.member_id AND a.send_id < b.send_id
+         AND a.sent_at < b.expires_at AND b.sent_at < a.expires_at GROUP BY a.member_id),
+peak AS (SELECT a.member_id, a.send_id, count(*) AS open_at_start FROM v a JOIN v b
+         ON a.member_id = b.member_id AND b.sent_at <= a.sent_at AND a.sent_at < b.expires_at
+         GROUP BY a.member_id, a.send_id)
+SELECT member_id, count(DISTINCT send_id) AS n_windows, CAST(max(open_at_start) AS INTEGER)
+       AS max_open, coalesce(any_value(pairs.overlapping_pairs), 0) AS overlapping_pairs
+FROM peak LEFT JOIN pairs USING (member_id) GROUP BY member_id
+"""
+
+OFFER_UPLIFT_SQL = "WITH w AS (" + OFFER_WINDOWS_SQL + """),
+v AS (SELECT * FROM w WHERE expires_at IS NOT NULL AND expires_at > sent_at),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at)
+                     AS rn FROM purchase_log) WHERE rn = 1 AND member_id IS NOT NULL
+      AND amount > 0),
+s AS (SELECT v.send_id, v.offer_type,
+        coalesce(sum(p.amount) FILTER (WHERE p.ts >= v.sent_at AND p.ts < v.expires_at), 0)::DOUBLE
+          AS d,
+        coalesce(sum(p.amount) FILTER (WHERE p.ts < v.sent_at
+                 AND p.ts >= v.sent_at - (v.expires_at - v.sent_at)), 0)::DOUBLE AS b
+      FROM v LEFT JOIN p ON p.member_id = v.member_id
+        AND p.ts >= v.sent_at - (v.expires_at - v.sent_at) AND p.ts < v.expires_at
+      GROUP BY v.send_id, v.offer_type)
+SELECT offer_type, count(*) AS windows, avg(b) AS mean_before, avg(d) AS mean_during,
+       avg(d) - avg(b) AS mean_uplift
+FROM s GROUP BY offer_type
+"""
