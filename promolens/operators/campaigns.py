@@ -132,20 +132,26 @@ def attribute_purchases(purchases: DataFrame, windows: DataFrame,
 
 
 def complete_offers(windows: DataFrame, attributed: DataFrame) -> DataFrame:
-    """One row per window: attributed spend, completion time and reward paid."""
+    """One row per window: attributed spend, completion time and reward paid.
+
+    ``spend_at_completion`` is the running spend including the purchase that
+    reached the target (null for windows that never completed).
+    """
     a = attributed.where(F.col("send_id").isNotNull()).select(
         "send_id", "purchase_id", "ts", "amount")
     terms = windows.select("send_id", "offer_type", "difficulty")
     running = Window.partitionBy("send_id").orderBy("ts", "purchase_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    reached = ((F.col("offer_type") != "informational")
+               & (F.col("_running") >= F.col("difficulty")))
     per_send = (a.join(terms, "send_id", "inner")
                 .withColumn("_running", F.sum("amount").over(running))
                 .groupBy("send_id")
                 .agg(F.count(F.lit(1)).alias("n_purchases"),
                      F.sum("amount").alias("spend"),
-                     F.min(F.when((F.col("offer_type") != "informational")
-                                  & (F.col("_running") >= F.col("difficulty")),
-                                  F.col("ts"))).alias("completed_at")))
+                     F.min(F.when(reached, F.col("ts"))).alias("completed_at"),
+                     F.min_by("_running", F.when(reached, F.struct("ts", "purchase_id")))
+                     .alias("spend_at_completion")))
     out = (windows.join(per_send, "send_id", "left")
            .withColumn("n_purchases", F.coalesce("n_purchases", F.lit(0).cast("bigint")))
            .withColumn("spend", F.coalesce("spend", F.lit(0).cast("decimal(28,2)")))
@@ -153,7 +159,7 @@ def complete_offers(windows: DataFrame, attributed: DataFrame) -> DataFrame:
            .withColumn("reward_paid", F.when(F.col("completed"), F.col("reward"))
                        .otherwise(F.lit(0).cast("bigint"))))
     extra = [c for c in ("reward", "difficulty", "duration", "channel") if c in windows.columns]
-    return out.select(*OUTCOME_COLUMNS, *extra)
+    return out.select(*OUTCOME_COLUMNS, "spend_at_completion", *extra)
 
 
 # ---------------------------------------------------------------------------
