@@ -136,23 +136,46 @@ def complete_offers(windows: DataFrame, attributed: DataFrame) -> DataFrame:
 
     ``spend_at_completion`` is the running spend including the purchase that
     reached the target (null for windows that never completed).
+
+    Attributed amounts are positive, so a window's running spend only grows.
+    Purchases are first summed per window and day (combined map-side); a
+    running sum over those few day rows finds the day the target is
+    crossed, and only that day's purchases are ordered one by one.  No task
+    ever orders all purchases of one window, however busy its member.
     """
-    a = attributed.where(F.col("send_id").isNotNull()).select(
-        "send_id", "purchase_id", "ts", "amount")
+    a = (attributed.where(F.col("send_id").isNotNull())
+         .select("send_id", "purchase_id", "ts", "amount")
+         .withColumn("_day", F.to_date("ts")))
     terms = windows.select("send_id", "offer_type", "difficulty")
-    running = Window.partitionBy("send_id").orderBy("ts", "purchase_id").rowsBetween(
+    per_day = (a.groupBy("send_id", "_day")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_spend"))
+               .join(terms, "send_id", "inner"))
+    days = Window.partitionBy("send_id").orderBy("_day")
+    per_day = (per_day
+               .withColumn("_through", F.sum("_spend").over(
+                   days.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .withColumn("_before", F.col("_through") - F.col("_spend")))
+    completes = ((F.col("offer_type") != "informational")
+                 & (F.col("_through") >= F.col("difficulty")))
+    totals = (per_day.groupBy("send_id")
+              .agg(F.sum("_n").alias("n_purchases"),
+                   F.sum("_spend").cast("decimal(28,2)").alias("spend"),
+                   F.min(F.when(completes, F.col("_day"))).alias("_cross_day")))
+    crossing = (per_day.join(totals.where(F.col("_cross_day").isNotNull())
+                             .select("send_id", F.col("_cross_day").alias("_day")),
+                             ["send_id", "_day"])
+                .select("send_id", "_day", "_before", "difficulty"))
+    in_day = Window.partitionBy("send_id", "_day").orderBy("ts", "purchase_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    reached = ((F.col("offer_type") != "informational")
-               & (F.col("_running") >= F.col("difficulty")))
-    per_send = (a.join(terms, "send_id", "inner")
-                .withColumn("_running", F.sum("amount").over(running))
-                .groupBy("send_id")
-                .agg(F.count(F.lit(1)).alias("n_purchases"),
-                     F.sum("amount").alias("spend"),
-                     F.min(F.when(reached, F.col("ts"))).alias("completed_at"),
-                     F.min_by("_running", F.when(reached, F.struct("ts", "purchase_id")))
-                     .alias("spend_at_completion")))
-    out = (windows.join(per_send, "send_id", "left")
+    reached = (a.join(crossing, ["send_id", "_day"])
+               .withColumn("_running", F.col("_before") + F.sum("amount").over(in_day))
+               .where(F.col("_running") >= F.col("difficulty"))
+               .groupBy("send_id")
+               .agg(F.min("ts").alias("completed_at"),
+                    F.min_by("_running", F.struct("ts", "purchase_id"))
+                    .cast("decimal(28,2)").alias("spend_at_completion")))
+    out = (windows.join(totals.drop("_cross_day"), "send_id", "left")
+           .join(reached, "send_id", "left")
            .withColumn("n_purchases", F.coalesce("n_purchases", F.lit(0).cast("bigint")))
            .withColumn("spend", F.coalesce("spend", F.lit(0).cast("decimal(28,2)")))
            .withColumn("completed", F.col("completed_at").isNotNull())
