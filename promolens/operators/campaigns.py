@@ -143,9 +143,14 @@ def complete_offers(windows: DataFrame, attributed: DataFrame) -> DataFrame:
     crossed, and only that day's purchases are ordered one by one.  No task
     ever orders all purchases of one window, however busy its member.
     """
+    in_day = Window.partitionBy("send_id", "_day").orderBy("ts", "purchase_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # One shuffle of the attributed rows on (send_id, day); the day totals
+    # and the join with the crossing day below reuse that partitioning.
     a = (attributed.where(F.col("send_id").isNotNull())
          .select("send_id", "purchase_id", "ts", "amount")
-         .withColumn("_day", F.to_date("ts")))
+         .withColumn("_day", F.to_date("ts"))
+         .withColumn("_in_day", F.sum("amount").over(in_day)))
     terms = windows.select("send_id", "offer_type", "difficulty")
     per_day = (a.groupBy("send_id", "_day")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_spend"))
@@ -165,10 +170,8 @@ def complete_offers(windows: DataFrame, attributed: DataFrame) -> DataFrame:
                              .select("send_id", F.col("_cross_day").alias("_day")),
                              ["send_id", "_day"])
                 .select("send_id", "_day", "_before", "difficulty"))
-    in_day = Window.partitionBy("send_id", "_day").orderBy("ts", "purchase_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
     reached = (a.join(crossing, ["send_id", "_day"])
-               .withColumn("_running", F.col("_before") + F.sum("amount").over(in_day))
+               .withColumn("_running", F.col("_before") + F.col("_in_day"))
                .where(F.col("_running") >= F.col("difficulty"))
                .groupBy("send_id")
                .agg(F.min("ts").alias("completed_at"),
