@@ -111,3 +111,24 @@ def split_members(spark: SparkSession, tables_dir: str) -> DataFrame:
                             "member_id", 80, 42)
 
 
+
+
+# Reference SQL (DuckDB, raw tables as views) for the member spend summary.
+MEMBER_SPEND_SUMMARY_SQL = """
+WITH p AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn
+        FROM purchase_log) WHERE rn = 1 AND member_id IS NOT NULL),
+ch AS (SELECT member_id, channel, count(*) AS n FROM p GROUP BY ALL),
+top AS (SELECT member_id, arg_min(channel, (-n, channel)) AS top_channel
+        FROM ch GROUP BY member_id)
+SELECT member_id,
+       count(*) FILTER (WHERE amount > 0) AS n_purchases,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28,2)) AS total_spend,
+       count(*) FILTER (WHERE amount < 0) AS n_refunds,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(28,2)) AS refund_total,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0)
+            + coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(29,2)) AS net_spend,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT store_id) AS n_stores, any_value(top.top_channel) AS top_channel
+FROM p JOIN top USING (member_id) GROUP BY member_id
+"""

@@ -50,3 +50,55 @@ def store_weekly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores ranked within their region by net spend for every campaign week."""
     t = Tables(spark, tables_dir)
     return R.store_weekly_rank(_purchases(t), t.stores)
+
+
+# Reference SQL (DuckDB, over the raw tables as views) stating what the
+# revenue reports above return; the test suite compares the two.
+_DISTINCT_PURCHASES = """
+p AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn
+        FROM purchase_log) WHERE rn = 1)"""
+
+DAILY_STORE_REVENUE_SQL = "WITH" + _DISTINCT_PURCHASES + """
+SELECT store_id, CAST(ts AS DATE) AS day,
+       count(*) FILTER (WHERE amount > 0) AS purchases,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28,2)) AS gross,
+       count(*) FILTER (WHERE amount < 0) AS refunds,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(28,2)) AS refund_total,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0)
+            + coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(29,2)) AS net
+FROM p WHERE store_id IS NOT NULL GROUP BY ALL
+"""
+
+REFUND_RATE_BY_STORE_SQL = "WITH" + _DISTINCT_PURCHASES + """,
+s AS (SELECT store_id, count(*) FILTER (WHERE amount > 0) AS purchases,
+             coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS gross,
+             count(*) FILTER (WHERE amount < 0) AS refunds,
+             coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS refund_amount
+      FROM p WHERE store_id IS NOT NULL GROUP BY store_id)
+SELECT st.store_id, st.region, coalesce(s.purchases, 0) AS purchases,
+       CAST(coalesce(s.gross, 0) AS DECIMAL(28,2)) AS gross,
+       coalesce(s.refunds, 0) AS refunds,
+       CAST(coalesce(s.refund_amount, 0) AS DECIMAL(28,2)) AS refund_amount,
+       coalesce(s.refunds, 0)::DOUBLE / nullif(coalesce(s.purchases, 0), 0) AS refund_rate,
+       coalesce(s.refund_amount, 0)::DOUBLE / nullif(coalesce(s.gross, 0), 0) AS refund_share
+FROM stores st LEFT JOIN s USING (store_id)
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(logged_at AS DATE) AS day, channel, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(logged_at) - epoch_us(ts) > 3600000000) AS late,
+       (count(*) FILTER (WHERE epoch_us(logged_at) - epoch_us(ts) > 3600000000))::DOUBLE
+         / count(*) AS late_share,
+       max((epoch_us(logged_at) - epoch_us(ts)) / 3600000000.0) AS max_delay_hours
+FROM purchase_log GROUP BY ALL
+"""
+
+HOURLY_REVENUE_BY_REGION_SQL = "WITH" + _DISTINCT_PURCHASES + """
+SELECT st.region, date_trunc('hour', p.ts) AS hour,
+       count(*) FILTER (WHERE p.amount > 0) AS purchases,
+       CAST(sum(p.amount) AS DECIMAL(28,2)) AS net
+FROM p LEFT JOIN stores st ON p.store_id = st.store_id
+WHERE p.ts >= TIMESTAMP '2025-03-03' AND p.ts < TIMESTAMP '2025-04-28'
+GROUP BY ALL
+"""
