@@ -160,3 +160,47 @@ def catalogue_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     merged = spark.read.parquet(f"{out}/catalog_current")
     write_table(K.type_channel_summary(merged), f"{out}/report", mode="overwrite")
     return spark.read.parquet(f"{out}/report")
+
+
+# Reference SQL (DuckDB, raw tables as views) stating what the catalogue
+# queries above return; the test suite compares the two.
+EXPLODE_CHANNELS_SQL = """
+SELECT id, offer_type, channel FROM (
+  SELECT id, offer_type, unnest(list_distinct(channels)) AS channel
+  FROM offer_catalog WHERE len(channels) > 0
+  UNION ALL
+  SELECT id, offer_type, NULL AS channel FROM offer_catalog
+  WHERE channels IS NULL OR len(channels) = 0)
+"""
+
+OFFER_TYPE_CHANNEL_SUMMARY_SQL = """
+WITH e AS (
+  SELECT c.*, x.channel FROM offer_catalog c JOIN (""" + EXPLODE_CHANNELS_SQL + """) x
+  USING (id))
+SELECT offer_type, channel, count(*) AS n_offers, avg(reward)::DOUBLE AS mean_reward,
+       avg(difficulty)::DOUBLE AS mean_difficulty, avg(duration) AS mean_duration
+FROM e GROUP BY ALL
+"""
+
+OFFER_METRICS_SQL = """
+SELECT id, offer_type, reward::DOUBLE / nullif(difficulty, 0) AS reward_ratio,
+       difficulty::DOUBLE / nullif(duration, 0) AS spend_per_day,
+       duration * 24 AS duration_hours,
+       CAST(len(list_distinct(channels)) AS INTEGER) AS n_channels
+FROM offer_catalog
+"""
+
+ENCODE_CHANNELS_SQL = """
+SELECT id,
+       CAST(coalesce(list_contains(channels, 'web'), false) AS INTEGER) AS channel_web,
+       CAST(coalesce(list_contains(channels, 'email'), false) AS INTEGER) AS channel_email,
+       CAST(coalesce(list_contains(channels, 'mobile'), false) AS INTEGER) AS channel_mobile,
+       CAST(coalesce(list_contains(channels, 'social'), false) AS INTEGER) AS channel_social
+FROM offer_catalog
+"""
+
+FILTER_OFFERS_SQL = """
+SELECT * FROM offer_catalog
+WHERE offer_type IN ('bogo', 'discount') AND difficulty <= 10
+  AND len(list_intersect(channels, ['mobile', 'social'])) > 0
+"""
