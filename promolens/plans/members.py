@@ -132,3 +132,17 @@ SELECT member_id,
        count(DISTINCT store_id) AS n_stores, any_value(top.top_channel) AS top_channel
 FROM p JOIN top USING (member_id) GROUP BY member_id
 """
+
+# Reference SQL (DuckDB, raw tables as views) for the lapsed-member list.
+LAPSED_MEMBERS_SQL = """
+WITH p AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn
+        FROM purchase_log) WHERE rn = 1 AND amount > 0
+                             AND ts < TIMESTAMP '2025-04-28 00:00:00'),
+b AS (SELECT member_id, max(ts) AS last_ts, count(*) AS n_purchases FROM p GROUP BY member_id)
+SELECT m.member_id, b.last_ts, b.n_purchases,
+       CAST(datediff('day', CAST(b.last_ts AS DATE), DATE '2025-04-28') AS INTEGER) AS days_since,
+       m.tier, m.home_store_id
+FROM members m JOIN b USING (member_id)
+WHERE b.last_ts < TIMESTAMP '2025-03-31 00:00:00'
+"""

@@ -25,3 +25,23 @@ def tables(request, data_root):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, tables, name, query, sql):
     assert_matches_sql(query(spark, tables), duck(tables), sql, label=name)
+
+
+def test_lapsed_members(spark, tables):
+    assert_matches_sql(M.lapsed_members(spark, tables), duck(tables), M.LAPSED_MEMBERS_SQL,
+                       label="lapsed_members")
+
+
+def test_frequent_members_bounds(spark, tables):
+    """Every member with 1 % of purchases is listed, none under 0.5 %, counts near exact."""
+    from promolens.plans import statistics as S
+    con = duck(tables)
+    exact = dict(con.sql("""
+        SELECT member_id, count(*) FROM (SELECT DISTINCT purchase_id, member_id
+                                         FROM purchase_log WHERE member_id IS NOT NULL)
+        GROUP BY member_id""").fetchall())
+    n = sum(exact.values())
+    got = {r["member_id"]: r["purchases"] for r in S.frequent_members(spark, tables).collect()}
+    assert {m for m, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact.get(m, 0) >= 0.005 * n for m in got)
+    assert all(abs(got[m] - exact.get(m, 0)) <= 0.005 * n for m in got)
