@@ -3,16 +3,16 @@
 Feeds deliver some rows more than once.  Where the copies are identical a
 hash aggregate on the key (``dropDuplicates``) is enough and combines
 map-side; where copies differ (a re-sent purchase carries a new arrival
-time) the first copy under a total order is kept with ``row_number() = 1``,
-which Spark plans with a partial per-partition group limit before the
-shuffle.
+time) the first copy under a total order is kept with a ``min_by``
+aggregate over the whole row, also a hash aggregate, so neither needs a
+sort of the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,14 +24,21 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def first_per_key(df: DataFrame, keys: Sequence[str],
                   order_by: Sequence[str | Column],
                   count_as: str | None = None) -> DataFrame:
-    """Keep the first row of every key under ``order_by``.
+    """Keep the first row of every key under ``order_by`` (ascending).
 
     ``order_by`` must make the choice total (end it with a unique column, or
     order by columns whose ties are identical rows).  With ``count_as`` the
-    number of rows the key had is kept in that column.
+    number of rows the key had is kept in that column.  Planned as one hash
+    aggregate (``min_by`` over the row), combined map-side, so no sort of
+    the whole table is needed.
     """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    out = df.withColumn("_rn", F.row_number().over(w))
+    others = [c for c in df.columns if c not in keys]
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    aggs = [F.min_by(F.struct(*others), order).alias("_first")]
+    extra = []
     if count_as:
-        out = out.withColumn(count_as, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return out.where(F.col("_rn") == 1).drop("_rn")
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+        extra.append(count_as)
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others], *extra).select(
+        *df.columns, *extra)
