@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.llm import decontamination, mixing, packing, quality, simhash
+from promolens.llm import (credentials, decontamination, licences, mixing, packing, pseudonyms,
+                           quality, simhash, topk, warc)
 from promolens.session import materialize
 from promolens.sources.tables import read_table
 
@@ -61,3 +63,52 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as packed training sequences."""
     return packing.pack_documents(read_table(spark, tables, "documents"), rank_file())
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back, repeated payloads as revisits."""
+    archives = warc.write_archives(read_table(spark, tables, "pages"), warc.archive_folder(spark))
+
+    def page(column: str):
+        return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
+    return warc.read_archives(archives, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "target_uri", "problem")
+
+
+def found_credentials(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts by kind and all places."""
+    found = credentials.credentials(read_table(spark, tables, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = read_table(spark, tables, "embeddings").where(F.col("embedding").isNotNull() & finite)
+    rows = rows.select("vec_id", whole.alias("vector"))
+    return topk.top_inner_products(rows.where("vec_id % 100 = 0"), rows, k=10)
+
+
+def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with pseudonyms for personal values.
+
+    The key comes from PSEUDONYM_KEY; without it a new one is drawn, so that pseudonyms agree
+    within one result but not between results.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+    return pseudonyms.pseudonymise(read_table(spark, tables, "documents"), key)
+
+
+def named_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that documents name or quote."""
+    return licences.licences(read_table(spark, tables, "documents"))
