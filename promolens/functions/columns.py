@@ -23,9 +23,14 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def clean_code(c: str | Column) -> Column:
     """Trim white space and lower-case a free-text code; null stays null."""
-    return F.lower(F.trim(col(c)))
+    return F.lower(strip(c))
 
 
 def add_days(ts: str | Column, days: str | Column) -> Column:

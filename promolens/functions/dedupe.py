@@ -1,18 +1,14 @@
 """Removing repeated deliveries.
 
-Feeds deliver some rows more than once.  Where the copies are identical a
-hash aggregate on the key (``dropDuplicates``) is enough and combines
-map-side; where copies differ (a re-sent purchase carries a new arrival
-time) the first copy under a total order is kept with a ``min_by``
-aggregate over the whole row, also a hash aggregate, so neither needs a
-sort of the table.
+Feeds deliver some rows more than once.  Identical copies go with ``dropDuplicates``; where
+copies differ, the first to arrive is kept.  Both are aggregates that combine map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,24 +17,17 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str],
-                  order_by: Sequence[str | Column],
+def first_per_key(df: DataFrame, keys: Sequence[str], arrival: str,
                   count_as: str | None = None) -> DataFrame:
-    """Keep the first row of every key under ``order_by`` (ascending).
+    """Keep the first-arrived row of every key.
 
-    ``order_by`` must make the choice total (end it with a unique column, or
-    order by columns whose ties are identical rows).  With ``count_as`` the
-    number of rows the key had is kept in that column.  Planned as one hash
-    aggregate (``min_by`` over the row), combined map-side, so no sort of
-    the whole table is needed.
+    Rows with the same key and ``arrival`` must be identical copies.  With ``count_as``
+    the number of rows the key had is kept in that column.  Every column is an aggregate of its
+    own, so those that a query does not use are neither read nor shuffled, and numbers, times
+    and amounts are combined by hash without a sort.
     """
-    others = [c for c in df.columns if c not in keys]
-    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-    aggs = [F.min_by(F.struct(*others), order).alias("_first")]
-    extra = []
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-        extra.append(count_as)
-    out = df.groupBy(*keys).agg(*aggs)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others], *extra).select(
-        *df.columns, *extra)
+    others = [c for c in df.columns if c not in keys and c != arrival]
+    counted = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    return (df.groupBy(*keys)
+            .agg(*(F.min_by(c, arrival).alias(c) for c in others), F.min(arrival).alias(arrival), *counted)
+            .select(*df.columns, *([count_as] if count_as else [])))

@@ -12,11 +12,10 @@ The rules, shared by every campaign report:
   Informational offers never complete; a completed window pays its reward
   once.
 
-Attribution is an interval join.  It is planned as an equi-join on
-``(member_id, day, salt)``: each window is repeated once per calendar day it
-covers, each purchase carries the day of its ``ts``, and members with very
-many purchases are split into salts.  No task ever compares all purchases of
-a member with all of that member's windows.
+Which window wins at a moment depends on the windows alone.  Attribution first
+turns each member's few windows into stretches of time with one winner each, so
+a purchase meets at most one of them.  The join is an equi-join on member and
+day, whose purchase side adaptive execution can split where one member is busy.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.functions import skew
 from promolens.functions.columns import (
     add_days, clean_code, hours_between, safe_div, sum_nonnull_or_zero, week_start,
 )
@@ -49,12 +47,8 @@ def distinct_sends(sends: DataFrame) -> DataFrame:
 
 
 def distinct_purchases(purchase_log: DataFrame) -> DataFrame:
-    """One row per ``purchase_id``: the first-arrived copy (earliest ``logged_at``).
-
-    Copies of a purchase differ at most in ``logged_at``; copies equal in
-    ``purchase_id`` and ``logged_at`` are identical, so the choice is total.
-    """
-    return first_per_key(purchase_log, ["purchase_id"], ["logged_at"])
+    """One row per ``purchase_id``: the first-arrived copy (earliest ``logged_at``)."""
+    return first_per_key(purchase_log, ["purchase_id"], "logged_at")
 
 
 # ---------------------------------------------------------------------------
@@ -86,49 +80,48 @@ def _day(c: str | Column) -> Column:
                       F.lit("1970-01-01").cast("date"))
 
 
-def attribute_purchases(purchases: DataFrame, windows: DataFrame,
-                        rows_per_salt: int = skew.DEFAULT_ROWS_PER_SALT) -> DataFrame:
+def _minute(c: str) -> Column:
+    """Number of the minute since 1970-01-01."""
+    return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c)) / 60)
+
+
+def _winning_stretches(windows: DataFrame) -> DataFrame:
+    """``(member_id, day, from, to, send_id)``: the window that gets purchases in ``[from, to)``.
+
+    A member's windows start and end at a few moments; between two of them the
+    open window sent last wins (ties: higher ``send_id``).  Stretches of one
+    member never overlap and are repeated per calendar day they touch.
+    """
+    moments = F.array_sort(F.array_distinct(F.concat(
+        F.transform("_windows", lambda w: w["sent_at"]), F.transform("_windows", lambda w: w["expires_at"]))))
+    return (windows.where(F.col("expires_at") > F.col("sent_at"))
+            .groupBy("member_id").agg(F.collect_list(F.struct("sent_at", "send_id", "expires_at")).alias("_windows"))
+            .select("member_id", "_windows", moments.alias("_moments"))
+            .select("member_id", "_windows", "_moments", F.posexplode("_moments").alias("_i", "_from"))
+            .select("member_id", "_from", F.get("_moments", F.col("_i") + 1).alias("_to"),
+                    F.array_max(F.filter("_windows", lambda w: (w["sent_at"] <= F.col("_from"))
+                                         & (w["expires_at"] > F.col("_from"))))["send_id"].alias("send_id"))
+            .where(F.col("send_id").isNotNull())
+            .withColumn("_day", F.explode(F.sequence(
+                _day("_from"), _day(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND"))))))
+
+
+def attribute_purchases(purchases: DataFrame, windows: DataFrame) -> DataFrame:
     """Give each distinct purchase to at most one open window of its member.
 
     ``purchases`` must hold one row per ``purchase_id``.  Anonymous
     purchases, refunds, zero amounts and purchases outside every window keep
-    a null ``send_id``; they bypass the join entirely, so the null member
+    a null ``send_id``; the first three bypass the join, so the null member
     key never lands in one partition.  Row count and total amount are
     unchanged.
     """
     p = purchases.select("purchase_id", "member_id", "ts", "amount")
-    eligible_cond = F.col("member_id").isNotNull() & (F.col("amount") > 0)
-    eligible = p.where(eligible_cond).withColumn("_day", _day("ts"))
-    others = (p.where(~eligible_cond | eligible_cond.isNull())
-              .withColumn("send_id", F.lit(None).cast("bigint")))
-
-    # One row per window and calendar day it touches; empty windows
-    # (expires_at <= sent_at or unknown) can never hold a purchase.
-    last_instant = F.col("expires_at") - F.expr("INTERVAL 1 MICROSECOND")
-    win = (windows
-           .where(F.col("expires_at") > F.col("sent_at"))
-           .select("send_id", "member_id", "sent_at", "expires_at",
-                   F.explode(F.sequence(_day("sent_at"), _day(last_instant))).alias("_day")))
-
-    hot = skew.salt_counts(eligible, ["member_id", "_day"], rows_per_salt)
-    eligible, win = skew.attach_salts(eligible, win, ["member_id", "_day"],
-                                      "purchase_id", hot)
-
-    w = win.select("member_id", "_day", "_salt", "send_id",
-                   F.col("sent_at").alias("_sent_at"),
-                   F.col("expires_at").alias("_expires_at"))
-    keys = ["member_id", "_day", "_salt"]
-    cond = [eligible[k] == w[k] for k in keys] + [
-        w["_sent_at"] <= eligible["ts"], eligible["ts"] < w["_expires_at"]]
-    matched = (eligible.alias("p").join(w.alias("w"), cond, "left")
-               .select(*[F.col(f"p.{k}") for k in keys], "p.purchase_id", "p.ts",
-                       "p.amount", "w.send_id", "w._sent_at"))
-    # Every purchase sits in exactly one (member, day, salt) group, so this
-    # aggregate reuses the join's partitioning: no further shuffle.
-    best = (matched.groupBy(*keys, "purchase_id", "ts", "amount")
-            .agg(F.max_by("send_id", F.struct("_sent_at", "send_id")).alias("send_id"))
-            .select(*ATTRIBUTION_COLUMNS))
-    return best.unionByName(others.select(*ATTRIBUTION_COLUMNS))
+    can_count = F.coalesce(F.col("member_id").isNotNull() & (F.col("amount") > 0), F.lit(False))
+    others = p.where(~can_count).withColumn("send_id", F.lit(None).cast("bigint"))
+    p, w = p.where(can_count).withColumn("_day", _day("ts")), _winning_stretches(windows)
+    met = p.join(w, (p["member_id"] == w["member_id"]) & (p["_day"] == w["_day"])
+                 & (w["_from"] <= p["ts"]) & (p["ts"] < w["_to"]), "left")
+    return met.select(*[p[c] for c in ATTRIBUTION_COLUMNS[:-1]], w["send_id"]).unionByName(others)
 
 
 def complete_offers(windows: DataFrame, attributed: DataFrame) -> DataFrame:
@@ -138,46 +131,36 @@ def complete_offers(windows: DataFrame, attributed: DataFrame) -> DataFrame:
     reached the target (null for windows that never completed).
 
     Attributed amounts are positive, so a window's running spend only grows.
-    Purchases are first summed per window and day (combined map-side); a
-    running sum over those few day rows finds the day the target is
-    crossed, and only that day's purchases are ordered one by one.  No task
-    ever orders all purchases of one window, however busy its member.
+    Purchases are first summed per window and minute (combined map-side); a
+    running sum over those rows, of which a window has as many as minutes at
+    most, finds the minute in which the target is reached, and only that
+    minute's purchases are ordered one by one.
     """
-    in_day = Window.partitionBy("send_id", "_day").orderBy("ts", "purchase_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    # One shuffle of the attributed rows on (send_id, day); the day totals
-    # and the join with the crossing day below reuse that partitioning.
     a = (attributed.where(F.col("send_id").isNotNull())
-         .select("send_id", "purchase_id", "ts", "amount")
-         .withColumn("_day", F.to_date("ts"))
-         .withColumn("_in_day", F.sum("amount").over(in_day)))
-    terms = windows.select("send_id", "offer_type", "difficulty")
-    per_day = (a.groupBy("send_id", "_day")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_spend"))
-               .join(terms, "send_id", "inner"))
-    days = Window.partitionBy("send_id").orderBy("_day")
-    per_day = (per_day
-               .withColumn("_through", F.sum("_spend").over(
-                   days.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-               .withColumn("_before", F.col("_through") - F.col("_spend")))
-    completes = ((F.col("offer_type") != "informational")
-                 & (F.col("_through") >= F.col("difficulty")))
-    totals = (per_day.groupBy("send_id")
+         .select("send_id", "purchase_id", "ts", "amount", _minute("ts").alias("_minute")))
+    through = Window.partitionBy("send_id").orderBy("_minute").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    per_minute = (a.groupBy("send_id", "_minute")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_spend"))
+                  .join(windows.where(F.col("offer_type") != "informational").select("send_id", "difficulty"),
+                        "send_id", "left")
+                  .withColumn("_through", F.sum("_spend").over(through)))
+    reaches = F.when(F.col("_through") >= F.col("difficulty"), F.col("_minute"))
+    totals = (per_minute.groupBy("send_id")
               .agg(F.sum("_n").alias("n_purchases"),
                    F.sum("_spend").cast("decimal(28,2)").alias("spend"),
-                   F.min(F.when(completes, F.col("_day"))).alias("_cross_day")))
-    crossing = (per_day.join(totals.where(F.col("_cross_day").isNotNull())
-                             .select("send_id", F.col("_cross_day").alias("_day")),
-                             ["send_id", "_day"])
-                .select("send_id", "_day", "_before", "difficulty"))
-    reached = (a.join(crossing, ["send_id", "_day"])
-               .withColumn("_running", F.col("_before") + F.col("_in_day"))
+                   F.min_by(F.struct("_minute", (F.col("_through") - F.col("_spend")).alias("_before"), "difficulty"),
+                            reaches).alias("_crossing")))
+    crossing = totals.where(F.col("_crossing").isNotNull()).select("send_id", "_crossing.*")
+    in_minute = Window.partitionBy("send_id").orderBy("ts", "purchase_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    reached = (a.join(crossing, ["send_id", "_minute"])
+               .withColumn("_running", F.col("_before") + F.sum("amount").over(in_minute))
                .where(F.col("_running") >= F.col("difficulty"))
                .groupBy("send_id")
                .agg(F.min("ts").alias("completed_at"),
-                    F.min_by("_running", F.struct("ts", "purchase_id"))
-                    .cast("decimal(28,2)").alias("spend_at_completion")))
-    out = (windows.join(totals.drop("_cross_day"), "send_id", "left")
+                    F.min("_running").cast("decimal(28,2)").alias("spend_at_completion")))
+    out = (windows.join(totals.drop("_crossing"), "send_id", "left")
            .join(reached, "send_id", "left")
            .withColumn("n_purchases", F.coalesce("n_purchases", F.lit(0).cast("bigint")))
            .withColumn("spend", F.coalesce("spend", F.lit(0).cast("decimal(28,2)")))
@@ -324,7 +307,9 @@ def offer_uplift(windows: DataFrame, purchases: DataFrame) -> DataFrame:
     Each window is compared with the member's positive purchases in
     ``[sent_at - length, expires_at)``.  Like attribution this is an
     equi-join on member and day (the window, extended backwards, repeated
-    per day it covers) so a busy member does not produce one huge task.
+    per day it covers).  Purchases of one moment are summed first, so a busy
+    member brings at most one row per second or microsecond, and adaptive
+    execution can split a day that is still large.
     """
     w = (windows.where(F.col("expires_at").isNotNull()
                        & (F.col("expires_at") > F.col("sent_at")))
@@ -334,7 +319,8 @@ def offer_uplift(windows: DataFrame, purchases: DataFrame) -> DataFrame:
     wd = w.select("send_id", "member_id", "sent_at", "expires_at", "_from",
                   F.explode(F.sequence(_day("_from"), _day(last_instant))).alias("_day"))
     p = (purchases.where(F.col("member_id").isNotNull() & (F.col("amount") > 0))
-         .select("member_id", "ts", "amount", _day("ts").alias("_day")))
+         .groupBy("member_id", "ts").agg(F.sum("amount").alias("amount"))
+         .withColumn("_day", _day("ts")))
     cond = [wd.member_id == p.member_id, wd._day == p._day,
             p.ts >= wd._from, p.ts < wd.expires_at]
     sums = (wd.join(p, cond, "inner")
@@ -439,3 +425,31 @@ def performance_by_region(outcomes: DataFrame, members: DataFrame,
     return offer_performance(outcomes.join(regions, "member_id", "left"),
                              ["region", "offer_type"])
 
+
+
+def wave_lift(members: DataFrame, sends: DataFrame, purchases: DataFrame, first_week: str, weeks: int) -> DataFrame:
+    """Per week: how the spend of members who were sent an offer changed, against all others.
+
+    A change is a member's spend of the week less that of the week before.  Spend is summed
+    per member and week first; the others' sums are what the sent group leaves of the whole.
+    """
+    known = members.select("member_id").distinct()
+    spend = (purchases.where(F.col("amount") > 0).join(known, "member_id", "left_semi")
+             .groupBy("member_id", week_start("ts").alias("week")).agg(F.sum("amount").alias("spend")))
+    change = spend.unionByName(spend.select("member_id", F.date_add("week", 7).alias("week"), (-F.col("spend")).alias("spend")))
+    sent = (sends.join(known, "member_id", "left_semi")
+            .select("member_id", week_start("sent_at").alias("week")).distinct().withColumn("sent", F.lit(True)))
+    sums = (change.join(sent, ["member_id", "week"], "left").groupBy("week")
+            .agg(F.sum("spend").alias("all"), F.sum(F.when(F.col("sent"), F.col("spend"))).alias("of_sent")))
+    numbers = sent.groupBy("week").agg(F.count(F.lit(1)).alias("n_sent"))
+    report = members.sparkSession.range(weeks).select(
+        F.date_add(F.lit(first_week).cast("date"), (F.col("id") * 7).cast("int")).alias("week"))
+    of_sent, whole = (F.coalesce(F.col(c), F.lit(0)).cast("decimal(28,2)") for c in ("of_sent", "all"))
+    return (report.join(sums, "week", "left").join(numbers, "week", "left")
+            .crossJoin(F.broadcast(known.agg(F.count(F.lit(1)).alias("_members"))))
+            .withColumn("n_sent", F.coalesce("n_sent", F.lit(0)).cast("bigint"))
+            .withColumn("n_other", F.col("_members") - F.col("n_sent"))
+            .withColumn("change_sent", safe_div(of_sent, "n_sent"))
+            .withColumn("change_other", safe_div(whole - of_sent, "n_other"))
+            .select("week", "n_sent", "n_other", "change_sent", "change_other",
+                    (F.col("change_sent") - F.col("change_other")).alias("lift")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from promolens.functions.columns import CHANNELS, OFFER_TYPES, safe_div
 
 OFFER_FIELDS = ["id", "offer_type", "reward", "difficulty", "duration", "channels"]
-ID_PATTERN = "^[0-9a-f]{32}$"
+ID_PATTERN = r"^[0-9a-f]{32}\z"
 # Rules a catalogue row can break, in the order they are reported.
 RULES = ["missing_field", "bad_id", "duplicate_id", "unknown_type", "bad_channels",
          "bad_duration", "bad_terms"]
@@ -42,7 +42,8 @@ def rule_conditions(include_duplicates: bool = True) -> list[tuple[str, Column]]
     bad_value = F.exists("channels", lambda x: x.isNull() | ~x.isin(*CHANNELS))
     repeated = F.size(F.array_distinct("channels")) < F.size("channels")
     t, r, d = c("offer_type"), c("reward"), c("difficulty")
-    terms_ok = (F.when(t == "bogo", (r == d) & (d > 0))
+    known = t.isNotNull() & r.isNotNull() & d.isNotNull()
+    terms_ok = (F.when(~known, F.lit(True)).when(t == "bogo", (r == d) & (d > 0))
                 .when(t == "discount", (r > 0) & (r < d))
                 .when(t == "informational", (r == 0) & (d == 0)))
     rules = [
@@ -149,7 +150,7 @@ def channel_overlap(offers: DataFrame) -> DataFrame:
     per_channel = (sets.select(F.explode("chs").alias("channel"))
                    .groupBy("channel").agg(F.count(F.lit(1)).alias("n")))
     pairs = (sets.select(F.posexplode("chs").alias("i", "channel_a"), "chs")
-             .select("channel_a", F.explode(F.slice("chs", F.col("i") + 2, 1_000_000))
+             .select("channel_a", F.explode(F.slice("chs", F.col("i") + 2, F.size("chs")))
                      .alias("channel_b")))
     shared = pairs.groupBy("channel_a", "channel_b").agg(F.count(F.lit(1)).alias("shared"))
     a = per_channel.select(F.col("channel").alias("channel_a"), F.col("n").alias("_na"))

@@ -28,7 +28,7 @@ PROFILE_FIELDS = ["tier", "income", "home_store_id", "email"]
 
 def dedupe_purchases(purchase_log: DataFrame) -> DataFrame:
     """First-arrived row of every purchase, with the number of ``copies`` delivered."""
-    return first_per_key(purchase_log, ["purchase_id"], ["logged_at"], count_as="copies")
+    return first_per_key(purchase_log, ["purchase_id"], "logged_at", count_as="copies")
 
 
 def clean_purchases(purchase_log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,7 +37,7 @@ def clean_purchases(purchase_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     A purchase is quarantined (reason ``bad_ts``) when its ``ts`` lies
     before 2025-01-01 or after its own ``logged_at``.
     """
-    first = first_per_key(purchase_log, ["purchase_id"], ["logged_at"]).select(*PURCHASE_COLUMNS)
+    first = first_per_key(purchase_log, ["purchase_id"], "logged_at").select(*PURCHASE_COLUMNS)
     bad = ((F.col("ts") < F.lit(EARLIEST_VALID_TS).cast("timestamp_ntz"))
            | (F.col("ts") > F.col("logged_at")))
     clean = first.where(~bad).withColumn("purchase_date", F.to_date("ts"))

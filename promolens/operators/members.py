@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.functions.columns import TIERS, month_start, safe_div, week_start
+from promolens.functions.columns import TIERS, month_start, safe_div, strip, week_start
 from promolens.functions.dedupe import distinct_by_key
 from promolens.functions.ranking import with_rank
 from promolens.operators.ingest import PROFILE_FIELDS
@@ -31,7 +31,7 @@ AGE_BANDS = [(25, "<25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-
 
 
 def clean_gender(c: str | Column) -> Column:
-    g = F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
+    g = F.upper(strip(c))
     return F.when(g.isin("F", "M", "O"), g)
 
 
@@ -44,7 +44,7 @@ def clean_members(members: DataFrame) -> DataFrame:
     out = members.withColumns({
         "gender": clean_gender("gender"),
         "birth_year": by,
-        "email": F.lower(F.trim("email")),
+        "email": F.lower(strip("email")),
     })
     out = out.withColumns({
         "age": (F.lit(AGE_YEAR) - F.col("birth_year")).cast("int"),
@@ -145,6 +145,28 @@ def member_demographics(clean: DataFrame) -> DataFrame:
                  F.median("income").alias("median_income")))
 
 
+def impute(df: DataFrame, how: dict[str, str], by: str, fit_on: DataFrame) -> DataFrame:
+    """Fill missing values with the ``mean``, ``median`` or ``mode`` of the row's group.
+
+    ``how`` says which for each column.  Null and NaN are missing.  Group values are learned from
+    ``fit_on``; a group without any leaves null.  Ties of a mode go to the smallest value.
+    Adds ``filled``, the number of values filled in the row.
+    """
+    def known(frame: DataFrame, name: str) -> Column:
+        c = F.col(name)
+        return F.when(~F.isnan(c), c) if dict(frame.dtypes)[name] in ("double", "float") else c
+
+    learn = {"mean": F.avg, "median": F.median, "mode": lambda c: F.mode(c, deterministic=True)}
+    values = fit_on.groupBy(F.col(by).alias("_by")).agg(
+        *(learn[kind](known(fit_on, name)).alias(f"_{name}") for name, kind in how.items()))
+    own = df.withColumns({name: known(df, name) for name in how}).join(
+        values, F.col(by).eqNullSafe(F.col("_by")), "left")
+    filled = sum((F.when(F.col(name).isNull() & F.col(f"_{name}").isNotNull(), 1).otherwise(0) for name in how), F.lit(0))
+    return (own.withColumn("filled", filled)
+            .withColumns({name: F.coalesce(name, f"_{name}") for name in how})
+            .select(*df.columns, "filled"))
+
+
 def impute_income(clean: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
     """Fill missing (null or NaN) incomes with the median of the member's gender group.
 

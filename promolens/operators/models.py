@@ -8,9 +8,11 @@ collect only their parameters to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
@@ -60,32 +62,39 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
                            handleInvalid="keep").transform(df)
 
 
-def segment(df: DataFrame, features: Sequence[str], k: int, seed: int = 42,
-            max_iter: int = 100) -> tuple[object, DataFrame]:
+def segment(df: DataFrame, features: Sequence[str], k: int, seed: int = 42) -> tuple[object, DataFrame]:
     """k-means clusters per row, refined until the assignment is a stable partition.
 
-    MLlib's KMeans stops at ``tol``; a few more Lloyd steps on the
-    distributed data (centroids = mean of each cluster's rows) make every
-    row closest to its own cluster's mean.
+    MLlib's KMeans stops after some rounds; more of them follow on the distributed data
+    until no row is closer to the mean of another cluster than to its own.  Rows move only for
+    a real gain, so the total distance falls with every round and the loop ends.  A cluster
+    that lost its rows restarts from the row furthest from its mean; fewer than ``k`` remain
+    only where the table has fewer distinct rows.
     """
     data = assemble(df, features)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0,
-                   featuresCol="features", predictionCol="cluster").fit(data)
-    out = model.transform(data).drop("features")
-    for _ in range(20):
-        cent = out.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
-        if len(cent) < k:
-            break
-        dist = []
-        for row in cent:
-            d = sum(((F.col(f) - F.lit(row[f])) ** 2 for f in features), F.lit(0.0))
-            dist.append(F.struct(d.alias("d"), F.lit(row["cluster"]).alias("c")))
-        nearest = F.least(*dist)["c"] if len(dist) > 1 else dist[0]["c"]
-        moved = out.withColumn("_new", nearest)
-        if moved.where(F.col("_new") != F.col("cluster")).limit(1).count() == 0:
-            break
-        out = moved.withColumn("cluster", F.col("_new")).drop("_new").checkpoint()
-    return model, out
+    model = KMeans(k=k, seed=seed, tol=0.0, featuresCol="features", predictionCol="cluster").fit(data)
+    out = model.transform(data).drop("features").checkpoint()
+    while True:
+        means = {r["cluster"]: r for r in
+                 out.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()}
+
+        def distance(c: int):
+            return sum(((F.col(f) - F.lit(means[c][f])) ** 2 for f in features), F.lit(0.0))
+        own = F.coalesce(*(F.when(F.col("cluster") == c, distance(c)) for c in means))
+        lost = next((c for c in range(k) if c not in means), None)
+        if lost is not None:
+            far = out.select(*features, own.alias("_d")).orderBy(F.desc("_d")).first()
+            if far is None or not far["_d"]:
+                return model, out
+            at = [F.col(f) == F.lit(far[f]) for f in features]
+            moved = out.withColumn("_new", F.when(reduce(and_, at), F.lit(lost)).otherwise(F.col("cluster")))
+        else:
+            best = F.array_min(F.array(*(F.struct(distance(c).alias("d"), F.lit(c).alias("c")) for c in means)))
+            moved = out.withColumn("_new", F.when(best["d"] < own * (1 - 1e-10), best["c"]).otherwise(F.col("cluster")))
+        moved = moved.withColumn("_moved", F.col("_new") != F.col("cluster")).checkpoint()
+        if moved.where("_moved").isEmpty():
+            return model, out
+        out = moved.withColumn("cluster", F.col("_new")).drop("_new", "_moved")
 
 
 def pca(df: DataFrame, features: Sequence[str], k: int) -> tuple[object, DataFrame]:
@@ -108,6 +117,13 @@ def logistic(train: DataFrame, features: Sequence[str], label: str,
     return lr.fit(assemble(train, features))
 
 
+def forest(train: DataFrame, features: Sequence[str], label: str,
+           trees: int = 40, depth: int = 6, seed: int = 42):
+    """Fit a random forest for a 0/1 label."""
+    model = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
+    return model.fit(assemble(train, features))
+
+
 def score(model, df: DataFrame, features: Sequence[str], out: str = "probability") -> DataFrame:
     """Probability of the positive class as a double column."""
     scored = model.transform(assemble(df, features))
@@ -155,6 +171,15 @@ def binary_metrics(df: DataFrame, label: str, predicted: str) -> DataFrame:
         F.try_divide(2 * prec * rec, prec + rec).alias("f1"))
 
 
+def regression_metrics(df: DataFrame, y: str, predicted: str) -> DataFrame:
+    """``n``, RMSE, MAE and R² in one row; R² is null for constant ``y``, all are without rows."""
+    error = F.col(y) - F.col(predicted)
+    return (df.agg(F.count(F.lit(1)).alias("n"), F.avg(error * error).alias("_mse"),
+                   F.avg(F.abs(error)).alias("mae"), F.var_pop(y).alias("_var"))
+            .select("n", F.sqrt("_mse").alias("rmse"), "mae",
+                    (1 - F.try_divide("_mse", F.col("_var"))).alias("r2")))
+
+
 def cross_validate(train: DataFrame, features: Sequence[str], label: str, fold_col: str,
                    penalties: Sequence[float], folds: int):
     """Mean ROC AUC per L2 penalty over grouped folds; the best model refitted on all rows."""

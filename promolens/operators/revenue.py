@@ -80,21 +80,21 @@ def late_arrivals(purchase_log: DataFrame, late_after_hours: float = 1.0) -> Dat
 def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Per member: number, mean and exact median of hours between consecutive purchases.
 
-    The previous purchase is found inside (member, day) partitions; only the
-    first purchase of a day looks back, to the last purchase of the member's
-    previous active day, through a small per-(member, day) table.  A member
+    The previous purchase is found inside (member, hour) partitions; only the
+    first purchase of an hour looks back, to the last purchase of the member's
+    previous active hour, through a small per-(member, hour) table.  A member
     with a very large number of purchases is thus spread over many tasks.
     """
     p = (purchases.where(F.col("member_id").isNotNull() & (F.col("amount") > 0) & _in_span())
-         .select("member_id", "purchase_id", "ts", F.to_date("ts").alias("_d")))
-    in_day = Window.partitionBy("member_id", "_d").orderBy("ts", "purchase_id")
-    p = p.withColumn("_prev", F.lag("ts").over(in_day))
-    last_of_day = (p.groupBy("member_id", "_d").agg(F.max("ts").alias("_last"))
-                   .withColumn("_prev_day_last", F.lag("_last").over(
+         .select("member_id", "purchase_id", "ts", hour_start("ts").alias("_d")))
+    in_hour = Window.partitionBy("member_id", "_d").orderBy("ts", "purchase_id")
+    p = p.withColumn("_prev", F.lag("ts").over(in_hour))
+    last_of_hour = (p.groupBy("member_id", "_d").agg(F.max("ts").alias("_last"))
+                   .withColumn("_prev_hour_last", F.lag("_last").over(
                        Window.partitionBy("member_id").orderBy("_d")))
-                   .select("member_id", "_d", "_prev_day_last"))
-    gaps = (p.join(last_of_day, ["member_id", "_d"], "left")
-            .withColumn("_prev", F.coalesce("_prev", "_prev_day_last"))
+                   .select("member_id", "_d", "_prev_hour_last"))
+    gaps = (p.join(last_of_hour, ["member_id", "_d"], "left")
+            .withColumn("_prev", F.coalesce("_prev", "_prev_hour_last"))
             .where(F.col("_prev").isNotNull())
             .withColumn("gap", hours_between("ts", "_prev")))
     return (gaps.groupBy("member_id")
@@ -134,3 +134,27 @@ def store_weekly_rank(purchases: DataFrame, stores: DataFrame) -> DataFrame:
             .withColumn("rank", F.rank().over(region_week.orderBy(F.col("net").desc())).cast("int"))
             .withColumn("share", safe_div("net", F.sum("net").over(region_week)))
             .select("week", "store_id", "region", "net", "rank", "share"))
+
+
+def match_refunds(purchases: DataFrame) -> DataFrame:
+    """Each refund with the purchase it reverses, or null.
+
+    A refund picks the latest purchase of its member, store and exact amount up to its own
+    time.  Purchases and refunds of one such group are read in order of time, so no
+    refund is compared with all purchases.  A purchase picked by several refunds goes to the
+    earliest.
+    """
+    group = ["member_id", "store_id", "_size"]
+    order = ["ts", "_refund", "purchase_id"]
+    rows = (purchases.where(F.col("member_id").isNotNull() & (F.col("amount") != 0))
+            .select("purchase_id", "member_id", "store_id", "ts", "amount",
+                    F.abs("amount").alias("_size"), (F.col("amount") < 0).alias("_refund")))
+    latest = F.last(F.when(~F.col("_refund"), F.col("purchase_id")), ignorenulls=True).over(
+        Window.partitionBy(*group).orderBy(*order))
+    picked = rows.withColumn("_picked", latest).where("_refund")
+    turn = F.row_number().over(Window.partitionBy("_picked").orderBy("ts", "purchase_id"))
+    found = picked.where(F.col("_picked").isNotNull()).withColumn("_turn", turn).where("_turn = 1")
+    return (purchases.where(F.col("amount") < 0)
+            .join(found.select("purchase_id", F.col("_picked").alias("original_id")), "purchase_id", "left")
+            .select(F.col("purchase_id").alias("refund_id"), "member_id", F.col("ts").alias("refunded_at"),
+                    "amount", "original_id"))

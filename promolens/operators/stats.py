@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 PROFILE_FIELDS = ["n", "nulls", "distinct", "mean", "stddev", "min", "q1", "median", "q3", "max"]
 # Relative standard deviation of the HyperLogLog++ distinct counts.
@@ -90,21 +88,16 @@ def chi_square(df: DataFrame, a: str, b: str) -> DataFrame:
     equals the sum over all R x C cells (empty ones included) without
     building the full grid.
     """
-    cells = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("o"))
+    cells = df.groupBy(a, b).agg(F.count(F.lit(1)).cast("double").alias("o"))
     rows = cells.groupBy(a).agg(F.sum("o").alias("ra"))
     colt = cells.groupBy(b).agg(F.sum("o").alias("cb"))
-    joined = cells.join(rows, a).join(colt, b)
-    n_r = rows.count()
-    n_c = colt.count()
-    summary = joined.agg(F.sum("o").alias("n"),
-                         F.sum(F.col("o") * F.col("o") / (F.col("ra") * F.col("cb"))).alias("s"))
-    k = min(n_r, n_c)
-    stat = F.col("n") * F.col("s") - F.col("n")
-    return summary.select(
-        F.col("n").cast("bigint").alias("n"), stat.alias("statistic"),
-        F.lit((n_r - 1) * (n_c - 1)).cast("int").alias("dof"),
-        (F.sqrt(stat / (F.col("n") * F.lit(k - 1))) if k > 1 else F.lit(None).cast("double"))
-        .alias("cramers_v"))
+    n, s = F.col("n"), F.col("s")
+    return (cells.join(rows, a).join(colt, b)
+            .agg(F.sum("o").alias("n"), F.sum(F.col("o") * F.col("o") / (F.col("ra") * F.col("cb"))).alias("s"),
+                 F.count_distinct(a).alias("r"), F.count_distinct(b).alias("c"))
+            .select(n.cast("bigint").alias("n"), (n * s - n).alias("statistic"),
+                    ((F.col("r") - 1) * (F.col("c") - 1)).cast("int").alias("dof"),
+                    F.sqrt(F.try_divide(n * s - n, n * F.nullif(F.least("r", "c") - 1, F.lit(0)))).alias("cramers_v")))
 
 
 def welch_t(df: DataFrame, value: str, group: str, a: str, b: str) -> DataFrame:
@@ -176,8 +169,12 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str | Column], col: str,
                        name: str) -> DataFrame:
-    """HyperLogLog++ distinct count of ``col`` per group, with the exact row count."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, APPROX_RSD).alias(name),
+    """Distinct count of ``col`` per group from a sketch, with the exact row count.
+
+    The sketch lists its first values one by one, so small counts are exact; larger
+    ones have a standard error below one per cent.
+    """
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(14))).alias(name),
                                  F.count(F.lit(1)).alias("purchases"))
 
 
@@ -190,40 +187,15 @@ def approx_quantiles_by(df: DataFrame, key: str, col: str,
 
 
 def frequent_items(df: DataFrame, col: str, min_share: float) -> DataFrame:
-    """Values holding at least ``min_share`` of the rows, found in one pass.
+    """Values holding at least ``min_share`` of the rows (null ones count in the total).
 
-    Each partition counts its values with pandas and keeps only those above
-    ``share / 4`` of its own rows, plus its row count.  Summing the kept
-    counts underestimates a value by at most ``share / 4`` of all rows, so
-    every value at or above ``min_share`` is listed, none below
-    ``min_share / 2``, and each estimate is within ``min_share / 2`` of N.
+    One grouped count gives both the values and the total: the plan reuses its shuffle.
     """
-    keep_share = min_share / 4.0
-    schema = T.StructType([T.StructField("value", T.LongType()),
-                           T.StructField("cnt", T.LongType())])
-
-    def local_counts(batches):
-        total = 0
-        parts = []
-        for pdf in batches:
-            total += len(pdf)
-            parts.append(pdf[col].value_counts(dropna=True))
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        heavy = counts[counts > keep_share * total]
-        yield pd.DataFrame({"value": heavy.index.astype("int64"),
-                            "cnt": heavy.values.astype("int64")})
-        yield pd.DataFrame({"value": pd.array([None], dtype="Int64"),
-                            "cnt": [total]})
-
-    partial = df.select(col).mapInPandas(local_counts, schema)
-    summed = partial.groupBy("value").agg(F.sum("cnt").alias("cnt"))
-    n = summed.where(F.col("value").isNull()).select("cnt").first()
-    total = n[0] if n else 0
-    threshold = (min_share - keep_share) * total
-    return (summed.where(F.col("value").isNotNull() & (F.col("cnt") >= threshold))
-            .select(F.col("value").alias(col), F.col("cnt").alias("purchases")))
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("purchases"))
+    total = counts.agg(F.sum("purchases").alias("_total"))  # one row
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col(col).isNotNull() & (F.col("purchases") >= min_share * F.col("_total")))
+            .select(col, "purchases"))
 
 
 def stratified_sample(df: DataFrame, strata: str, fractions: dict[str, float],

@@ -108,6 +108,12 @@ def channel_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.channel_response(CampaignInputs(spark, tables_dir).viewed())
 
 
+def wave_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of weekly spend of members with and without an offer, for all waves but the first."""
+    t = Tables(spark, tables_dir)
+    return C.wave_lift(t.members, t.offer_sends, C.distinct_purchases(t.purchase_log), "2025-03-10", 7)
+
+
 def view_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per offer type and send channel: how soon members open an offer."""
     return C.view_latency(CampaignInputs(spark, tables_dir).viewed())

@@ -114,7 +114,7 @@ def _quarantine(parsed: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     judged = FD.quarantine_feed(parsed)
     write_table(judged.where("valid").select(*PARSED_COLUMNS[:-1]),
                 f"{out}/valid_feed", mode="overwrite")
-    write_table(judged.where(~F.col("valid")).select(*PARSED_COLUMNS, "reasons"),
+    write_table(judged.where(~F.col("valid")).select(*PARSED_COLUMNS, "raw", "reasons"),
                 f"{out}/feed_quarantine", mode="overwrite")
     return judged, parsed.sparkSession.read.parquet(f"{out}/valid_feed")
 
@@ -153,8 +153,8 @@ def offer_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def catalogue_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole catalogue job: ingest and check the feed, merge it, report type x channel."""
     out = out_dir or run_dir(spark, "catalogue_report")
-    parsed = ingest_offer_feed(spark, tables_dir, out)
-    _, valid = _quarantine(parsed, out)
+    ingest_offer_feed(spark, tables_dir, out)
+    _, valid = _quarantine(_parsed_feed(spark, tables_dir), out)
     merged = FD.merge_feed(_catalog(spark, tables_dir), valid)
     write_table(merged, f"{out}/catalog_current", mode="overwrite")
     merged = spark.read.parquet(f"{out}/catalog_current")

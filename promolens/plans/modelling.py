@@ -92,22 +92,60 @@ def response_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("send_id", "member_id", "label", "probability")
 
 
-def spend_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares line of pre-cut-off spend on income and age (training members)."""
-    ci = CampaignInputs(spark, tables_dir)
+def compare_response_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A logistic regression and a random forest for completion, side by side on test windows.
+
+    Each model's ROC AUC is written to ``metrics`` beside the scores.
+    """
+    out = out_dir or run_dir(spark, "compare_response_models")
+    rows = materialize(response_rows(CampaignInputs(spark, tables_dir)), "compare_response_models", "rows")
+    train, scored = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    for name, fit in (("p_logistic", ML.logistic), ("p_forest", ML.forest)):
+        scored = ML.score(fit(train, RESPONSE_FEATURES, "label"), scored, RESPONSE_FEATURES, name).drop("probability")
+    write_table(scored.select("send_id", "label", "p_logistic", "p_forest"), f"{out}/scores", mode="overwrite")
+    scores = spark.read.parquet(f"{out}/scores")
+    aucs = [(name, ML.roc_auc(scores, "label", name)) for name in ("p_logistic", "p_forest")]
+    write_table(spark.createDataFrame(aucs, "model string, roc_auc double"), f"{out}/metrics", mode="overwrite")
+    return scores
+
+
+def _spend_rows(ci: CampaignInputs) -> DataFrame:
+    """Spend before the cut-off with income, age and split, of members with both known."""
     clean = M.clean_members(ci.t.members).select("member_id", "income", "age")
-    data = (_features(ci).select("member_id", F.col("total_spend").cast("double").alias("y"))
+    return (_features(ci).select("member_id", F.col("total_spend").cast("double").alias("y"))
             .join(clean, "member_id", "inner")
             .join(_splits(ci), "member_id", "inner")
-            .where((F.col("split") == "train") & F.col("income").isNotNull()
-                   & F.col("age").isNotNull())
+            .where(F.col("income").isNotNull() & F.col("age").isNotNull())
             .withColumn("age", F.col("age").cast("double")))
+
+
+def spend_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of pre-cut-off spend on income and age (training members)."""
+    data = _spend_rows(CampaignInputs(spark, tables_dir)).where(F.col("split") == "train")
     model = ML.regress(materialize(data, "spend_regression", "rows"), ["income", "age"], "y")
     coef = [("intercept", float(model.intercept)), ("income", float(model.coefficients[0])),
             ("age", float(model.coefficients[1]))]
     return spark.createDataFrame(coef, "term string, coefficient double")
 
 
+def evaluate_spend_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE, MAE and R² of the spend line on test members."""
+    rows = materialize(_spend_rows(CampaignInputs(spark, tables_dir)), "evaluate_spend_regression", "rows")
+    line = ML.regress(rows.where(F.col("split") == "train"), ["income", "age"], "y")
+    predicted = (F.lit(float(line.intercept)) + F.col("income") * float(line.coefficients[0])
+                 + F.col("age") * float(line.coefficients[1]))
+    return ML.regression_metrics(rows.where(F.col("split") == "test").withColumn("p", predicted), "y", "p")
+
+
+def impute_member_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members with missing age, income and gender filled per tier, as learned from training members."""
+    ci = CampaignInputs(spark, tables_dir)
+    clean = M.clean_members(ci.t.members).select(
+        "member_id", "tier", F.col("age").cast("double").alias("age"), "income", "gender")
+    train = ML.train_test_split(clean, "member_id", TRAIN_PCT, SPLIT_SEED).where(F.col("split") == "train")
+    return M.impute(clean, {"age": "mean", "income": "median", "gender": "mode"}, "tier", train)
+
+
 def fixed_score(outcomes: DataFrame) -> DataFrame:
     """A fixed completion score: 0 for informational offers, else 10 / (10 + difficulty)."""
     s = F.when(F.col("offer_type") == "informational", F.lit(0.0)).otherwise(
@@ -130,11 +168,12 @@ def cross_validate_response(spark: SparkSession, tables_dir: str,
     rows = response_rows(CampaignInputs(spark, tables_dir)).where(F.col("split") == "train")
     rows = materialize(ML.fold_of(rows, "member_id", FOLDS, FOLD_SEED),
                        "cross_validate_response", "rows")
-    model, means, grid = ML.cross_validate(rows, RESPONSE_FEATURES, "label", "fold",
+    _, means, grid = ML.cross_validate(rows, RESPONSE_FEATURES, "label", "fold",
                                            PENALTIES, FOLDS)
     best = max(range(len(grid)), key=lambda i: (means[i], grid[i]))
     out = out_dir or run_dir(spark, "cross_validate_response")
-    model.bestModel.write().overwrite().save(f"{out}/best_model")
+    best_model = ML.logistic(rows, RESPONSE_FEATURES, "label", reg=float(grid[best]))
+    best_model.write().overwrite().save(f"{out}/best_model")
     return spark.createDataFrame(
         [(float(grid[i]), means[i], i == best) for i in range(len(grid))],
         "penalty double, mean_auc double, best boolean")

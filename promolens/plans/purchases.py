@@ -102,3 +102,8 @@ FROM p LEFT JOIN stores st ON p.store_id = st.store_id
 WHERE p.ts >= TIMESTAMP '2025-03-03' AND p.ts < TIMESTAMP '2025-04-28'
 GROUP BY ALL
 """
+
+
+def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refund with the purchase it reverses."""
+    return R.match_refunds(_purchases(Tables(spark, tables_dir)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,10 +66,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared root."""
-    path = f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, job: str, name: str, cache: bool = True):

@@ -17,6 +17,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     ``partition_by`` replaces only the partitions present in ``df`` when
     the session uses dynamic partition overwrite.
     """
+    if partition_by:  # few files per partition, and no task with a whole large one
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format("json" if fmt in ("json", "jsonl") else fmt)
     if fmt in ("json", "jsonl"):
         writer = writer.option("ignoreNullFields", "false")
@@ -35,5 +37,5 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions of ``path`` that ``df`` holds (idempotent reruns)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
