@@ -117,6 +117,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10,
 
     Both inputs hold an id and an array of whole numbers.  A vector is no candidate for a query
     of the same id.  Ties go to the smaller id; a query with fewer candidates gets them all.
+    A repeated query row is answered once; repeated rows of ``vectors`` are a candidate each.
     Rows with a null id, vector or component take no part.  Shorter vectors count as ending in
     zeros.  Scores are exact as long as the product of two lengths stays below 2^63.
     """
@@ -127,7 +128,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10,
         return own.where(F.col("id").isNotNull() & F.col("vector").isNotNull()
                          & ~F.exists("vector", F.isnull) & (F.size("vector") > 0))
 
-    both = [usable(queries), usable(vectors)]
+    both = [usable(queries).distinct(), usable(vectors)]
     width = both[0].union(both[1]).agg(F.max(F.size("vector"))).first()[0] or 1
     asked, given = (rows.withColumn("vector", F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("bigint"), width)), 1, width))
                     .withColumn("length", F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))

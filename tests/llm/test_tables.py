@@ -50,7 +50,8 @@ def test_inner_products_equal_brute_force(spark, monkeypatch, top):
     vectors[100:120] = vectors[0]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(600, None), (601, [1, None]), (602, [3]), (None, [1])]
     frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    got = topk.top_inner_products(frame.where("vec_id % 50 = 0"), frame, k=7)
+    asked = frame.where("vec_id % 50 = 0")
+    got = topk.top_inner_products(asked.union(asked), frame, k=7)
     full = {i: v for i, v in enumerate(vectors)} | {602: np.array([3] + [0] * 11)}
     want = set()
     for q in range(0, 500, 50):
