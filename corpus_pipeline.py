@@ -53,8 +53,14 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Packed training sequences."""
-    return packing.pack_documents(docs, queries.rank_file())
+    """Packed training sequences, in the order of ``docs``.
+
+    Spark reads the largest files of a table first.  Sorting by file and place restores the order
+    in which the mix wrote them.
+    """
+    place = {"_file": F.input_file_name(), "_block": F.input_file_block_start(),
+             "_row": F.monotonically_increasing_id()}
+    return packing.pack_documents(docs.withColumns(place).orderBy(*place), queries.rank_file())
 
 
 STAGES = [
