@@ -411,6 +411,53 @@ def customer_features(members: DataFrame, purchases: DataFrame, outcomes: DataFr
                     F.coalesce("offers_completed", zero).alias("offers_completed")))
 
 
+def reward_clawback(windows: DataFrame, attributed: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Completed windows that miss their target once refunded purchases are left out.
+
+    ``refunds`` names each reversed purchase in ``original_id``.
+    """
+    refunded = refunds.where(F.col("original_id").isNotNull()).select(F.col("original_id").alias("purchase_id"))
+    kept = complete_offers(windows, attributed.join(refunded, "purchase_id", "left_anti"))
+    paid = complete_offers(windows, attributed).where("completed").select("send_id", "reward_paid")
+    return (kept.where(~F.col("completed")).drop("reward_paid").join(paid, "send_id")
+            .select("send_id", "member_id", "offer_id", "reward_paid", F.col("spend").alias("spend_kept"),
+                    (F.col("difficulty") - F.col("spend")).cast("decimal(28,2)").alias("shortfall")))
+
+
+# Events of one moment in the order they are listed.
+EVENTS = ["received", "viewed", "purchase", "refund", "completed"]
+TIMELINE_COLUMNS = ["member_id", "seq", "event", "event_at", "source_id", "offer_id", "amount", "reward"]
+
+
+def member_timeline(outcomes: DataFrame, views: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Everything that happened to each member, numbered in order of time.
+
+    Events are numbered within each minute and then moved up by the member's events before it,
+    so no task orders all events of a busy member.
+    """
+    def events(rows: DataFrame, event: Column, at: str, source: str, **more: str) -> DataFrame:
+        return rows.where(F.col("member_id").isNotNull()).select(
+            "member_id", event.alias("event"), F.col(at).alias("event_at"), F.col(source).alias("source_id"),
+            *(F.expr(more.get(c, "null")).cast(kind).alias(c)
+              for c, kind in (("offer_id", "string"), ("amount", "decimal(18,2)"), ("reward", "bigint"))))
+
+    everything = (
+        events(outcomes, F.lit("received"), "sent_at", "send_id", offer_id="offer_id")
+        .union(events(views, F.lit("viewed"), "viewed_at", "view_id", offer_id="offer_id"))
+        .union(events(purchases.where(F.col("amount") != 0), F.when(F.col("amount") > 0, "purchase").otherwise("refund"),
+                      "ts", "purchase_id", amount="amount"))
+        .union(events(outcomes.where("completed"), F.lit("completed"), "completed_at", "send_id",
+                      offer_id="offer_id", reward="reward_paid"))
+        .withColumn("_minute", _minute("event_at")))
+    before = Window.partitionBy("member_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (everything.groupBy("member_id", "_minute").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    rank = F.array_position(F.array(*map(F.lit, EVENTS)), F.col("event"))
+    within = Window.partitionBy("member_id", "_minute").orderBy("event_at", rank, "source_id")
+    return (everything.withColumn("_at", F.row_number().over(within)).join(minutes, ["member_id", "_minute"])
+            .withColumn("seq", F.col("_before") + F.col("_at")).select(TIMELINE_COLUMNS))
+
+
 def regions_of_members(members: DataFrame, stores: DataFrame) -> DataFrame:
     """member_id -> region of the member's home store (null when unknown)."""
     return (members.select("member_id", "home_store_id")

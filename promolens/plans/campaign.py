@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.operators import campaigns as C
-from promolens.session import run_dir
+from promolens.operators.ingest import collapse_views
+from promolens.operators.revenue import match_refunds
+from promolens.session import materialize, run_dir
 from promolens.sources.tables import Tables
+from promolens.sources.writers import write_table
 
 # Cut-off separating feature history from the windows a model predicts.
 FEATURE_CUTOFF = "2025-04-14 00:00:00"
@@ -157,6 +160,23 @@ def member_offer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.member_offer_summary(CampaignInputs(spark, tables_dir).viewed())
 
 
+def reward_clawback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewards paid for offers that refunds bring back under their spend target."""
+    ci = CampaignInputs(spark, tables_dir)
+    attributed = materialize(ci.attributed, "reward_clawback", "attributed", cache=False)
+    return C.reward_clawback(ci.windows, attributed, match_refunds(ci.purchases))
+
+
+def member_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every offer received, viewed and completed, purchase and refund of each member, in order."""
+    out = out_dir or run_dir(spark, "member_timeline")
+    ci = CampaignInputs(spark, tables_dir)
+    outcomes = materialize(ci.outcomes, "member_timeline", "outcomes", cache=False)
+    write_table(C.member_timeline(outcomes, collapse_views(ci.t.offer_views), ci.purchases),
+                f"{out}/timeline", mode="overwrite")
+    return spark.read.parquet(f"{out}/timeline")
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests as an
 # independent statement of what the core campaign queries return.
 OFFER_WINDOWS_SQL = """
@@ -226,7 +246,6 @@ def campaign_results(spark: SparkSession, tables_dir: str, out_dir: str | None =
     tables.
     """
     from promolens.operators.ingest import clean_sends
-    from promolens.sources.writers import write_table
 
     out = out_dir or run_dir(spark, "campaign_results")
     t = Tables(spark, tables_dir)
@@ -438,3 +457,39 @@ SELECT offer_type, count(*) AS windows, avg(b) AS mean_before, avg(d) AS mean_du
        avg(d) - avg(b) AS mean_uplift
 FROM s GROUP BY offer_type
 """
+
+REWARD_CLAWBACK_SQL = "WITH w AS (" + OFFER_WINDOWS_SQL + "),\na AS (" + ATTRIBUTE_PURCHASES_SQL + """),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn
+                     FROM purchase_log) WHERE rn = 1),
+refunded AS (
+  SELECT DISTINCT b.purchase_id
+  FROM p r ASOF JOIN (SELECT member_id, store_id, amount, ts, max(purchase_id) AS purchase_id
+                      FROM p WHERE amount > 0 GROUP BY ALL) b
+    ON r.member_id = b.member_id AND r.store_id IS NOT DISTINCT FROM b.store_id AND r.amount = -b.amount AND r.ts >= b.ts
+  WHERE r.amount < 0),
+spend AS (
+  SELECT w.send_id, sum(a.amount) AS whole, coalesce(sum(a.amount) FILTER (WHERE f.purchase_id IS NULL), 0) AS kept
+  FROM w JOIN a USING (send_id) LEFT JOIN refunded f USING (purchase_id) GROUP BY ALL)
+SELECT w.send_id, w.member_id, w.offer_id, w.reward AS reward_paid, CAST(kept AS DECIMAL(28,2)) AS spend_kept,
+       CAST(w.difficulty - kept AS DECIMAL(28,2)) AS shortfall
+FROM w JOIN spend USING (send_id)
+WHERE w.offer_type <> 'informational' AND whole >= w.difficulty AND kept < w.difficulty
+"""
+
+MEMBER_TIMELINE_SQL = "WITH o AS (" + COMPLETE_OFFERS_SQL + """),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn
+                     FROM purchase_log) WHERE rn = 1),
+v AS (SELECT *, lag(viewed_at) OVER (PARTITION BY member_id, offer_id ORDER BY viewed_at, view_id) AS last_at
+      FROM offer_views),
+e AS (
+  SELECT member_id, 1 AS place, 'received' AS event, sent_at AS event_at, send_id AS source_id, offer_id,
+         NULL::DECIMAL(18,2) AS amount, NULL::BIGINT AS reward FROM o
+  UNION ALL SELECT member_id, 2, 'viewed', viewed_at, view_id, offer_id, NULL, NULL
+            FROM v WHERE last_at IS NULL OR viewed_at - last_at >= INTERVAL 10 SECOND
+  UNION ALL SELECT member_id, 3, 'purchase', ts, purchase_id, NULL, amount, NULL FROM p WHERE amount > 0
+  UNION ALL SELECT member_id, 4, 'refund', ts, purchase_id, NULL, amount, NULL FROM p WHERE amount < 0
+  UNION ALL SELECT member_id, 5, 'completed', completed_at, send_id, offer_id, NULL, reward_paid FROM o WHERE completed)
+SELECT member_id, row_number() OVER (PARTITION BY member_id ORDER BY event_at, place, source_id) AS seq,
+       event, event_at, source_id, offer_id, amount, reward
+FROM e WHERE member_id IS NOT NULL
+"""
