@@ -19,7 +19,7 @@ from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import hash_bucket, safe_div
@@ -57,26 +57,39 @@ def zscore(df: DataFrame, cols: dict[str, str], fit_on: DataFrame) -> DataFrame:
     return df.withColumns(out)
 
 
+def minmax(df: DataFrame, cols: dict[str, str], fit_on: DataFrame) -> DataFrame:
+    """Add columns scaled so that 0 and 1 are the least and largest value of ``fit_on``; constant ones are 0."""
+    ends = fit_on.agg(*(f(F.col(c).cast("double")).alias(f"{n}{i}") for i, c in enumerate(cols.values())
+                        for n, f in (("a", F.min), ("b", F.max)))).first()
+    return df.withColumns({
+        name: (F.col(c).cast("double") - F.lit(ends[f"a{i}"])) / F.lit(ends[f"b{i}"] - ends[f"a{i}"])
+        if ends[f"a{i}"] != ends[f"b{i}"] else F.lit(0.0) for i, (name, c) in enumerate(cols.items())})
+
+
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=out,
                            handleInvalid="keep").transform(df)
 
 
-def segment(df: DataFrame, features: Sequence[str], k: int, seed: int = 42) -> tuple[object, DataFrame]:
+def segment(df: DataFrame, features: Sequence[str], k: int, seed: int = 42,
+            weight: str | None = None) -> tuple[object, DataFrame]:
     """k-means clusters per row, refined until the assignment is a stable partition.
 
     MLlib's KMeans stops after some rounds; more of them follow on the distributed data
     until no row is closer to the mean of another cluster than to its own.  Rows move only for
     a real gain, so the total distance falls with every round and the loop ends.  A cluster
     that lost its rows restarts from the row furthest from its mean; fewer than ``k`` remain
-    only where the table has fewer distinct rows.
+    only where the table has fewer distinct rows.  A row counts as many times as ``weight`` says.
     """
     data = assemble(df, features)
-    model = KMeans(k=k, seed=seed, tol=0.0, featuresCol="features", predictionCol="cluster").fit(data)
+    kmeans = KMeans(k=k, seed=seed, tol=0.0, featuresCol="features", predictionCol="cluster")
+    model = (kmeans.setWeightCol(weight) if weight else kmeans).fit(data)
+    times = F.col(weight) if weight else F.lit(1)
     out = model.transform(data).drop("features").checkpoint()
     while True:
         means = {r["cluster"]: r for r in
-                 out.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()}
+                 out.groupBy("cluster").agg(
+                     *[(F.sum(F.col(f) * times) / F.sum(times)).alias(f) for f in features]).collect()}
 
         def distance(c: int):
             return sum(((F.col(f) - F.lit(means[c][f])) ** 2 for f in features), F.lit(0.0))
@@ -97,6 +110,27 @@ def segment(df: DataFrame, features: Sequence[str], k: int, seed: int = 42) -> t
         out = moved.withColumn("cluster", F.col("_new")).drop("_new", "_moved")
 
 
+def silhouette(df: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Add ``silhouette``: how much closer a row is to its own ``cluster`` than to the next one.
+
+    Distances are mean squared ones.  They follow from each cluster's size, mean and spread, so
+    no two rows are ever compared.  A row alone in its cluster scores 0, as do equal rows.
+    """
+    times = (F.col(weight) if weight else F.lit(1)).cast("double")
+    means = [(F.sum(F.col(f) * times) / F.sum(times)).alias(f) for f in features]
+    clusters = df.groupBy("cluster").agg(F.sum(times).alias("n"), *means).collect()
+
+    def apart(c) -> Column:
+        return sum(((F.col(f) - F.lit(c[f])) ** 2 for f in features), F.lit(0.0))
+    inner = {r["cluster"]: r["s"] for r in df.groupBy("cluster").agg(F.sum(times * F.coalesce(
+        *(F.when(F.col("cluster") == c["cluster"], apart(c)) for c in clusters))).alias("s")).collect()}
+    own = F.coalesce(*(F.when(F.col("cluster") == c["cluster"], F.try_divide(
+        apart(c) * c["n"] + inner[c["cluster"]], F.lit(c["n"] - 1))) for c in clusters))
+    others = F.array_min(F.array(*(F.when(F.col("cluster") != c["cluster"], apart(c) + inner[c["cluster"]] / c["n"])
+                                   for c in clusters)))
+    return df.withColumn("silhouette", F.coalesce(F.try_divide(others - own, F.greatest(own, others)), F.lit(0.0)))
+
+
 def pca(df: DataFrame, features: Sequence[str], k: int) -> tuple[object, DataFrame]:
     """Centred principal-component scores ``pc1..pck``; the model holds explained variance."""
     data = assemble(df, features, "_raw")
@@ -138,6 +172,12 @@ def regress(train: DataFrame, features: Sequence[str], label: str):
     return lr.fit(assemble(train, features))
 
 
+def robust_line(train: DataFrame, features: Sequence[str], label: str):
+    """A linear fit that large errors pull less than least squares would (Huber loss)."""
+    lr = LinearRegression(featuresCol="features", labelCol=label, loss="huber", solver="l-bfgs", tol=1e-9, maxIter=300)
+    return lr.fit(assemble(train, features))
+
+
 def roc_auc(df: DataFrame, label: str, score_col: str) -> float | None:
     """Probability that a random positive scores above a random negative (ties 1/2).
 

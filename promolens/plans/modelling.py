@@ -162,6 +162,125 @@ def evaluate_fixed_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         "roc_auc", F.lit(auc).cast("double"))
 
 
+def response_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Members grouped by how they respond to offers, in the number of groups that separates them best.
+
+    Members with equal counts are one weighted point, so the clustering sees few rows however
+    many members there are.  The mean silhouette of each number tried is written to ``tried``.
+    """
+    ensure_checkpoint_dir(spark)
+    out = out_dir or run_dir(spark, "response_segments")
+    counts = ["n_sent", "n_viewed", "n_completed"]
+    rows = materialize(C.member_offer_summary(CampaignInputs(spark, tables_dir).viewed()).select("member_id", *counts),
+                       "response_segments", "members")
+    points = rows.groupBy(*counts).agg(F.count(F.lit(1)).alias("members")).withColumns(
+        {"viewed_share": F.col("n_viewed") / F.col("n_sent"), "completed_share": F.col("n_completed") / F.col("n_sent")})
+    scaled = {"x_sent": "n_sent", "x_viewed": "viewed_share", "x_completed": "completed_share"}
+    points = materialize(ML.minmax(points, scaled, points), "response_segments", "points")
+    tried = []
+    for k in range(2, 7):
+        parts = ML.silhouette(ML.segment(points, list(scaled), k, weight="members")[1], list(scaled), "members")
+        mean, found = parts.agg(F.sum(F.col("silhouette") * F.col("members")) / F.sum("members"),
+                                F.count_distinct("cluster")).first()
+        tried.append((k, mean, found == k, parts))
+    write_table(spark.createDataFrame([t[:2] for t in tried], "k int, mean_silhouette double"), f"{out}/tried", mode="overwrite")
+    best = max(tried, key=lambda t: (t[2], t[1], -t[0]))[3]
+    return rows.join(best.select(*counts, F.col("cluster").cast("int"), "silhouette"), counts).select(
+        "member_id", "cluster", "silhouette")
+
+
+FORECAST_DAYS = 14
+FORECAST_FEATURES = ["total_spend", "n_purchases", "offers_sent", "offers_completed", "income", "age"]
+
+
+def forecast_member_spend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What test members spend in the two weeks after the cut-off, forecast from before it.
+
+    The model is learned from training members and kept in ``model``; its errors are written to
+    ``metrics``.  Forecasts are whole cents, so the order of additions in a fit does not show.
+    """
+    out = out_dir or run_dir(spark, "forecast_member_spend")
+    ci = CampaignInputs(spark, tables_dir)
+    start = F.lit(FEATURE_CUTOFF).cast("timestamp_ntz")
+    spent = (ci.purchases.where((F.col("amount") > 0) & (F.col("ts") >= start)
+                                & (F.col("ts") < start + F.expr(f"INTERVAL {FORECAST_DAYS} DAYS")))
+             .groupBy("member_id").agg(F.sum("amount").cast("decimal(28,2)").alias("actual_spend")))
+    people = M.clean_members(ci.t.members).select("member_id", "income", "age").dropDuplicates(["member_id"])
+    rows = (ML.train_test_split(people, "member_id", TRAIN_PCT, SPLIT_SEED)
+            .join(_features(ci), "member_id").join(spent, "member_id", "left")
+            .withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FORECAST_FEATURES})
+            .withColumn("actual_spend", F.coalesce("actual_spend", F.lit(0).cast("decimal(28,2)")))
+            .withColumn("label", F.col("actual_spend").cast("double")))
+    rows = materialize(rows, "forecast_member_spend", "rows")
+    model = ML.robust_line(rows.where(F.col("split") == "train"), FORECAST_FEATURES, "label")
+    model.write().overwrite().save(f"{out}/model")
+    scored = (model.transform(ML.assemble(rows.where(F.col("split") == "test"), FORECAST_FEATURES))
+              .select("member_id", "actual_spend",
+                      F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 2).alias("predicted_spend")))
+    write_table(scored, f"{out}/forecast", mode="overwrite")
+    scored = spark.read.parquet(f"{out}/forecast")
+    write_table(ML.regression_metrics(scored, "actual_spend", "predicted_spend"), f"{out}/metrics", mode="overwrite")
+    return scored
+
+
+# Spend of so many days says how fast a member reaches a target; windows of so many are learned from.
+HABIT_DAYS, LEARN_DAYS = 28, 14
+REACH_FEATURES = ["reach", "log_spend", "log_purchases", "difficulty", "duration", "is_bogo"]
+
+
+def _habits(purchases: DataFrame, until: str, days_earlier: int = 0) -> DataFrame:
+    """Spend and purchases per member in the ``HABIT_DAYS`` before a moment."""
+    end = F.lit(until).cast("timestamp_ntz") - F.expr(f"INTERVAL {days_earlier} DAYS")
+    recent = (F.col("amount") > 0) & (F.col("ts") < end) & (F.col("ts") >= end - F.expr(f"INTERVAL {HABIT_DAYS} DAYS"))
+    return (purchases.where(recent & F.col("member_id").isNotNull()).groupBy("member_id")
+            .agg(F.sum("amount").cast("double").alias("_spend"), F.count(F.lit(1)).alias("_purchases")))
+
+
+def _reach(df: DataFrame) -> DataFrame:
+    """Features of a member and an offer: above all, usual spend in its duration against its target."""
+    spend, buys = (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("_spend", "_purchases"))
+    target = F.greatest(F.col("difficulty").cast("double"), F.lit(1.0))
+    return df.withColumns({
+        "reach": F.log((1 + spend * F.col("duration") / HABIT_DAYS) / target), "log_spend": F.log1p(spend),
+        "log_purchases": F.log1p(buys), "difficulty": target, "is_bogo": (F.col("offer_type") == "bogo").cast("double")})
+
+
+def recommend_offers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The offer that each member is likeliest to complete if it is sent at the cut-off.
+
+    A logistic regression learns from windows that opened and closed in the weeks before, with
+    members' habits from before those weeks.  Offers with equal terms are equally likely, so only
+    the one with the lowest id is tried.  An offer that is easier for everybody goes to everybody.
+    The model is kept in ``model``.
+    """
+    out = out_dir or run_dir(spark, "recommend_offers")
+    t = CampaignInputs(spark, tables_dir).t
+    cut = F.lit(FEATURE_CUTOFF).cast("timestamp_ntz")
+    purchases = materialize(C.distinct_purchases(t.purchase_log.where(F.col("ts") < cut)), "recommend_offers", "purchases", cache=False)
+    windows = C.offer_windows(t.offer_sends.where(F.col("sent_at") < cut), t.offer_catalog)
+    past = (C.complete_offers(windows, C.attribute_purchases(purchases, windows))
+            .where(F.col("offer_type").isin("bogo", "discount") & (F.col("expires_at") <= cut)
+                   & (F.col("sent_at") >= cut - F.expr(f"INTERVAL {LEARN_DAYS} DAYS")))
+            .withColumn("label", F.col("completed").cast("double")))
+    learned = materialize(_reach(past.join(_habits(purchases, FEATURE_CUTOFF, LEARN_DAYS), "member_id", "left"))
+                          .select("label", *REACH_FEATURES), "recommend_offers", "learned")
+    model = ML.logistic(learned, REACH_FEATURES, "label", reg=0.001)
+    model.write().overwrite().save(f"{out}/model")
+    terms = ["offer_type", "difficulty", "duration"]
+    valid = (t.offer_catalog.where(F.col("offer_type").isin("bogo", "discount"))
+             .join(K.validate_offers(t.offer_catalog).select("id"), "id", "left_anti")
+             .groupBy(*terms).agg(F.min("id").alias("offer_id")))
+    choices = valid.agg(F.collect_list(F.struct("offer_id", *terms)).alias("_offers"))
+    people = t.members.select("member_id").distinct().join(_habits(purchases, FEATURE_CUTOFF), "member_id", "left")
+    tried = (people.crossJoin(F.broadcast(choices)).select("member_id", "_spend", "_purchases", F.inline("_offers")))
+    p = F.round("probability", 9)
+    best = (ML.score(model, _reach(tried), REACH_FEATURES).groupBy("member_id")
+            .agg(F.min_by(F.struct("offer_id", p.alias("probability")), F.struct(-p, "offer_id")).alias("_best"))
+            .select("member_id", "_best.*"))
+    write_table(best, f"{out}/recommendations", mode="overwrite")
+    return spark.read.parquet(f"{out}/recommendations")
+
+
 def cross_validate_response(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Mean ROC AUC per L2 penalty over three member-grouped folds; best marked."""
