@@ -20,6 +20,8 @@ day, whose purchase side adaptive execution can split where one member is busy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,9 +227,9 @@ def windows_with_views(outcomes: DataFrame, views: DataFrame) -> DataFrame:
             .withColumn("viewed", F.col("first_view_at").isNotNull()))
 
 
-def offer_funnel(viewed: DataFrame) -> DataFrame:
-    """Per offer: sends viewed in their window, completed, completed after a view."""
-    return (viewed.groupBy("offer_id", "offer_type")
+def offer_funnel(viewed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per offer (and ``by``): sends viewed in their window, completed, completed after a view."""
+    return (viewed.groupBy("offer_id", "offer_type", *by)
             .agg(F.count(F.lit(1)).alias("sent"),
                  F.count_if("viewed").alias("viewed"),
                  F.count_if("completed").alias("completed"),
