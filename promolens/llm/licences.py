@@ -1,9 +1,9 @@
 """Licences that texts name or quote, recognised sentence by sentence.
 
 A text is cut into sentences, which are brought to one form and mapped to the identifiers of
-known licence sentences.  Ordered rules then read the sequence of identifiers: a rule that
-needs several sentences comes before those that need only some of them, and takes its sentences
-out of the sequence.
+all known licence sentences that they hold.  Ordered rules then read the sequence of
+identifiers: a rule that needs several sentences comes before those that need only some of
+them, and takes its sentences out of the sequence.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What may stand between a licence's name and its version: anything but the name of another one.
+_GAP = r"\b(?:(?! (?:gnu (?:general|lesser|library|affero)|apache|mozilla|bsd|cc|creative commons)\b).)*?"
 # Known sentences: identifier and pattern.  The text is lower case without punctuation.
 SENTENCES = [
     ("spdx", r"\bspdx license identifier \w+"),
-    ("apache2", r"\blicensed under (the )?apache license,? version 2( 0)?\b"),
+    ("apache2", r"\bapache (software )?license (version )?v?2( 0)?\b"),
     ("apache2-limits", r"\blimitations under the license\b"),
-    ("agpl3", r"\bgnu affero general public license\b.*\b3\b"),
-    ("lgpl3", r"\bgnu lesser general public license\b.*\b3\b"),
-    ("lgpl2", r"\bgnu (lesser|library) general public license\b.*\b2( 1)?\b"),
-    ("gpl3", r"\bgnu general public license\b.*\b3\b"),
-    ("gpl2", r"\bgnu general public license\b.*\b2\b"),
-    ("gpl-any", r"\bgnu general public license\b"),
+    ("agpl3", rf"\bgnu affero general public license{_GAP} v?3\b(?! clause)"),
+    ("lgpl3", rf"\bgnu lesser general public license{_GAP} v?3\b(?! clause)"),
+    ("lgpl2", rf"\bgnu (lesser|library) general public license{_GAP} v?2\b(?! clause)"),
+    ("gpl3", rf"\bgnu general public license{_GAP} v?3\b(?! clause)"),
+    ("gpl2", rf"\bgnu general public license{_GAP} v?2\b(?! clause)"),
+    ("gpl-any", rf"\bgnu general public license\b(?!{_GAP} v?[23]\b(?! clause))"),
     ("mit-name", r"\bmit license\b"),
     ("mit-grant", r"\bpermission is hereby granted free of charge to any person obtaining a copy\b"),
     ("mit-notice", r"\bthis permission notice shall be included in all copies\b"),
@@ -32,15 +34,15 @@ SENTENCES = [
     ("bsd-source", r"\bredistributions of source code must retain\b"),
     ("bsd-binary", r"\bredistributions in binary form must reproduce\b"),
     ("bsd-endorse", r"\bendorse or promote products derived from\b"),
-    ("mpl2", r"\bmozilla public license\b.*\b2( 0)?\b"),
+    ("mpl2", rf"\bmozilla public license{_GAP} v?2\b(?! clause)"),
     ("unlicense", r"\breleased into the public domain\b"),
     ("cc0", r"\bcc0\b|\bcreative commons zero\b"),
     ("cc-by-nc-nd", r"\bcc by nc nd\b"),
     ("cc-by-nc-sa", r"\bcc by nc sa\b"),
-    ("cc-by-nc", r"\bcc by nc\b"),
+    ("cc-by-nc", r"\bcc by nc\b(?! (nd|sa)\b)"),
     ("cc-by-nd", r"\bcc by nd\b"),
     ("cc-by-sa", r"\bcc by sa\b"),
-    ("cc-by", r"\bcc by\b"),
+    ("cc-by", r"\bcc by\b(?! (nc|nd|sa)\b)"),
     ("no-warranty", r"\bprovided\b.*\bas is\b"),
     ("reserved", r"\ball rights reserved\b"),
 ]
@@ -73,21 +75,40 @@ RULES = [
     ("CC-BY", ["cc-by"]),
     ("proprietary", ["reserved"]),
 ]
-# The name that a machine-readable tag gives, as it stands.
-TAG = r"(?i)spdx-license-identifier:\s*([a-z0-9.+-]+)"
+# A machine-readable tag: one name, or several joined by operators in capital letters.
+_NAME = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
+TAG = rf"(?i:spdx-license-identifier):[\s(]*({_NAME}(?:[\s)]+(?:AND|OR|WITH)[\s(]+{_NAME})*+)"
 # No known sentence lacks all of these, so a text without them needs no further look.
 HINTS = r"(?i)licen[cs]e|permission|redistribution|\bspdx|\bcc0|\bcc[ -]by|creative commons|public domain|rights reserved|as[ -]is\b|endorse"
 
 
 def sentences(text: Column) -> Column:
-    """Sentences in lower case without punctuation; a line that ends a sentence or block parts them."""
-    blocks = F.split(F.lower(text), r"(?<=[.;])\s+|\n\s*\n|\n(?=[^\n]{0,200}licen[cs]ed? )")
+    """Sentences in lower case without punctuation; a full stop or an empty line ends one.
+
+    A tag is a sentence of its own, and the names in it are left to ``_tagged``.
+    """
+    blocks = F.split(F.lower(F.regexp_replace(text, TAG, "\n\nspdx license identifier given\n\n")), r"(?<=\.)\s+|\n\s*\n")
     return F.transform(blocks, lambda s: F.trim(F.regexp_replace(
         F.regexp_replace(s, "licence", "license"), r"[^\p{L}\p{N}]+", " ")))
 
 
-def _identifier(sentence: Column) -> Column:
-    return F.coalesce(*(F.when(sentence.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES))
+def _identifiers(sentence: Column) -> Column:
+    """Identifiers of all known sentences within one, in order of place."""
+    places = F.array(*(F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("at"), F.lit(name).alias("name"))
+                       for name, pattern in SENTENCES))
+    return F.transform(F.array_sort(F.filter(places, lambda p: p["at"] > 0)), lambda p: p["name"])
+
+
+def _tagged(text: Column) -> Column:
+    """The names in all tags; an exception stays with its licence."""
+    tags = F.regexp_extract_all(text, F.lit(TAG), F.lit(1))
+    return F.flatten(F.transform(tags, lambda tag: F.transform(
+        F.split(tag, r"[\s()]+(?:AND|OR)[\s()]+"), lambda name: F.regexp_replace(name, r"\s+", " "))))
+
+
+def _most_specific(names: Column) -> Column:
+    """``names`` without the plain GPL where a version of it is named too."""
+    return F.filter(names, lambda n: (n != "GPL") | ~F.exists(names, lambda other: other.startswith("GPL-")))
 
 
 def _by_rules(found: Column) -> Column:
@@ -120,7 +141,7 @@ def licences(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFra
     empty texts hold none; repeated rows are returned as often as they come.
     """
     return (docs.select(F.col(id), F.col(text).alias("_text")).where(F.col("_text").rlike(HINTS))
-            .select(id, F.filter(F.transform(sentences(F.col("_text")), _identifier), F.isnotnull).alias("sentences"),
-                    F.regexp_extract_all("_text", F.lit(TAG), F.lit(1)).alias("_tags"))
+            .select(id, F.flatten(F.transform(sentences(F.col("_text")), _identifiers)).alias("sentences"),
+                    _tagged(F.col("_text")).alias("_tags"))
             .where(F.size("sentences") > 0)
-            .select(id, F.array_union("_tags", _by_rules(F.col("sentences"))).alias("licences"), "sentences"))
+            .select(id, _most_specific(F.array_union("_tags", _by_rules(F.col("sentences")))).alias("licences"), "sentences"))

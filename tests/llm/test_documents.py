@@ -143,6 +143,26 @@ def test_licences(spark):
                    7: ["BSD-2-Clause"], 8: ["Apache-2.0"]}
 
 
+def test_every_licence_of_a_sentence_is_named(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General "
+           "Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n"
+           "(at your option) any later version.\n\nSee the\nGNU General Public License for more details.")
+    cases = [("Licensed under the Apache License, Version 2.0 or the MIT License", ["Apache-2.0", "MIT"]),
+             ("Licensed under the MIT License or the Apache License, Version 2.0", ["Apache-2.0", "MIT"]),
+             ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+             ("// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) AND (CC-BY-4.0 OR MIT).\nand more",
+              ["GPL-2.0-only WITH Classpath-exception-2.0", "CC-BY-4.0", "MIT"]),
+             (gpl, ["GPL-2.0"]), ("under the GNU General\nPublic License version 3", ["GPL-3.0"]),
+             ("the GNU General Public License or the Apache License, Version 2.0", ["Apache-2.0", "GPL"]),
+             ("the GNU Lesser General Public License 2.1 or GNU General Public License v3", ["LGPL-2.1", "GPL-3.0"]),
+             ("the GNU General Public License, version 2 or 3", ["GPL-3.0", "GPL-2.0"]),
+             ("This licence is CC BY or CC BY-NC-SA", ["CC-BY-NC-SA", "CC-BY"]),
+             ("GNU General Public License " + "word " * 100_000, ["GPL"])]
+    rows = [(i, text) for i, (text, _) in enumerate(cases)]
+    got = {r.doc_id: r.licences for r in licences.licences(frame(spark, rows)).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented personal values.
     rows = [(1, "call +1 (706) 555-3138 or a.b7@mail9.example.com, card 4111 1111 1111 1111."),
