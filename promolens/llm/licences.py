@@ -13,38 +13,40 @@ from pyspark.sql import functions as F
 
 # What may stand between a licence's name and its version: anything but the name of another one.
 _GAP = r"\b(?:(?! (?:gnu (?:general|lesser|library|affero)|apache|mozilla|bsd|cc|creative commons)\b).)*?"
-# Known sentences: identifier and pattern.  The text is lower case without punctuation.
+# Known sentences: identifier, words that each match holds, and pattern.  The text is lower case
+# without punctuation.
 SENTENCES = [
-    ("spdx", r"\bspdx license identifier \w+"),
-    ("apache2", r"\bapache (software )?license (version )?v?2( 0)?\b"),
-    ("apache2-limits", r"\blimitations under the license\b"),
-    ("agpl3", rf"\bgnu affero general public license{_GAP} v?3\b(?! clause)"),
-    ("lgpl3", rf"\bgnu lesser general public license{_GAP} v?3\b(?! clause)"),
-    ("lgpl2", rf"\bgnu (lesser|library) general public license{_GAP} v?2\b(?! clause)"),
-    ("gpl3", rf"\bgnu general public license{_GAP} v?3\b(?! clause)"),
-    ("gpl2", rf"\bgnu general public license{_GAP} v?2\b(?! clause)"),
-    ("gpl-any", rf"\bgnu general public license\b(?!{_GAP} v?[23]\b(?! clause))"),
-    ("mit-name", r"\bmit license\b"),
-    ("mit-grant", r"\bpermission is hereby granted free of charge to any person obtaining a copy\b"),
-    ("mit-notice", r"\bthis permission notice shall be included in all copies\b"),
-    ("isc-grant", r"\bpermission to use copy modify and or distribute this software\b"),
-    ("bsd-name3", r"\bbsd 3 clause\b|\b3 clause bsd\b"),
-    ("bsd-name2", r"\bbsd 2 clause\b|\b2 clause bsd\b"),
-    ("bsd-grant", r"\bredistribution and use in source and binary forms\b"),
-    ("bsd-source", r"\bredistributions of source code must retain\b"),
-    ("bsd-binary", r"\bredistributions in binary form must reproduce\b"),
-    ("bsd-endorse", r"\bendorse or promote products derived from\b"),
-    ("mpl2", rf"\bmozilla public license{_GAP} v?2\b(?! clause)"),
-    ("unlicense", r"\breleased into the public domain\b"),
-    ("cc0", r"\bcc0\b|\bcreative commons zero\b"),
-    ("cc-by-nc-nd", r"\bcc by nc nd\b"),
-    ("cc-by-nc-sa", r"\bcc by nc sa\b"),
-    ("cc-by-nc", r"\bcc by nc\b(?! (nd|sa)\b)"),
-    ("cc-by-nd", r"\bcc by nd\b"),
-    ("cc-by-sa", r"\bcc by sa\b"),
-    ("cc-by", r"\bcc by\b(?! (nc|nd|sa)\b)"),
-    ("no-warranty", r"\bprovided\b.*\bas is\b"),
-    ("reserved", r"\ball rights reserved\b"),
+    ("spdx", "license", r"\bspdx license identifier \w+"),
+    ("apache2", "license", r"\bapache (software )?license (version )?v?2( 0)?\b"),
+    ("apache2-limits", "license", r"\blimitations under the license\b"),
+    ("agpl3", "license", rf"\bgnu affero general public license{_GAP} v?3\b(?! clause)"),
+    ("lgpl3", "license", rf"\bgnu lesser general public license{_GAP} v?3\b(?! clause)"),
+    ("lgpl2", "license", rf"\bgnu (lesser|library) general public license{_GAP} v?2\b(?! clause)"),
+    ("gpl3", "license", rf"\bgnu general public license{_GAP} v?3\b(?! clause)"),
+    ("gpl2", "license", rf"\bgnu general public license{_GAP} v?2\b(?! clause)"),
+    ("gpl-any", "license", rf"\bgnu general public license\b(?!{_GAP} v?[23]\b(?! clause))"),
+    ("mit-name", "license", r"\bmit license\b"),
+    ("mit-grant", "permission", r"\bpermission is hereby granted free of charge to any person obtaining a copy\b"),
+    ("mit-notice", "permission", r"\bthis permission notice shall be included in all copies\b"),
+    ("isc-grant", "permission", r"\bpermission to use copy modify and or distribute this software\b"),
+    ("bsd-name3", "bsd", r"\bbsd 3 clause\b|\b3 clause bsd\b"),
+    ("bsd-name2", "bsd", r"\bbsd 2 clause\b|\b2 clause bsd\b"),
+    ("bsd-grant", "redistribution", r"\bredistribution and use in source and binary forms\b"),
+    ("bsd-source", "redistribution", r"\bredistributions of source code must retain\b"),
+    ("bsd-binary", "redistribution", r"\bredistributions in binary form must reproduce\b"),
+    ("bsd-endorse", "endorse", r"\bendorse or promote products derived from\b"),
+    ("mpl2", "license", rf"\bmozilla public license{_GAP} v?2\b(?! clause)"),
+    ("unlicense", "public domain", r"\breleased into the public domain\b"),
+    ("cc0", "cc0", r"\bcc0\b"),
+    ("cc0", "creative commons", r"\bcreative commons zero\b"),
+    ("cc-by-nc-nd", "cc by", r"\bcc by nc nd\b"),
+    ("cc-by-nc-sa", "cc by", r"\bcc by nc sa\b"),
+    ("cc-by-nc", "cc by", r"\bcc by nc\b(?! (nd|sa)\b)"),
+    ("cc-by-nd", "cc by", r"\bcc by nd\b"),
+    ("cc-by-sa", "cc by", r"\bcc by sa\b"),
+    ("cc-by", "cc by", r"\bcc by\b(?! (nc|nd|sa)\b)"),
+    ("no-warranty", "as is", r"\bprovided\b.*\bas is\b"),
+    ("reserved", "rights reserved", r"\ball rights reserved\b"),
 ]
 # Rules: licence and the sentences it needs, in this order, with others between them allowed.
 RULES = [
@@ -78,8 +80,10 @@ RULES = [
 # A machine-readable tag: one name, or several joined by operators in capital letters.
 _NAME = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
 TAG = rf"(?i:spdx-license-identifier):[\s(]*({_NAME}(?:[\s)]+(?:AND|OR|WITH)[\s(]+{_NAME})*+)"
-# No known sentence lacks all of these, so a text without them needs no further look.
-HINTS = r"(?i)licen[cs]e|permission|redistribution|\bspdx|\bcc0|\bcc[ -]by|creative commons|public domain|rights reserved|as[ -]is\b|endorse"
+# The words of the known sentences as texts write them.  No known sentence lacks all of these, so a
+# text without them needs no further look.
+HINTS = "(?i)(?<![a-z0-9])(?:" + "|".join(sorted({
+    words.replace("license", "licen[cs]e").replace(" ", r"[^\p{L}\p{N}]+") for _, words, _ in SENTENCES})) + ")"
 
 
 def sentences(text: Column) -> Column:
@@ -95,8 +99,8 @@ def sentences(text: Column) -> Column:
 def _identifiers(sentence: Column) -> Column:
     """Identifiers of all known sentences within one, in order of place."""
     places = F.array(*(F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("at"), F.lit(name).alias("name"))
-                       for name, pattern in SENTENCES))
-    return F.transform(F.array_sort(F.filter(places, lambda p: p["at"] > 0)), lambda p: p["name"])
+                       for name, _, pattern in SENTENCES))
+    return F.array_distinct(F.transform(F.array_sort(F.filter(places, lambda p: p["at"] > 0)), lambda p: p["name"]))
 
 
 def _tagged(text: Column) -> Column:

@@ -163,6 +163,27 @@ def test_every_licence_of_a_sentence_is_named(spark):
     assert got == {i: names for i, (_, names) in enumerate(cases)}
 
 
+def test_no_known_sentence_is_passed_over(spark):
+    examples = {
+        "spdx": "SPDX-License-Identifier: MIT", "apache2": "Apache\nLicence 2.0", "apache2-limits": "limitations under the License",
+        "agpl3": "GNU Affero General Public License 3", "lgpl3": "GNU Lesser General Public License 3",
+        "lgpl2": "GNU Library General Public License 2", "gpl3": "GNU General Public License 3",
+        "gpl2": "GNU General Public License 2", "gpl-any": "GNU General Public License", "mit-name": "MIT License",
+        "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "mit-notice": "this permission notice shall be included in all copies",
+        "isc-grant": "Permission to use, copy, modify, and/or distribute this software",
+        "bsd-name3": "Distributed under the BSD 3-Clause terms", "bsd-name2": "the 2-clause\nBSD terms",
+        "bsd-grant": "Redistribution and use in source and binary forms", "bsd-source": "Redistributions of source code must retain",
+        "bsd-binary": "Redistributions in binary form must reproduce", "bsd-endorse": "endorse or promote products derived from",
+        "mpl2": "Mozilla Public License 2.0", "unlicense": "released into the public\ndomain", "cc0": "_CC0_",
+        "cc-by-nc-nd": "CC\nBY-NC-ND", "cc-by-nc-sa": "CC_BY_NC_SA", "cc-by-nc": "CC  BY-NC", "cc-by-nd": "CC-BY-ND",
+        "cc-by-sa": "CC BY-SA", "cc-by": "(CC) BY", "no-warranty": "provided \"as\nis\"", "reserved": "All rights\n * reserved"}
+    assert set(examples) == {name for name, _, _ in licences.SENTENCES}
+    rows = [(i, text) for i, text in enumerate(examples.values())] + [(99, "Creative\nCommons Zero")]
+    got = {r.doc_id: r.sentences for r in licences.licences(frame(spark, rows)).collect()}
+    assert got == {i: [name] for i, name in enumerate(examples)} | {99: ["cc0"]}
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented personal values.
     rows = [(1, "call +1 (706) 555-3138 or a.b7@mail9.example.com, card 4111 1111 1111 1111."),
