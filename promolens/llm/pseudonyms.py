@@ -13,14 +13,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.matches import replaced
+from promolens.llm.matches import SPANS, replaced, spans
 
 ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# Digit groups in a row, up to a date or network address: a card may stand next to other numbers.
+CARD = (r"(?<!\d)(?=\d(?:[ -]?\d){12})\d++(?:[ -](?!\d{4}-\d\d-\d\d(?!\d)|\d\d[./]\d\d[./]\d{4}(?!\d)"
+        r"|\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))\d++)*+")
+CARD_PART = r"^(?=\d(?:[ -]?\d){12,18}$)\d{3,}(?:[ -]\d{3,})*$"
+# Numbers as the large card schemes issue them.
+ISSUED = r"^(?:4\d{12}(?:\d{3}){0,2}|(?:5[1-5]|2[2-7]|35|6\d)\d{14}|3[47]\d{13}|3[068]\d{12})$"
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 x 4297 days: 1900 to 2099
 FORMATS = ["yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy", "MM/dd/yyyy"]
 
@@ -79,14 +84,49 @@ def _refilled(shape: Column, digits: Column) -> Column:
         .otherwise(c)), "")
 
 
+def _valid(value: Column) -> Column:
+    return F.call_function("luhn_check", _digits(value))
+
+
 def _card(value: Column, key: str) -> Column:
-    """A card number whose check digit holds; other numbers stay."""
+    """Another card number in place of one whose check digit holds."""
     def numbered(body: Column) -> Column:
         checks = F.array(*(F.lit(str(d)) for d in range(10)))
         return F.concat(body, F.filter(checks, lambda d: F.call_function("luhn_check", F.concat(body, d)))[0])
     digits = _digits(value)
     body = permuted_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
-    return F.when(F.call_function("luhn_check", digits), _let(_let(body, numbered), lambda new: _refilled(value, new))).otherwise(value)
+    return _let(_let(body, numbered), lambda new: _refilled(value, new))
+
+
+def _cards_within(row: Column) -> Column:
+    """Places of the cards among the groups of a row, without overlap; the likeliest ones win."""
+    def from_group(groups: Column) -> Column:
+        return F.flatten(F.transform(groups, lambda first, i: F.transform(F.slice(groups, i + 1, 6), lambda last: F.struct(
+            first["start"].alias("start"), last["end"].alias("end"),
+            F.substr(row, first["start"] + 1, last["end"] - first["start"]).alias("value")))))
+
+    def add(taken: Column, part: Column) -> Column:
+        free = ~F.exists(taken, lambda t: (t["start"] < part["end"]) & (part["start"] < t["end"]))
+        return F.when(free, F.array_append(taken, part["part"])).otherwise(taken).cast(SPANS)
+
+    parts = F.filter(_let(spans(row, r"\d+"), from_group), lambda p: p["value"].rlike(CARD_PART) & _valid(p["value"]))
+    ranked = F.array_sort(F.transform(parts, lambda p: F.struct(
+        (~_digits(p["value"]).rlike(ISSUED)).alias("unusual"), (-F.length(_digits(p["value"]))).alias("shortness"),
+        p["start"].alias("start"), p["end"].alias("end"), p.alias("part"))))
+    return F.array_sort(F.aggregate(ranked, F.array().cast(SPANS), add))
+
+
+def _cards(row: Column, key: str) -> Column:
+    """A row of digit groups with the card numbers in it replaced; other numbers stay."""
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(row).alias("end"), row.alias("value"))).cast(SPANS)
+    cards = F.when(F.length(_digits(row)).between(13, 19) & _valid(row), whole).otherwise(_cards_within(row))
+
+    def add(done: Column, card: Column) -> Column:
+        gap = F.substr(row, done["at"] + 1, card["start"] - done["at"])
+        return F.struct(card["end"].alias("at"), F.concat(done["text"], gap, _card(card["value"], key)).alias("text"))
+
+    return F.aggregate(cards, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
+                       lambda done: F.concat(done["text"], F.substr(row, done["at"] + 1)))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -131,7 +171,7 @@ def _date(value: Column, key: str) -> Column:
 
 def pseudonymised(text: Column, key: str) -> Column:
     """The text with all personal values replaced by pseudonyms under ``key``."""
-    kinds = [(EMAIL, _email), (DATE, _date), (ADDRESS, _address), (PHONE, _phone), (CARD, _card)]
+    kinds = [(EMAIL, _email), (DATE, _date), (ADDRESS, _address), (PHONE, _phone), (CARD, _cards)]
 
     def change(value: Column) -> Column:
         out = value
@@ -147,7 +187,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     Covers e-mail addresses (the name before the @), dates, IPv4 addresses, phone numbers in
     international form and card numbers with a right check digit.  The same value gets the
-    same pseudonym wherever it stands and however its digits are grouped.  What fails its check is
-    left alone, as are null and empty texts.  Keep ``key`` secret: it undoes the pseudonyms.
+    same pseudonym wherever it stands and however its digits are grouped; a card right next to
+    other numbers is found if its groups have three digits or more, since rows of small numbers
+    often pass the check.  What fails its check is left alone, as are null and empty texts.  Keep ``key`` secret: it undoes the pseudonyms.
     """
     return docs.withColumn(text, pseudonymised(F.col(text), key))

@@ -197,6 +197,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert out[3] == rows[2][1] and {i: out[i] for i, _ in ODD} == dict(ODD)
 
 
+def test_cards_next_to_other_numbers(spark):
+    # Invented numbers; the cards are the usual examples.
+    card, other = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    forms = ["{a}", "{a} 123", "12 {a}", "12 34 {a}", "123 {a} 12/26", "{a} {b}", "{a} 2024-02-30", "{a} 999.10.0.1", "{b} 77 {a}", "4111 1111 1111 1112 12",
+             "18 2024-02-30 12345"]
+    rows = [(i, form.format(a=card, b=other)) for i, form in enumerate(forms)] + [(50, other), (51, "1 2 3 " * 5_000), (52, card + " 2024-02-29 10.0.0.1")]
+    out = {r.doc_id: r.text for r in pseudonyms.pseudonymise(frame(spark, rows), "key").collect()}
+    assert out[0] != card and out[50] != other
+    assert {i: out[i] for i in range(len(forms))} == {i: form.format(a=out[0], b=out[50]) for i, form in enumerate(forms)}
+    assert out[51] == rows[-2][1]
+    assert out[52].startswith(out[0] + " ") and "2024-02-29" not in out[52] and "10.0.0.1" not in out[52]
+
+
 def test_pairs_are_permuted_one_to_one(spark):
     pairs = spark.range(17 * 23).select(pseudonyms.permuted_pair(
         F.expr("id div 23"), F.expr("id % 23"), (17, 23), "key").alias("p"))
