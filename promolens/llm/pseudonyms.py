@@ -19,7 +19,15 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+# Country codes by the number of digits that follow them; other numbers have 7 to 15 in all.
+LENGTHS = {"10": "1|7|30|52|57|58|90|91|98", "9": "27|31|33|34|40|41|48|56|61|93|94|351|380|420|421|966",
+           "8": "45|47|53|65|370|371|386", "9,10": "44|81|84|92", "8,9": "32|36|51|66|353|359|385|971|972",
+           "8,10": "20|60|63|64|82", "10,11": "54|55|86", "6,11": "39|49", "7,9": "46"}
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
+_DIGIT = r"(?:[ .-]?\(|\)?[ .-]?)\d"
+PHONE = "(?:" + "|".join(
+    [rf"\+(?:{codes})(?:[ .-]?\(0\))?(?:{_DIGIT}){{{count}}}(?!\d)" for count, codes in LENGTHS.items()]
+    + [rf"(?=\+\d(?:{_DIGIT}){{6}}){COUNTRY}(?:{_DIGIT}){{4,12}}(?!\d)"]) + ")"
 # Digit groups in a row, up to a date or network address: a card may stand next to other numbers.
 CARD = (r"(?<!\d)(?=\d(?:[ -]?\d){12})\d++(?:[ -](?!\d{4}-\d\d-\d\d(?!\d)|\d\d[./]\d\d[./]\d{4}(?!\d)"
         r"|\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))\d++)*+")
@@ -130,8 +138,8 @@ def _cards(row: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """A phone number; its country code stays."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}?(?=[ .(-])|^\+\d", 0)
+    """A phone number; its country code stays, and so does a zero in brackets after it."""
+    country = F.regexp_extract(value, COUNTRY, 0)
     rest = F.substr(value, F.length(country) + 1)
     return F.concat(country, _let(permuted_text(_digits(rest), key), lambda new: _refilled(rest, new)))
 

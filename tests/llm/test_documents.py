@@ -210,6 +210,22 @@ def test_cards_next_to_other_numbers(spark):
     assert out[52].startswith(out[0] + " ") and "2024-02-29" not in out[52] and "10.0.0.1" not in out[52]
 
 
+def test_phones_end_by_their_own_length(spark):
+    # Invented numbers.
+    same = [["+33 1 23 45 67 89", "+33123456789", "+33 (0)1 23 45 67 89", "+33 1 23 45 67 89 2024"],
+            ["+44 (0)20 7946 0958", "+44 20 7946 0958", "+442079460958", "+44 20 7946 0958 12"],
+            ["+1 (706) 555-3138", "+1 (706) 555-3138 2024", "+1 706.555.3138 4111", "+17065553138"],
+            ["+55 11 9 8765 4321", "+5511987654321"], ["+49 30 12345678", "+49 30 12345678 2024"]]
+    rows = [(10 * i + j, text) for i, texts in enumerate(same) for j, text in enumerate(texts)]
+    out = {r.doc_id: r.text for r in pseudonyms.pseudonymise(frame(spark, rows), "key").collect()}
+    for i, texts in enumerate(same):
+        alone = "".join(c for c in out[10 * i].replace("(0)", "") if c.isdigit())
+        assert alone not in "".join(c for c in texts[0].replace("(0)", "") if c.isdigit())
+        for j, text in enumerate(texts):
+            new = "".join(c for c in out[10 * i + j].replace("(0)", "") if c.isdigit())
+            assert new[:len(alone)] == alone and text.endswith(new[len(alone):]), text
+
+
 def test_pairs_are_permuted_one_to_one(spark):
     pairs = spark.range(17 * 23).select(pseudonyms.permuted_pair(
         F.expr("id div 23"), F.expr("id % 23"), (17, 23), "key").alias("p"))
