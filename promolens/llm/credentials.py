@@ -21,12 +21,14 @@ HEX = r"[0-9a-f]{16,}"
 # What is reported only next to its complement.
 LOGIN = r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@+-]+"""
 OPAQUE = r"[A-Za-z0-9+/_=-]{20,}"
+UPPER_HEX = r"(?<![A-Za-z0-9])[0-9A-F]{16,}(?![A-Za-z0-9])"
 ENDPOINT = r"""\b[a-z][a-z0-9+]{1,15}://[A-Za-z0-9_.:/@%-]+"""
 
-KINDS = ["assign", "access", "hex", "login", "opaque", "endpoint"]
+KINDS = ["assign", "access", "hex", "login", "opaque", "endpoint", "short_assign", "upper_hex"]
 # The part of a credential that each kind can be.
 PARTS = {"assign": "secret", "access": "identifier", "hex": "secret",
-         "login": "identifier", "opaque": "secret", "endpoint": "endpoint"}
+         "login": "identifier", "opaque": "secret", "endpoint": "endpoint",
+         "short_assign": "secret", "upper_hex": "secret"}
 SPAN = "array<struct<start:int,rank:int,end:int>>"
 
 
@@ -45,20 +47,27 @@ def credentials(docs: DataFrame, id: str = "doc_id", text: str = "text", reach:
     """``(id, spans)`` for each row, spans being ``(kind, start, end)`` in order of place.
 
     An assigned value of 12 characters or more, an access key and a hexadecimal run are always
-    reported.  A login is reported if a secret starts within ``reach`` characters of it, an
-    opaque word (letters and digits mixed, 20 or more) if an identifier does, and an endpoint if
-    both do.  Places count code points; the end is exclusive.  Null and empty texts have no
+    reported.  A login is reported if at most ``reach`` characters lie between it and a secret, an
+    opaque word (letters and digits mixed, 20 or more) if an identifier is that close, a shorter
+    assigned value or a hexadecimal run in capitals if an identifier or endpoint is, and an
+    endpoint if both an identifier and a secret are.  Places count code points; the end is exclusive.  Null and empty texts have no
     spans.  Links depend on the text alone, so equal texts are linked once and repeated rows
     or ids do not disturb each other.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
+    assigned = spans(whole, ASSIGN)
+
+    def is_long(s: Column) -> Column:
+        return F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 12
+
     strong = F.concat(
-        _ranked(F.filter(spans(whole, ASSIGN),
-                         lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 12), "assign"),
+        _ranked(F.filter(assigned, is_long), "assign"),
         _ranked(spans(whole, ACCESS), "access"), _ranked(spans(whole, HEX), "hex"))
     opaque = F.filter(spans(whole, OPAQUE), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[G-Zg-z]"))
     weak = F.concat(_ranked(spans(whole, LOGIN), "login"), _ranked(opaque, "opaque"),
-                    _ranked(spans(whole, ENDPOINT), "endpoint"))
+                    _ranked(spans(whole, ENDPOINT), "endpoint"),
+                    _ranked(F.filter(assigned, lambda s: ~is_long(s)), "short_assign"),
+                    _ranked(spans(whole, UPPER_HEX), "upper_hex"))
     # Only a text with a weak part and some other part can hold a link; the others need no key.
     found = materialize(
         docs.select(F.col(id).alias("id"), strong.alias("strong"), weak.alias("weak"),
@@ -71,16 +80,20 @@ def credentials(docs: DataFrame, id: str = "doc_id", text: str = "text", reach:
     linkable = found.where(F.col("text_key").isNotNull())
     alone = _parts(linkable, "weak")
     near = _parts(linkable.withColumn("all", F.concat("strong", "weak")), "all").select(
-        "text_key", F.col("start").alias("near_start"), F.col("part").alias("near_part"))
-    # Both sides are cut into stretches of ``reach``; a neighbour lies in the same or the next one.
-    stretch = F.expr(f"start div {reach}")
-    pairs = (alone.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1)))
-             .join(near.withColumn("stretch", F.expr(f"near_start div {reach}")), ["text_key", "stretch"])
-             .where((F.abs(F.col("near_start") - F.col("start")) <= reach) & (F.col("near_part") != F.col("part"))))
-    by = {p: F.bool_or(F.col("near_part") == p) for p in ("identifier", "secret")}
+        "text_key", F.col("start").alias("near_start"), F.col("end").alias("near_end"), F.col("part").alias("near_part"))
+    # Texts are cut into stretches of ``reach``; a neighbour touches one that the span touches, or the next.
+    pairs = (alone.withColumn("stretch", F.explode(F.expr(f"sequence(start div {reach} - 1, end div {reach} + 1)")))
+             .join(near.withColumn("stretch", F.explode(F.expr(f"sequence(near_start div {reach}, near_end div {reach})"))),
+                   ["text_key", "stretch"])
+             .where((F.col("near_start") - F.col("end") <= reach) & (F.col("start") - F.col("near_end") <= reach)
+                    & (F.col("near_part") != F.col("part"))))
+    by = {p: F.bool_or(F.col("near_part") == p) for p in ("identifier", "secret", "endpoint")}
+    plain = F.col("s.rank").isin(KINDS.index("short_assign"), KINDS.index("upper_hex"))
     linked = (pairs.groupBy("text_key", "s", "part")
-              .agg(by["identifier"].alias("identifier"), by["secret"].alias("secret"))
+              .agg(by["identifier"].alias("identifier"), by["secret"].alias("secret"),
+                   by["endpoint"].alias("endpoint"))
               .where(F.when(F.col("part") == "endpoint", F.col("identifier") & F.col("secret"))
+                     .when(plain, F.col("identifier") | F.col("endpoint"))
                      .otherwise(F.col("identifier") | F.col("secret")))
               .groupBy("text_key").agg(F.collect_list("s").alias("linked")))
     done = (linkable.join(linked, "text_key", "left")
