@@ -1,8 +1,8 @@
 """Benchmark items that documents contain, found by a size-partitioned MinHash search.
 
 An item is contained in a document if the document has at least a given share of the item's
-word shingles.  The search keeps only the shingles with the smallest hashes of each item.  How
-many depends on the item's size class: one more than the class may miss, so that a document
+word shingles.  The search keeps only some shingles of each item: those that the fewest items
+share, and of equally rare ones those with the smallest hashes.  How many depends on the item's size class: one more than the class may miss, so that a document
 that contains the item always shares one of them, however long the document is.  Pairs found
 that way are checked by counting the item's shingles in the document.
 """
