@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm import (credentials, decontamination, licences, mixing, packing, pseudonyms,
-                           quality, simhash, topk, warc)
+                           quality, resemblance, simhash, topk, warc)
 from promolens.session import materialize
 from promolens.sources.tables import read_table
 
@@ -112,3 +112,14 @@ def pseudonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
 def named_licences(spark: SparkSession, tables: str) -> DataFrame:
     """Licences that documents name or quote."""
     return licences.licences(read_table(spark, tables, "documents"))
+
+
+def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality rules for every document; those labelled as good are the ones to resemble."""
+    docs = read_table(spark, tables, "documents")
+    # Written first, so that Spark knows how many there are and sends them around only if they are few.
+    good = materialize(read_table(spark, tables, "labels").where("quality = 1").select(F.col("doc_id").alias("_good"))
+                       .distinct(), "quality-rules", "trusted", cache=False)
+    marked = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_good"), "left")
+    ratio = resemblance.fit(marked.withColumn("trusted", F.col("_good").isNotNull()), "trusted")
+    return resemblance.judge(docs, ratio)
