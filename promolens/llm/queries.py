@@ -114,12 +114,16 @@ def named_licences(spark: SparkSession, tables: str) -> DataFrame:
     return licences.licences(read_table(spark, tables, "documents"))
 
 
-def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Quality rules for every document; those labelled as good are the ones to resemble."""
+def judged_documents(spark: SparkSession, tables: str, most: int = 100_000) -> DataFrame:
+    """Quality rules for every document; those labelled as good are the ones to resemble.
+
+    About ``most`` of the good ones are enough to learn from, chosen by a hash of their id.  That
+    few ids go to every task, so no text is shuffled.  The corpus is counted whole.
+    """
     docs = read_table(spark, tables, "documents")
-    # Written first, so that Spark knows how many there are and sends them around only if they are few.
-    good = materialize(read_table(spark, tables, "labels").where("quality = 1").select(F.col("doc_id").alias("_good"))
-                       .distinct(), "quality-rules", "trusted", cache=False)
-    marked = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_good"), "left")
+    good = read_table(spark, tables, "labels").where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
+    share = min(1.0, most / max(good.count(), 1))
+    chosen = good.where(F.pmod(F.xxhash64("_good"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_good"), "left")
     ratio = resemblance.fit(marked.withColumn("trusted", F.col("_good").isNotNull()), "trusted")
     return resemblance.judge(docs, ratio)
