@@ -63,6 +63,11 @@ def hour_start(ts: str | Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def minute_number(ts: str | Column) -> Column:
+    """Number of the minute since 1970-01-01."""
+    return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), col(ts)) / 60)
+
+
 def month_start(d: str | Column) -> Column:
     return F.trunc(col(d), "month")
 

@@ -26,9 +26,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import (
-    add_days, clean_code, hours_between, safe_div, sum_nonnull_or_zero, week_start,
+    add_days, clean_code, hours_between, minute_number, safe_div, sum_nonnull_or_zero, week_start,
 )
 from promolens.functions.dedupe import distinct_by_key, first_per_key
+from promolens.operators.percentiles import exact_percentiles, join_groups
+from promolens.session import materialize
 
 WINDOW_COLUMNS = ["send_id", "member_id", "offer_id", "offer_type", "reward",
                   "difficulty", "sent_at", "expires_at"]
@@ -82,11 +84,6 @@ def _day(c: str | Column) -> Column:
                       F.lit("1970-01-01").cast("date"))
 
 
-def _minute(c: str) -> Column:
-    """Number of the minute since 1970-01-01."""
-    return F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c)) / 60)
-
-
 def _winning_stretches(windows: DataFrame) -> DataFrame:
     """``(member_id, day, from, to, send_id)``: the window that gets purchases in ``[from, to)``.
 
@@ -139,7 +136,7 @@ def complete_offers(windows: DataFrame, attributed: DataFrame) -> DataFrame:
     minute's purchases are ordered one by one.
     """
     a = (attributed.where(F.col("send_id").isNotNull())
-         .select("send_id", "purchase_id", "ts", "amount", _minute("ts").alias("_minute")))
+         .select("send_id", "purchase_id", "ts", "amount", minute_number("ts").alias("_minute")))
     through = Window.partitionBy("send_id").orderBy("_minute").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     per_minute = (a.groupBy("send_id", "_minute")
@@ -251,12 +248,11 @@ def channel_response(viewed: DataFrame) -> DataFrame:
 
 def view_latency(viewed: DataFrame) -> DataFrame:
     """Per offer type and send channel: exact median and 90th percentile of hours to first view."""
-    hours = hours_between("first_view_at", "sent_at")
-    return (viewed.where(F.col("viewed"))
-            .groupBy("offer_type", "channel")
-            .agg(F.count(F.lit(1)).alias("viewed"),
-                 F.percentile(hours, 0.5).alias("median_hours"),
-                 F.percentile(hours, 0.9).alias("p90_hours")))
+    by = ["offer_type", "channel"]
+    waits = materialize(viewed.where(F.col("viewed")).select(*by, hours_between("first_view_at", "sent_at").alias("hours")),
+                        "view-latency", "waits", cache=False)
+    return join_groups(waits.groupBy(*by).agg(F.count(F.lit(1)).alias("viewed")),
+                       exact_percentiles(waits, "hours", {"median_hours": 0.5, "p90_hours": 0.9}, by), by)
 
 
 def daily_reward_cost(outcomes: DataFrame) -> DataFrame:
@@ -270,13 +266,11 @@ def daily_reward_cost(outcomes: DataFrame) -> DataFrame:
 
 def time_to_completion(outcomes: DataFrame) -> DataFrame:
     """Per offer: mean, exact median and 90th percentile of hours from send to completion."""
-    hours = hours_between("completed_at", "sent_at")
-    return (outcomes.where(F.col("completed"))
-            .groupBy("offer_id", "offer_type")
-            .agg(F.count(F.lit(1)).alias("n_completed"),
-                 F.avg(hours).alias("mean_hours"),
-                 F.percentile(hours, 0.5).alias("median_hours"),
-                 F.percentile(hours, 0.9).alias("p90_hours")))
+    by = ["offer_id", "offer_type"]
+    waits = materialize(outcomes.where(F.col("completed")).select(*by, hours_between("completed_at", "sent_at").alias("hours")),
+                        "time-to-completion", "waits", cache=False)
+    return join_groups(waits.groupBy(*by).agg(F.count(F.lit(1)).alias("n_completed"), F.avg("hours").alias("mean_hours")),
+                       exact_percentiles(waits, "hours", {"median_hours": 0.5, "p90_hours": 0.9}, by), by)
 
 
 def concurrent_offers(windows: DataFrame) -> DataFrame:
@@ -450,7 +444,7 @@ def member_timeline(outcomes: DataFrame, views: DataFrame, purchases: DataFrame)
                       "ts", "purchase_id", amount="amount"))
         .union(events(outcomes.where("completed"), F.lit("completed"), "completed_at", "send_id",
                       offer_id="offer_id", reward="reward_paid"))
-        .withColumn("_minute", _minute("event_at")))
+        .withColumn("_minute", minute_number("event_at")))
     before = Window.partitionBy("member_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = (everything.groupBy("member_id", "_minute").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))))

@@ -15,6 +15,7 @@ from promolens.functions.columns import TIERS, month_start, safe_div, strip, wee
 from promolens.functions.dedupe import distinct_by_key
 from promolens.functions.ranking import with_rank
 from promolens.operators.ingest import PROFILE_FIELDS
+from promolens.operators.percentiles import exact_percentiles, join_groups
 
 UNKNOWN_BIRTH_YEAR = 1900
 # Reference year for ages and last day of the campaign span.
@@ -137,12 +138,10 @@ def age_band(age: str | Column) -> Column:
 
 def member_demographics(clean: DataFrame) -> DataFrame:
     """Members and income statistics per cleaned gender and age band."""
-    return (clean.withColumn("age_band", age_band("age"))
-            .groupBy("gender", "age_band")
-            .agg(F.count(F.lit(1)).alias("members"),
-                 F.count("income").alias("with_income"),
-                 F.avg("income").alias("mean_income"),
-                 F.median("income").alias("median_income")))
+    banded, by = clean.withColumn("age_band", age_band("age")), ["gender", "age_band"]
+    groups = banded.groupBy(*by).agg(F.count(F.lit(1)).alias("members"), F.count("income").alias("with_income"),
+                                     F.avg("income").alias("mean_income"))
+    return join_groups(groups, exact_percentiles(banded, "income", {"median_income": 0.5}, by), by)
 
 
 def impute(df: DataFrame, how: dict[str, str], by: str, fit_on: DataFrame) -> DataFrame:
@@ -156,11 +155,13 @@ def impute(df: DataFrame, how: dict[str, str], by: str, fit_on: DataFrame) -> Da
         c = F.col(name)
         return F.when(~F.isnan(c), c) if dict(frame.dtypes)[name] in ("double", "float") else c
 
-    learn = {"mean": F.avg, "median": F.median, "mode": lambda c: F.mode(c, deterministic=True)}
-    values = fit_on.groupBy(F.col(by).alias("_by")).agg(
-        *(learn[kind](known(fit_on, name)).alias(f"_{name}") for name, kind in how.items()))
-    own = df.withColumns({name: known(df, name) for name in how}).join(
-        values, F.col(by).eqNullSafe(F.col("_by")), "left")
+    learn = {"mean": F.avg, "mode": lambda c: F.mode(c, deterministic=True)}
+    values = fit_on.groupBy(by).agg(F.count(F.lit(1)).alias("_rows"), *(
+        learn[kind](known(fit_on, name)).alias(f"_{name}") for name, kind in how.items() if kind != "median"))
+    for name, kind in how.items():
+        if kind == "median":
+            values = join_groups(values, exact_percentiles(fit_on, known(fit_on, name), {f"_{name}": 0.5}, [by]), [by])
+    own = join_groups(df.withColumns({name: known(df, name) for name in how}), values, [by])
     filled = sum((F.when(F.col(name).isNull() & F.col(f"_{name}").isNotNull(), 1).otherwise(0) for name in how), F.lit(0))
     return (own.withColumn("filled", filled)
             .withColumns({name: F.coalesce(name, f"_{name}") for name in how})
@@ -176,13 +177,10 @@ def impute_income(clean: DataFrame, fit_on: DataFrame | None = None) -> DataFram
     def valid_income(df: DataFrame) -> DataFrame:
         return df.withColumn("income", F.when(~F.isnan("income"), F.col("income")))
     base = valid_income(clean)
-    medians = (valid_income(fit_on if fit_on is not None else clean)
-               .groupBy("gender").agg(F.median("income").alias("_median")))
-    joined = base.join(F.broadcast(medians), base["gender"].eqNullSafe(medians["gender"]), "left")
-    return joined.select(
-        "member_id", base["gender"],
-        F.coalesce(base["income"], F.col("_median")).alias("income"),
-        (base["income"].isNull() & F.col("_median").isNotNull()).alias("imputed"))
+    medians = exact_percentiles(valid_income(fit_on if fit_on is not None else clean), "income", {"_median": 0.5}, ["gender"])
+    return join_groups(base, F.broadcast(medians), ["gender"]).select(
+        "member_id", "gender", F.coalesce("income", "_median").alias("income"),
+        (F.col("income").isNull() & F.col("_median").isNotNull()).alias("imputed"))
 
 
 def crosstab(df: DataFrame, row: str, col: str, values: list[str],

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.functions.columns import hour_start, hours_between, safe_div, week_start
+from promolens.functions.columns import hour_start, hours_between, minute_number, safe_div, week_start
 from promolens.operators.members import SPAN_END_EXCLUSIVE, SPAN_START, _in_span
+from promolens.operators.percentiles import exact_percentiles
+from promolens.session import materialize
 
 DEC28 = "decimal(28,2)"
 
@@ -80,27 +82,26 @@ def late_arrivals(purchase_log: DataFrame, late_after_hours: float = 1.0) -> Dat
 def purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Per member: number, mean and exact median of hours between consecutive purchases.
 
-    The previous purchase is found inside (member, hour) partitions; only the
-    first purchase of an hour looks back, to the last purchase of the member's
-    previous active hour, through a small per-(member, hour) table.  A member
+    The previous purchase is found inside (member, minute) partitions; only the
+    first purchase of a minute looks back, to the last purchase of the member's
+    previous active minute, through a small per-(member, minute) table.  A member
     with a very large number of purchases is thus spread over many tasks.
     """
     p = (purchases.where(F.col("member_id").isNotNull() & (F.col("amount") > 0) & _in_span())
-         .select("member_id", "purchase_id", "ts", hour_start("ts").alias("_d")))
-    in_hour = Window.partitionBy("member_id", "_d").orderBy("ts", "purchase_id")
-    p = p.withColumn("_prev", F.lag("ts").over(in_hour))
-    last_of_hour = (p.groupBy("member_id", "_d").agg(F.max("ts").alias("_last"))
-                   .withColumn("_prev_hour_last", F.lag("_last").over(
-                       Window.partitionBy("member_id").orderBy("_d")))
-                   .select("member_id", "_d", "_prev_hour_last"))
-    gaps = (p.join(last_of_hour, ["member_id", "_d"], "left")
-            .withColumn("_prev", F.coalesce("_prev", "_prev_hour_last"))
+         .select("member_id", "purchase_id", "ts", minute_number("ts").alias("_d")))
+    in_minute = Window.partitionBy("member_id", "_d").orderBy("ts", "purchase_id")
+    p = p.withColumn("_prev", F.lag("ts").over(in_minute))
+    last_of_minute = (p.groupBy("member_id", "_d").agg(F.max("ts").alias("_last"))
+                     .withColumn("_prev_last", F.lag("_last").over(
+                         Window.partitionBy("member_id").orderBy("_d")))
+                     .select("member_id", "_d", "_prev_last"))
+    gaps = (p.join(last_of_minute, ["member_id", "_d"], "left")
+            .withColumn("_prev", F.coalesce("_prev", "_prev_last"))
             .where(F.col("_prev").isNotNull())
-            .withColumn("gap", hours_between("ts", "_prev")))
-    return (gaps.groupBy("member_id")
-            .agg(F.count(F.lit(1)).alias("n_gaps"),
-                 F.avg("gap").alias("mean_gap_hours"),
-                 F.median("gap").alias("median_gap_hours")))
+            .select("member_id", hours_between("ts", "_prev").alias("gap")))
+    gaps = materialize(gaps, "purchase-gaps", "gaps", cache=False)
+    return (gaps.groupBy("member_id").agg(F.count(F.lit(1)).alias("n_gaps"), F.avg("gap").alias("mean_gap_hours"))
+            .join(exact_percentiles(gaps, "gap", {"median_gap_hours": 0.5}, ["member_id"]), "member_id"))
 
 
 def region_revenue_moving_average(purchases: DataFrame, stores: DataFrame,

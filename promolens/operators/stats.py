@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promolens.operators.percentiles import exact_percentiles, join_groups
+from promolens.session import materialize
+
 PROFILE_FIELDS = ["n", "nulls", "distinct", "mean", "stddev", "min", "q1", "median", "q3", "max"]
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 APPROX_RSD = 0.01
@@ -22,19 +25,19 @@ def profile_columns(df: DataFrame, columns: dict[str, str], exact: bool = True)
     """One row per column: count, nulls, distinct, mean, sample sd, min, quartiles, max.
 
     ``columns`` maps the output name (e.g. ``'members.income'``) to a column
-    of ``df``.  Exact mode uses ``count(DISTINCT)`` and ``percentile``
-    (linear interpolation); approximate mode uses HyperLogLog++ and
+    of ``df``.  Exact mode uses ``count(DISTINCT)`` and percentiles with linear
+    interpolation; approximate mode uses HyperLogLog++ and
     ``percentile_approx``, which need a fixed amount of memory per column.
     """
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     aggs: list[Column] = []
     for i, src in enumerate(columns.values()):
         v = F.col(src).cast("double")
         if exact:
-            distinct = F.count_distinct(v)
-            qs = F.percentile(v, [0.25, 0.5, 0.75])
+            distinct, qs = F.count_distinct(v), F.lit(None).cast("array<double>")
         else:
             distinct = F.approx_count_distinct(v, APPROX_RSD)
-            qs = F.percentile_approx(v, [0.25, 0.5, 0.75], APPROX_ACCURACY)
+            qs = F.percentile_approx(v, list(quartiles.values()), APPROX_ACCURACY)
         aggs += [F.count(v).alias(f"n{i}"), F.count_if(v.isNull()).alias(f"nulls{i}"),
                  distinct.alias(f"distinct{i}"), F.avg(v).alias(f"mean{i}"),
                  F.stddev_samp(v).alias(f"stddev{i}"), F.min(v).alias(f"min{i}"),
@@ -51,7 +54,13 @@ def profile_columns(df: DataFrame, columns: dict[str, str], exact: bool = True)
             F.when(F.col(f"n{i}") >= 2, F.col(f"stddev{i}")).alias("stddev"),
             F.col(f"min{i}").alias("min"), q[0].alias("q1"), q[1].alias("median"),
             q[2].alias("q3"), F.col(f"max{i}").alias("max")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    profile = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    if not exact:
+        return profile
+    values = df.select(F.inline(F.array(*(F.struct(F.lit(name).alias("column"), F.col(src).cast("double").alias("v"))
+                                          for name, src in columns.items()))))
+    return (profile.drop(*quartiles).join(exact_percentiles(values, "v", quartiles, ["column"]), "column", "left")
+            .select(profile.columns))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -147,24 +156,45 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
                     F.coalesce("count", F.lit(0).cast("bigint")).alias("count")))
 
 
+def grouped_histogram(df: DataFrame, col: str, bins: int, by: str) -> DataFrame:
+    """A histogram per group of a decimal column, with edges of its own; empty bins included.
+
+    Bins run from the lowest to the highest value of the group, which lies in the last one.  A
+    value on an edge goes to the upper bin, which whole numbers decide, not rounded edges.  A group
+    of equal values has one bin with lower = upper.  Null values do not count.
+    """
+    counts = materialize(df.where(F.col(col).isNotNull()).groupBy(by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("c")),
+                         "grouped-histogram", "counts", cache=False)
+    ends = materialize(counts.groupBy(by).agg(F.min("v").alias("lo"), F.max("v").alias("hi")),
+                       "grouped-histogram", "ends", cache=False)
+    place = F.least(F.coalesce(F.expr(f"((v - lo) * {bins}) div nullif(hi - lo, 0)"), F.lit(0)), F.lit(bins - 1)).cast("int") + 1
+    found = join_groups(counts, ends, [by]).groupBy(by, place.alias("bin")).agg(F.sum("c").alias("count"))
+    grid = ends.withColumn("bin", F.explode(F.sequence(F.lit(1), F.when(F.col("lo") == F.col("hi"), 1).otherwise(bins))))
+
+    def edge(steps: Column) -> Column:
+        return (F.col("lo") + (F.col("hi") - F.col("lo")) * steps / bins).cast("decimal(21,3)")
+    return (join_groups(grid, found, [by, "bin"])
+            .select(by, "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"),
+                    F.coalesce("count", F.lit(0).cast("bigint")).alias("count")))
+
+
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Exact quartiles, whiskers (furthest values within 1.5 IQR) and outliers per group."""
     v = F.col(col).cast("double")
-    data = df.select(by, v.alias("v")).where(F.col("v").isNotNull())
-    q = (data.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
-                              F.percentile("v", [0.25, 0.5, 0.75]).alias("_q"))
-         .select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
-         .withColumn("iqr", F.col("q3") - F.col("q1")))
+    counts = materialize(df.select(by, v.alias("v")).where(F.col("v").isNotNull()).groupBy(by, "v")
+                         .agg(F.count(F.lit(1)).alias("c")), "box-stats", "counts", cache=False)
+    # Written, so that Spark knows its size and sends it around where there are few groups.
+    q = materialize(exact_percentiles(counts, "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, [by], times="c")
+                    .withColumn("iqr", F.col("q3") - F.col("q1")), "box-stats", "quartiles", cache=False)
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = (data.join(q.select(by, "q1", "q3", "iqr"), by)
-                .groupBy(by)
-                .agg(F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
-                     F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
-                     F.count_if((F.col("v") < lo) | (F.col("v") > hi)).alias("outliers")))
-    return q.join(whiskers, by).select(by, "n", "q1", "median", "q3", "iqr",
-                                       "lower_whisker", "upper_whisker", "outliers")
+    box = ["q1", "median", "q3", "iqr"]
+    return (join_groups(counts, q, [by]).groupBy(by)
+            .agg(F.sum("c").alias("n"), *(F.first(c).alias(c) for c in box),
+                 F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
+                 F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
+                 F.coalesce(F.sum(F.when((F.col("v") < lo) | (F.col("v") > hi), F.col("c"))), F.lit(0).cast("bigint")).alias("outliers"))
+            .select(by, "n", *box, "lower_whisker", "upper_whisker", "outliers"))
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str | Column], col: str,

@@ -204,3 +204,50 @@ SELECT * FROM offer_catalog
 WHERE offer_type IN ('bogo', 'discount') AND difficulty <= 10
   AND len(list_intersect(channels, ['mobile', 'social'])) > 0
 """
+
+_RATIO = "SELECT *, reward::DOUBLE / nullif(difficulty, 0) AS reward_ratio FROM offer_catalog"
+
+TOP_OFFERS_BY_TYPE_SQL = f"""
+SELECT offer_type, CAST(rank AS INTEGER) AS rank, id, reward_ratio FROM (
+  SELECT *, row_number() OVER (PARTITION BY offer_type ORDER BY reward_ratio DESC NULLS LAST, id) AS rank FROM ({_RATIO}))
+WHERE rank <= 3
+"""
+
+OFFER_SUMMARY_ROLLUP_SQL = """
+WITH e AS (SELECT c.*, x.channel FROM offer_catalog c JOIN (""" + EXPLODE_CHANNELS_SQL + """) x USING (id))
+SELECT offer_type, channel, CAST(grouping(offer_type, channel) AS INTEGER) AS level, count(*) AS n_rows,
+       avg(reward)::DOUBLE AS mean_reward, avg(difficulty)::DOUBLE AS mean_difficulty, avg(duration) AS mean_duration
+FROM e GROUP BY ROLLUP (offer_type, channel)
+"""
+
+CHANNEL_OVERLAP_SQL = """
+WITH c AS (SELECT DISTINCT id, channel FROM (SELECT id, unnest(channels) AS channel FROM offer_catalog) WHERE channel IS NOT NULL)
+SELECT *, shared::DOUBLE / either AS jaccard FROM (
+  SELECT a.channel AS channel_a, b.channel AS channel_b, count(*) AS shared,
+         (SELECT count(DISTINCT id) FROM c WHERE channel IN (a.channel, b.channel)) AS either
+  FROM c a JOIN c b ON a.id = b.id AND a.channel < b.channel GROUP BY a.channel, b.channel)
+"""
+
+ONE_HOT_OFFER_TYPE_SQL = """
+SELECT id, CAST(coalesce(offer_type = 'bogo', false) AS INTEGER) AS is_bogo,
+       CAST(coalesce(offer_type = 'discount', false) AS INTEGER) AS is_discount,
+       CAST(coalesce(offer_type = 'informational', false) AS INTEGER) AS is_informational
+FROM offer_catalog
+"""
+
+VALIDATE_OFFERS_SQL = """
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM offer_catalog)
+SELECT DISTINCT id, rule FROM (
+  SELECT id, 'missing_field' AS rule FROM c WHERE id IS NULL OR offer_type IS NULL OR reward IS NULL OR difficulty IS NULL
+                                               OR duration IS NULL OR channels IS NULL
+  UNION ALL SELECT id, 'bad_id' FROM c WHERE NOT regexp_full_match(id, '[0-9a-f]{32}')
+  UNION ALL SELECT id, 'duplicate_id' FROM c WHERE id IS NOT NULL AND n > 1
+  UNION ALL SELECT id, 'unknown_type' FROM c WHERE offer_type NOT IN ('bogo', 'discount', 'informational')
+  UNION ALL SELECT id, 'bad_channels' FROM c
+            WHERE len(channels) = 0 OR len(channels) <> len(list_intersect(channels, ['web', 'email', 'mobile', 'social']))
+  UNION ALL SELECT id, 'bad_duration' FROM c WHERE duration <= 0
+  UNION ALL SELECT id, 'bad_terms' FROM c
+            WHERE (offer_type = 'bogo' AND NOT (reward = difficulty AND difficulty > 0))
+               OR (offer_type = 'discount' AND NOT (0 < reward AND reward < difficulty))
+               OR (offer_type = 'informational' AND NOT (reward = 0 AND difficulty = 0)))
+"""

@@ -63,3 +63,12 @@ def ingest_profile_updates(spark: SparkSession, tables_dir: str,
     write_table(quarantine, f"{out}/updates_quarantine", mode="overwrite")
     write_table(clean, f"{out}/updates", mode="overwrite")
     return spark.read.parquet(f"{out}/updates")
+
+
+# Reference SQL (DuckDB, raw tables as views) for the de-duplicated purchases.
+DEDUPE_PURCHASES_SQL = """
+SELECT purchase_id, member_id, store_id, channel, ts, amount, logged_at, copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY purchase_id) AS copies,
+         row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn FROM purchase_log)
+WHERE rn = 1
+"""

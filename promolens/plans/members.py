@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.operators import campaigns as C
 from promolens.operators import ingest as I
 from promolens.operators import members as M
+from promolens.operators.models import train_test_split
 from promolens.session import run_dir
 from promolens.sources.tables import Tables
 from promolens.sources.writers import write_table
@@ -106,13 +107,10 @@ def lapsed_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train/test assignment per member from a seeded hash of the member id."""
-    from promolens.operators.models import train_test_split
     return train_test_split(Tables(spark, tables_dir).members.select("member_id"),
                             "member_id", 80, 42)
 
 
-
-
 # Reference SQL (DuckDB, raw tables as views) for the member spend summary.
 MEMBER_SPEND_SUMMARY_SQL = """
 WITH p AS (SELECT * FROM (
@@ -146,3 +144,67 @@ SELECT m.member_id, b.last_ts, b.n_purchases,
 FROM members m JOIN b USING (member_id)
 WHERE b.last_ts < TIMESTAMP '2025-03-31 00:00:00'
 """
+
+CLEAN_MEMBERS_SQL = """
+SELECT member_id, joined_on, birth AS birth_year, CAST(2025 - birth AS INTEGER) AS age, sex AS gender, income, home_store_id, tier,
+       lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email, joined_on > DATE '2025-04-27' AS future_join,
+       sex IS NOT NULL AND birth IS NOT NULL AND income IS NOT NULL AS complete
+FROM (SELECT *, nullif(birth_year, 1900) AS birth,
+             CASE WHEN upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) IN ('F', 'M', 'O')
+                  THEN upper(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) END AS sex FROM members)
+"""
+
+_CLEAN = "WITH c AS (" + CLEAN_MEMBERS_SQL + ")"
+
+MEMBER_DEMOGRAPHICS_SQL = _CLEAN + """
+SELECT gender, CASE WHEN age < 25 THEN '<25' WHEN age < 35 THEN '25-34' WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54'
+                    WHEN age < 65 THEN '55-64' WHEN age >= 65 THEN '65+' END AS age_band,
+       count(*) AS members, count(income) AS with_income, avg(income) AS mean_income, median(income) AS median_income
+FROM c GROUP BY ALL
+"""
+
+IMPUTE_INCOME_SQL = _CLEAN + """,
+m AS (SELECT gender, median(income) AS middle FROM c WHERE NOT isnan(income) GROUP BY gender)
+SELECT member_id, c.gender, CASE WHEN income IS NULL OR isnan(income) THEN middle ELSE income END AS income,
+       (income IS NULL OR isnan(income)) AND middle IS NOT NULL AS imputed
+FROM c LEFT JOIN m ON c.gender IS NOT DISTINCT FROM m.gender
+"""
+
+GENDER_TIER_CROSSTAB_SQL = _CLEAN + """
+SELECT gender, count(*) FILTER (WHERE tier = 'basic') AS basic, count(*) FILTER (WHERE tier = 'plus') AS plus,
+       count(*) FILTER (WHERE tier = 'elite') AS elite, basic + plus + elite AS total, elite::DOUBLE / nullif(total, 0) AS share_elite
+FROM c GROUP BY gender
+"""
+
+SPLIT_MEMBERS_SQL = """
+SELECT member_id, CASE WHEN CAST('0x' || left(md5('42:' || member_id), 8) AS BIGINT) % 100 < 80 THEN 'train' ELSE 'test' END AS split
+FROM members
+"""
+
+TOP_MEMBERS_BY_REGION_SQL = "WITH s AS (" + MEMBER_SPEND_SUMMARY_SQL + """)
+SELECT region, CAST(rank AS INTEGER) AS rank, member_id, net_spend FROM (
+  SELECT region, member_id, net_spend, row_number() OVER (PARTITION BY region ORDER BY net_spend DESC, member_id) AS rank
+  FROM s JOIN members USING (member_id) LEFT JOIN stores ON store_id = home_store_id)
+WHERE rank <= 5
+"""
+
+_BUYS = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn FROM purchase_log)
+           WHERE rn = 1 AND amount > 0 AND member_id IS NOT NULL AND ts < TIMESTAMP '2025-04-28')"""
+
+JOIN_COHORT_ACTIVITY_SQL = _BUYS + """,
+m AS (SELECT member_id, CAST(date_trunc('month', joined_on) AS DATE) AS cohort FROM members),
+n AS (SELECT cohort, count(*) AS cohort_size FROM m GROUP BY cohort)
+SELECT cohort, CAST(date_trunc('week', ts) AS DATE) AS week, count(DISTINCT member_id) AS active, cohort_size,
+       active::DOUBLE / cohort_size AS active_share
+FROM p JOIN m USING (member_id) JOIN n USING (cohort) WHERE ts >= TIMESTAMP '2025-03-03' GROUP BY ALL
+"""
+
+RFM_SEGMENTS_SQL = _BUYS + """,
+f AS (SELECT member_id, CAST(datediff('day', CAST(max(ts) AS DATE), DATE '2025-04-28') AS INTEGER) AS recency_days,
+             count(*) AS frequency, CAST(sum(amount) AS DECIMAL(28,2)) AS monetary FROM p GROUP BY member_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // (SELECT count(*) FROM f) AS INTEGER) AS r_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // (SELECT count(*) FROM f) AS INTEGER) AS f_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // (SELECT count(*) FROM f) AS INTEGER) AS m_score
+FROM f
+"""

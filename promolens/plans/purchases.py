@@ -54,12 +54,12 @@ def store_weekly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over the raw tables as views) stating what the
 # revenue reports above return; the test suite compares the two.
-_DISTINCT_PURCHASES = """
+DISTINCT_PURCHASES = """
 p AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn
         FROM purchase_log) WHERE rn = 1)"""
 
-DAILY_STORE_REVENUE_SQL = "WITH" + _DISTINCT_PURCHASES + """
+DAILY_STORE_REVENUE_SQL = "WITH" + DISTINCT_PURCHASES + """
 SELECT store_id, CAST(ts AS DATE) AS day,
        count(*) FILTER (WHERE amount > 0) AS purchases,
        CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28,2)) AS gross,
@@ -70,7 +70,7 @@ SELECT store_id, CAST(ts AS DATE) AS day,
 FROM p WHERE store_id IS NOT NULL GROUP BY ALL
 """
 
-REFUND_RATE_BY_STORE_SQL = "WITH" + _DISTINCT_PURCHASES + """,
+REFUND_RATE_BY_STORE_SQL = "WITH" + DISTINCT_PURCHASES + """,
 s AS (SELECT store_id, count(*) FILTER (WHERE amount > 0) AS purchases,
              coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS gross,
              count(*) FILTER (WHERE amount < 0) AS refunds,
@@ -94,7 +94,7 @@ SELECT CAST(logged_at AS DATE) AS day, channel, count(*) AS rows,
 FROM purchase_log GROUP BY ALL
 """
 
-HOURLY_REVENUE_BY_REGION_SQL = "WITH" + _DISTINCT_PURCHASES + """
+HOURLY_REVENUE_BY_REGION_SQL = "WITH" + DISTINCT_PURCHASES + """
 SELECT st.region, date_trunc('hour', p.ts) AS hour,
        count(*) FILTER (WHERE p.amount > 0) AS purchases,
        CAST(sum(p.amount) AS DECIMAL(28,2)) AS net
@@ -107,3 +107,33 @@ GROUP BY ALL
 def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refund with the purchase it reverses."""
     return R.match_refunds(_purchases(Tables(spark, tables_dir)))
+
+
+IN_SPAN = "ts >= TIMESTAMP '2025-03-03' AND ts < TIMESTAMP '2025-04-28'"
+
+PURCHASE_GAPS_SQL = "WITH" + DISTINCT_PURCHASES + f""",
+g AS (SELECT member_id, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY member_id ORDER BY ts, purchase_id))) / 3.6e9 AS gap
+      FROM p WHERE member_id IS NOT NULL AND amount > 0 AND {IN_SPAN})
+SELECT member_id, count(*) AS n_gaps, avg(gap) AS mean_gap_hours, median(gap) AS median_gap_hours
+FROM g WHERE gap IS NOT NULL GROUP BY member_id
+"""
+
+REGION_REVENUE_MOVING_AVERAGE_SQL = "WITH" + DISTINCT_PURCHASES + f""",
+d AS (SELECT region, CAST(ts AS DATE) AS day, sum(amount) AS net FROM p LEFT JOIN stores USING (store_id) WHERE {IN_SPAN} GROUP BY ALL),
+g AS (SELECT region, CAST(unnest(range(DATE '2025-03-03', DATE '2025-04-28', INTERVAL 1 DAY)) AS DATE) AS day
+      FROM (SELECT DISTINCT region FROM d)),
+f AS (SELECT g.region, g.day, CAST(coalesce(d.net, 0) AS DECIMAL(28,2)) AS net
+      FROM g LEFT JOIN d ON g.region IS NOT DISTINCT FROM d.region AND g.day = d.day)
+SELECT region, day, net, (SELECT avg(b.net::DOUBLE) FROM f b WHERE b.region IS NOT DISTINCT FROM f.region
+                                                              AND b.day BETWEEN f.day - 6 AND f.day) AS avg_7d
+FROM f
+"""
+
+STORE_WEEKLY_RANK_SQL = "WITH" + DISTINCT_PURCHASES + f""",
+w AS (SELECT CAST(date_trunc('week', ts) AS DATE) AS week, store_id, region, CAST(sum(amount) AS DECIMAL(28,2)) AS net
+      FROM p JOIN stores USING (store_id) WHERE {IN_SPAN} GROUP BY ALL)
+SELECT week, store_id, region, net,
+       CAST(1 + (SELECT count(*) FROM w b WHERE b.week = w.week AND b.region = w.region AND b.net > w.net) AS INTEGER) AS rank,
+       net::DOUBLE / nullif((SELECT sum(b.net) FROM w b WHERE b.week = w.week AND b.region = w.region), 0)::DOUBLE AS share
+FROM w
+"""

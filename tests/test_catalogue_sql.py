@@ -14,6 +14,11 @@ CASES = [
     ("offer_metrics", P.offer_metrics, P.OFFER_METRICS_SQL),
     ("encode_channels", P.encode_channels, P.ENCODE_CHANNELS_SQL),
     ("filter_offers", P.filter_offers, P.FILTER_OFFERS_SQL),
+    ("top_offers_by_type", P.top_offers_by_type, P.TOP_OFFERS_BY_TYPE_SQL),
+    ("offer_summary_rollup", P.offer_summary_rollup, P.OFFER_SUMMARY_ROLLUP_SQL),
+    ("channel_overlap", P.channel_overlap, P.CHANNEL_OVERLAP_SQL),
+    ("one_hot_offer_type", P.one_hot_offer_type, P.ONE_HOT_OFFER_TYPE_SQL),
+    ("validate_offers", P.validate_offers, P.VALIDATE_OFFERS_SQL),
 ]
 
 

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from promolens.plans import ingestion as I
 from promolens.plans import members as M
 from promolens.plans import purchases as P
+from promolens.plans import statistics as S
 from tests.frames import assert_matches_sql, duck
 
 CASES = [
@@ -14,6 +16,23 @@ CASES = [
     ("late_arrivals", P.late_arrivals, P.LATE_ARRIVALS_SQL),
     ("hourly_revenue_by_region", P.hourly_revenue_by_region, P.HOURLY_REVENUE_BY_REGION_SQL),
     ("member_spend_summary", M.member_spend_summary, M.MEMBER_SPEND_SUMMARY_SQL),
+    ("dedupe_purchases", I.dedupe_purchases, I.DEDUPE_PURCHASES_SQL),
+    ("purchase_gaps", P.purchase_gaps, P.PURCHASE_GAPS_SQL),
+    ("region_revenue_moving_average", P.region_revenue_moving_average, P.REGION_REVENUE_MOVING_AVERAGE_SQL),
+    ("store_weekly_rank", P.store_weekly_rank, P.STORE_WEEKLY_RANK_SQL),
+    ("clean_members", M.clean_members, M.CLEAN_MEMBERS_SQL),
+    ("member_demographics", M.member_demographics, M.MEMBER_DEMOGRAPHICS_SQL),
+    ("impute_income", M.impute_income, M.IMPUTE_INCOME_SQL),
+    ("gender_tier_crosstab", M.gender_tier_crosstab, M.GENDER_TIER_CROSSTAB_SQL),
+    ("split_members", M.split_members, M.SPLIT_MEMBERS_SQL),
+    ("top_members_by_region", M.top_members_by_region, M.TOP_MEMBERS_BY_REGION_SQL),
+    ("join_cohort_activity", M.join_cohort_activity, M.JOIN_COHORT_ACTIVITY_SQL),
+    ("rfm_segments", M.rfm_segments, M.RFM_SEGMENTS_SQL),
+    ("amount_histogram_by_store", S.amount_histogram_by_store, S.AMOUNT_HISTOGRAM_BY_STORE_SQL),
+    ("amount_box_stats_by_channel", S.amount_box_stats_by_channel, S.AMOUNT_BOX_STATS_BY_CHANNEL_SQL),
+    ("profile_columns", S.profile_columns, S.PROFILE_COLUMNS_SQL),
+    ("chi_square_type_completion", S.chi_square_type_completion, S.CHI_SQUARE_TYPE_COMPLETION_SQL),
+    ("member_feature_correlations", S.member_feature_correlations, S.MEMBER_FEATURE_CORRELATIONS_SQL),
 ]
 
 
@@ -34,7 +53,6 @@ def test_lapsed_members(spark, tables):
 
 def test_frequent_members_bounds(spark, tables):
     """Every member with 1 % of purchases is listed, none under 0.5 %, counts near exact."""
-    from promolens.plans import statistics as S
     con = duck(tables)
     exact = dict(con.sql("""
         SELECT member_id, count(*) FROM (SELECT DISTINCT purchase_id, member_id
