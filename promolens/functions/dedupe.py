@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,18 @@ def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """Keep the first row of every key in the given order.
+
+    Whole rows are compared and kept, so rows that tie but differ are never mixed; of those, the
+    smallest in all columns stays, and the result does not depend on the order of arrival.  Use
+    ``Column`` negation or a flag for descending order.  Null keys form one group, as in ``groupBy``.
+    """
+    row = F.struct(*df.columns)
+    order = F.struct(*(c.alias(f"o{i}") if isinstance(c, Column) else F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)), row.alias("row"))
+    return df.groupBy(*(F.col(k).alias(f"_key_{k}") for k in keys)).agg(F.min_by(row, order).alias("row")).select("row.*")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], arrival: str,
                   count_as: str | None = None) -> DataFrame:
     """Keep the first-arrived row of every key.

@@ -165,11 +165,16 @@ def top_offers(offers: DataFrame, metric: str, k: int,
                by: Sequence[str] | None = None) -> DataFrame:
     """The k highest rows by ``metric`` (nulls last, ties to the lower id), per group.
 
-    Planned as a window rank with a group limit, so each group keeps only k
-    rows before the final sort.
+    Per group it is planned as a window rank with a group limit, so each group keeps only k
+    rows before the final sort.  Over the whole table every task keeps its own k highest rows,
+    and only those are ranked together.
     """
     order = [F.col(metric).desc_nulls_last(), F.col("id").asc()]
-    w = Window.partitionBy(*(by or [])).orderBy(*order)
+    if not by:
+        best = offers.orderBy(*order).limit(k).agg(F.collect_list(F.struct(*offers.columns)).alias("_best"))
+        return (best.select(F.posexplode("_best").alias("_at", "_row"))
+                .select("_row.*", (F.col("_at") + 1).alias("rank")))
+    w = Window.partitionBy(*by).orderBy(*order)
     return (offers.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k))
 

@@ -16,6 +16,7 @@ from promolens.functions.dedupe import distinct_by_key
 from promolens.functions.ranking import with_rank
 from promolens.operators.ingest import PROFILE_FIELDS
 from promolens.operators.percentiles import exact_percentiles, join_groups
+from promolens.session import materialize
 
 UNKNOWN_BIRTH_YEAR = 1900
 # Reference year for ages and last day of the campaign span.
@@ -234,6 +235,7 @@ def rfm_segments(purchases: DataFrame, as_of: str = "2025-04-28 00:00:00") -> Da
                 F.sum("amount").alias("monetary"))
            .withColumn("recency_days", F.datediff(F.to_date(cut), F.to_date("_last")))
            .drop("_last"))
+    per = materialize(per, "rfm", "members", cache=False)
     n = per.count()
     scored = with_rank(per, "recency_days", "_r_rank", ascending=False)
     scored = with_rank(scored, "frequency", "_f_rank", ascending=True)

@@ -8,22 +8,25 @@ collect only their parameters to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import hash_bucket, safe_div
 from promolens.functions.ranking import weight_before
+from promolens.session import materialize
+from promolens.sources.writers import write_table
 
 
 def train_test_split(df: DataFrame, key: str, train_pct: int = 80, seed: int = 42,
@@ -71,8 +74,38 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
                            handleInvalid="keep").transform(df)
 
 
+@dataclass(frozen=True)
+class Segments:
+    """Cluster centres, which place any row with the same features."""
+
+    features: tuple[str, ...]
+    centres: dict[int, tuple[float, ...]]
+
+    def distance(self, cluster: int) -> Column:
+        """Squared distance of a row to the centre of a cluster."""
+        return sum(((F.col(f) - F.lit(x)) ** 2 for f, x in zip(self.features, self.centres[cluster])), F.lit(0.0))
+
+    def nearest(self) -> Column:
+        """``(d, c)``: the nearest cluster and its distance; ties go to the lowest number."""
+        return F.array_min(F.array(*(F.struct(self.distance(c).alias("d"), F.lit(c).alias("c")) for c in self.centres)))
+
+    def place(self, df: DataFrame) -> DataFrame:
+        """Add ``cluster``, the nearest one."""
+        return df.withColumn("cluster", self.nearest()["c"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the centres as a table of one row per cluster."""
+        rows = [(c, list(self.features), list(map(float, at))) for c, at in self.centres.items()]
+        write_table(spark.createDataFrame(rows, "cluster int, features array<string>, centre array<double>"), path, mode="overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Segments:
+        rows = spark.read.parquet(path).orderBy("cluster").collect()
+        return cls(tuple(rows[0].features), {r.cluster: tuple(r.centre) for r in rows})
+
+
 def segment(df: DataFrame, features: Sequence[str], k: int, seed: int = 42,
-            weight: str | None = None) -> tuple[object, DataFrame]:
+            weight: str | None = None) -> tuple[Segments, DataFrame]:
     """k-means clusters per row, refined until the assignment is a stable partition.
 
     MLlib's KMeans stops after some rounds; more of them follow on the distributed data
@@ -80,6 +113,7 @@ def segment(df: DataFrame, features: Sequence[str], k: int, seed: int = 42,
     a real gain, so the total distance falls with every round and the loop ends.  A cluster
     that lost its rows restarts from the row furthest from its mean; fewer than ``k`` remain
     only where the table has fewer distinct rows.  A row counts as many times as ``weight`` says.
+    The model holds the final means, and gives each row the cluster that the result gives it.
     """
     data = assemble(df, features)
     kmeans = KMeans(k=k, seed=seed, tol=0.0, featuresCol="features", predictionCol="cluster")
@@ -87,26 +121,22 @@ def segment(df: DataFrame, features: Sequence[str], k: int, seed: int = 42,
     times = F.col(weight) if weight else F.lit(1)
     out = model.transform(data).drop("features").checkpoint()
     while True:
-        means = {r["cluster"]: r for r in
-                 out.groupBy("cluster").agg(
-                     *[(F.sum(F.col(f) * times) / F.sum(times)).alias(f) for f in features]).collect()}
-
-        def distance(c: int):
-            return sum(((F.col(f) - F.lit(means[c][f])) ** 2 for f in features), F.lit(0.0))
-        own = F.coalesce(*(F.when(F.col("cluster") == c, distance(c)) for c in means))
-        lost = next((c for c in range(k) if c not in means), None)
+        means = out.groupBy("cluster").agg(*[(F.sum(F.col(f) * times) / F.sum(times)).alias(f) for f in features])
+        found = Segments(tuple(features), {r["cluster"]: tuple(r[f] for f in features) for r in means.orderBy("cluster").collect()})
+        own = F.coalesce(*(F.when(F.col("cluster") == c, found.distance(c)) for c in found.centres))
+        lost = next((c for c in range(k) if c not in found.centres), None)
         if lost is not None:
             far = out.select(*features, own.alias("_d")).orderBy(F.desc("_d")).first()
             if far is None or not far["_d"]:
-                return model, out
+                return found, found.place(out)
             at = [F.col(f) == F.lit(far[f]) for f in features]
             moved = out.withColumn("_new", F.when(reduce(and_, at), F.lit(lost)).otherwise(F.col("cluster")))
         else:
-            best = F.array_min(F.array(*(F.struct(distance(c).alias("d"), F.lit(c).alias("c")) for c in means)))
+            best = found.nearest()
             moved = out.withColumn("_new", F.when(best["d"] < own * (1 - 1e-10), best["c"]).otherwise(F.col("cluster")))
         moved = moved.withColumn("_moved", F.col("_new") != F.col("cluster")).checkpoint()
         if moved.where("_moved").isEmpty():
-            return model, out
+            return found, found.place(out)
         out = moved.withColumn("cluster", F.col("_new")).drop("_new", "_moved")
 
 
@@ -143,19 +173,25 @@ def pca(df: DataFrame, features: Sequence[str], k: int) -> tuple[object, DataFra
     return model.stages[-1], out
 
 
+def logistic_regression(label: str, reg: float = 0.0, max_iter: int = 100) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol=label, regParam=reg,
+                              elasticNetParam=0.0, maxIter=max_iter, standardization=True)
+
+
+def random_forest(label: str, trees: int = 40, depth: int = 6, seed: int = 42) -> RandomForestClassifier:
+    return RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
+
+
 def logistic(train: DataFrame, features: Sequence[str], label: str,
              reg: float = 0.0, max_iter: int = 100):
     """Fit a binary logistic regression with an L2 penalty ``reg``."""
-    lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg,
-                            elasticNetParam=0.0, maxIter=max_iter, standardization=True)
-    return lr.fit(assemble(train, features))
+    return logistic_regression(label, reg, max_iter).fit(assemble(train, features))
 
 
 def forest(train: DataFrame, features: Sequence[str], label: str,
            trees: int = 40, depth: int = 6, seed: int = 42):
     """Fit a random forest for a 0/1 label."""
-    model = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
-    return model.fit(assemble(train, features))
+    return random_forest(label, trees, depth, seed).fit(assemble(train, features))
 
 
 def score(model, df: DataFrame, features: Sequence[str], out: str = "probability") -> DataFrame:
@@ -185,9 +221,8 @@ def roc_auc(df: DataFrame, label: str, score_col: str) -> float | None:
     negatives below each score comes from a range-partitioned rank, so no
     task holds all the scores.
     """
-    per = (df.groupBy(score_col)
-           .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                F.count_if(F.col(label) == 0).alias("neg")))
+    per = materialize(df.groupBy(score_col).agg(F.count_if(F.col(label) == 1).alias("pos"),
+                                                F.count_if(F.col(label) == 0).alias("neg")), "roc-auc", "scores", cache=False)
     acc = (weight_before(per, score_col, "neg", name="_neg_below")
            .agg(F.sum(F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg"))).alias("u"),
                 F.sum("pos").alias("p"), F.sum("neg").alias("n")).first())
@@ -220,16 +255,35 @@ def regression_metrics(df: DataFrame, y: str, predicted: str) -> DataFrame:
                     (1 - F.try_divide("_mse", F.col("_var"))).alias("r2")))
 
 
-def cross_validate(train: DataFrame, features: Sequence[str], label: str, fold_col: str,
-                   penalties: Sequence[float], folds: int):
-    """Mean ROC AUC per L2 penalty over grouped folds; the best model refitted on all rows."""
-    data = assemble(train, features).withColumn(label, F.col(label).cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol=label, elasticNetParam=0.0,
-                            maxIter=100)
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(penalties)).build()
+def from_raw_rows(numbers: dict[str, str], texts: Sequence[str], estimator: Estimator) -> Pipeline:
+    """A pipeline that prepares raw rows and then fits ``estimator``; saved, it keeps every step.
+
+    ``numbers`` maps features to SQL expressions over the raw columns; missing results count as 0
+    and raise a flag that is a feature of its own.  Each of ``texts`` becomes one 0/1 feature per
+    value seen while fitting, in any case and padding; missing and unseen ones share another.
+    """
+    clean = [f"lower(trim({t})) AS _text_{t}" for t in texts]
+    known = [f"nanvl(CAST({e} AS DOUBLE), NULL)" for e in numbers.values()]
+    values = [f"coalesce({x}, 0D) AS _{n}, CAST({x} IS NULL AS DOUBLE) AS _no_{n}" for n, x in zip(numbers, known)]
+    steps = [SQLTransformer(statement=f"SELECT *, {', '.join(values + clean)} FROM __THIS__")]
+    for t in texts:
+        steps += [StringIndexer(inputCol=f"_text_{t}", outputCol=f"_index_{t}", handleInvalid="keep", stringOrderType="alphabetAsc"),
+                  OneHotEncoder(inputCol=f"_index_{t}", outputCol=f"_hot_{t}", dropLast=False)]
+    columns = [c for n in numbers for c in (f"_{n}", f"_no_{n}")] + [f"_hot_{t}" for t in texts]
+    return Pipeline(stages=[*steps, VectorAssembler(inputCols=columns, outputCol="features"), estimator])
+
+
+def cross_validate(train: DataFrame, estimator: Estimator, param: str, settings: Sequence[float | int],
+                   label: str, fold_col: str, folds: int, parallelism: int = 4) -> tuple[object, list[float]]:
+    """The best model, fitted again on all rows, and the mean ROC AUC of each setting.
+
+    Every setting of one parameter of any classifier is fitted on all folds but one and measured on
+    that one, for each fold in turn; so many fits run at a time as ``parallelism`` says.  ``fold_col``
+    holds a row's fold, so rows that belong together stay together.
+    """
+    grid = [{estimator.getParam(param): value} for value in settings]
     evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol=fold_col, seed=7)
-    model = cv.fit(data)
-    return model, [float(m) for m in model.avgMetrics], [pm[lr.regParam] for pm in grid]
+    found = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
+                           foldCol=fold_col, seed=7, parallelism=parallelism).fit(train)
+    return found.bestModel, [float(m) for m in found.avgMetrics]

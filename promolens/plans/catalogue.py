@@ -15,7 +15,7 @@ from promolens.functions.columns import CHANNELS, OFFER_TYPES
 from promolens.operators import catalog as K
 from promolens.operators import feed as FD
 from promolens.session import run_dir
-from promolens.sources.feed import CORRUPT, parse_feed
+from promolens.sources.feed import CORRUPT, parse_feed, read_offers_jsonl
 from promolens.sources.tables import Tables
 from promolens.sources.writers import read_back, write_table
 
@@ -110,6 +110,13 @@ def ingest_offer_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/parsed_feed")
 
 
+def load_catalogue_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of catalogue files as delivered and write the loaded lines as a table."""
+    out = out_dir or run_dir(spark, "load_catalogue_files")
+    write_table(read_offers_jsonl(spark, folder), f"{out}/lines", mode="overwrite")
+    return spark.read.parquet(f"{out}/lines")
+
+
 def _quarantine(parsed: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     judged = FD.quarantine_feed(parsed)
     write_table(judged.where("valid").select(*PARSED_COLUMNS[:-1]),

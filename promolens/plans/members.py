@@ -195,9 +195,9 @@ WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id
 JOIN_COHORT_ACTIVITY_SQL = _BUYS + """,
 m AS (SELECT member_id, CAST(date_trunc('month', joined_on) AS DATE) AS cohort FROM members),
 n AS (SELECT cohort, count(*) AS cohort_size FROM m GROUP BY cohort)
-SELECT cohort, CAST(date_trunc('week', ts) AS DATE) AS week, count(DISTINCT member_id) AS active, cohort_size,
-       active::DOUBLE / cohort_size AS active_share
-FROM p JOIN m USING (member_id) JOIN n USING (cohort) WHERE ts >= TIMESTAMP '2025-03-03' GROUP BY ALL
+SELECT cohort, CAST(date_trunc('week', ts) AS DATE) AS week, count(DISTINCT member_id) AS active,
+       any_value(n.cohort_size) AS cohort_size, active::DOUBLE / any_value(n.cohort_size) AS active_share
+FROM p JOIN m USING (member_id) JOIN n USING (cohort) WHERE ts >= TIMESTAMP '2025-03-03' GROUP BY 1, 2
 """
 
 RFM_SEGMENTS_SQL = _BUYS + """,

@@ -7,10 +7,12 @@ own features.  Members are split by a seeded hash of their id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promolens.functions.columns import OFFER_TYPES
+from promolens.functions.columns import OFFER_TYPES, hours_between
 from promolens.operators import campaigns as C
 from promolens.operators import catalog as K
 from promolens.operators import members as M
@@ -38,7 +40,8 @@ def _splits(ci: CampaignInputs) -> DataFrame:
 
 
 def scaled_features(ci: CampaignInputs) -> DataFrame:
-    feats = _features(ci).join(_splits(ci), "member_id", "left")
+    """Features of all members as z-scores; they are written once, before any mean is taken."""
+    feats = materialize(_features(ci).join(_splits(ci), "member_id", "left"), "member-features", "features")
     return ML.zscore(feats, Z_COLUMNS, fit_on=feats.where(F.col("split") == "train"))
 
 
@@ -51,16 +54,26 @@ def scale_member_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_members(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Four k-means segments of members by their standardised features."""
     ensure_checkpoint_dir(spark)
-    z = materialize(scaled_features(CampaignInputs(spark, tables_dir))
-                    .select("member_id", *Z_COLUMNS), "segment_members", "features")
+    z = scaled_features(CampaignInputs(spark, tables_dir)).select("member_id", *Z_COLUMNS)
     _, out = ML.segment(z, list(Z_COLUMNS), k)
     return out.select("member_id", F.col("cluster").cast("int"))
 
 
+def place_unseen_members(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 4) -> DataFrame:
+    """Segments learned from training members, kept in ``model``, and the segment of every member.
+
+    Members place by the model as loaded back, so those that it has never seen move nobody else.
+    """
+    ensure_checkpoint_dir(spark)
+    out = out_dir or run_dir(spark, "place_unseen_members")
+    z = scaled_features(CampaignInputs(spark, tables_dir)).select("member_id", "split", *Z_COLUMNS)
+    ML.segment(z.where(F.col("split") == "train"), list(Z_COLUMNS), k)[0].save(spark, f"{out}/model")
+    return ML.Segments.load(spark, f"{out}/model").place(z).select("member_id", "split", "cluster")
+
+
 def pca_member_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members projected onto the first two principal components of their features."""
-    z = materialize(scaled_features(CampaignInputs(spark, tables_dir))
-                    .select("member_id", *Z_COLUMNS), "pca_member_features", "features")
+    z = scaled_features(CampaignInputs(spark, tables_dir)).select("member_id", *Z_COLUMNS)
     model, out = ML.pca(z, list(Z_COLUMNS), 2)
     ev = [float(x) for x in model.explainedVariance]
     return out.select("member_id", "pc1", "pc2", F.lit(ev[0]).alias("explained1"),
@@ -156,7 +169,8 @@ def fixed_score(outcomes: DataFrame) -> DataFrame:
 def evaluate_fixed_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 and ROC AUC of the fixed score."""
     scored = fixed_score(CampaignInputs(spark, tables_dir).outcomes)
-    scored = scored.withColumn("predicted", F.coalesce(F.col("score") >= 0.5, F.lit(False)))
+    scored = materialize(scored.withColumn("predicted", F.coalesce(F.col("score") >= 0.5, F.lit(False))),
+                         "evaluate_fixed_score", "scores", cache=False)
     auc = ML.roc_auc(scored, "label", "score")
     return ML.binary_metrics(scored, "label", "predicted").withColumn(
         "roc_auc", F.lit(auc).cast("double"))
@@ -281,14 +295,45 @@ def recommend_offers(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/recommendations")
 
 
+def _folded_rows(ci: CampaignInputs) -> DataFrame:
+    """Response rows with their fold, written in a fixed order so that seeded fits repeat."""
+    rows = ML.fold_of(response_rows(ci), "member_id", FOLDS, FOLD_SEED).withColumn("label", F.col("label").cast("double"))
+    return materialize(rows.repartition("send_id").sortWithinPartitions("send_id"), "response-rows", "folded")
+
+
+FOREST_DEPTHS = [3, 6, 9]
+
+
+def select_response_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune a logistic regression and a random forest on training members and keep the better one.
+
+    Every candidate is measured on folds of members that it has not seen.  The best one is fitted
+    again on all training members, kept in ``best_model`` and measured on test members.
+    """
+    out = out_dir or run_dir(spark, "select_response_model")
+    rows = ML.assemble(_folded_rows(CampaignInputs(spark, tables_dir)), RESPONSE_FEATURES)
+    train, tried = rows.where(F.col("split") == "train"), []
+    for name, estimator, param, settings in (("logistic", ML.logistic_regression("label"), "regParam", PENALTIES),
+                                             ("forest", ML.random_forest("label"), "maxDepth", FOREST_DEPTHS)):
+        model, means = ML.cross_validate(train, estimator, param, settings, "label", "fold", FOLDS)
+        top = max(means)
+        tried += [(mean, name, float(setting), model if i == means.index(top) else None)
+                  for i, (setting, mean) in enumerate(zip(settings, means))]
+    best = max(tried, key=lambda t: (t[0], t[3] is not None))
+    best[3].write().overwrite().save(f"{out}/best_model")
+    scored = best[3].transform(rows.where(F.col("split") == "test")).withColumn("p", vector_to_array("probability")[1])
+    auc = ML.roc_auc(scored, "label", "p")
+    return spark.createDataFrame([(name, setting, mean, t is best, auc if t is best else None)
+                                  for t in tried for mean, name, setting, _ in [t]],
+                                 "model string, setting double, mean_auc double, best boolean, test_auc double")
+
+
 def cross_validate_response(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Mean ROC AUC per L2 penalty over three member-grouped folds; best marked."""
-    rows = response_rows(CampaignInputs(spark, tables_dir)).where(F.col("split") == "train")
-    rows = materialize(ML.fold_of(rows, "member_id", FOLDS, FOLD_SEED),
-                       "cross_validate_response", "rows")
-    _, means, grid = ML.cross_validate(rows, RESPONSE_FEATURES, "label", "fold",
-                                           PENALTIES, FOLDS)
+    rows, grid = _folded_rows(CampaignInputs(spark, tables_dir)).where(F.col("split") == "train"), PENALTIES
+    _, means = ML.cross_validate(ML.assemble(rows, RESPONSE_FEATURES), ML.logistic_regression("label"), "regParam",
+                                 grid, "label", "fold", FOLDS)
     best = max(range(len(grid)), key=lambda i: (means[i], grid[i]))
     out = out_dir or run_dir(spark, "cross_validate_response")
     best_model = ML.logistic(rows, RESPONSE_FEATURES, "label", reg=float(grid[best]))
@@ -298,6 +343,75 @@ def cross_validate_response(spark: SparkSession, tables_dir: str,
         "penalty double, mean_auc double, best boolean")
 
 
+OPEN_AT = "2025-04-16 00:00:00"
+# Days before the scoring moment at which the model looks back at the windows that were open then.
+LOOKS_BACK = [11, 14, 18, 21]
+OPEN_NUMBERS = {
+    "missing_spend": "greatest(difficulty - spend_so_far, 0)", "difficulty": "difficulty", "reward": "reward",
+    "days_left": "least(hours_left / 24, 30)", "income": "income", "buys": "ln(1 + coalesce(purchases_28d, 0))",
+    "newer": "newer", "daily_spend": "ln(1 + coalesce(spend_28d, 0))",
+    "reach": "ln((1 + coalesce(spend_28d, 0) / 28 * least(coalesce(hours_left, 720) / 24, 30)) / (1 + greatest(difficulty - spend_so_far, 0)))",
+}
+
+
+def open_offers(ci: CampaignInputs, until: str, days_back: list[int]) -> DataFrame:
+    """Windows as they stood at one or more moments, each while it was open and not yet completed.
+
+    A row has what was known at its moment ``seen_at``: spend so far, time left, the member's
+    ``newer`` open windows, which get purchases first, and purchases of the 28 days before.  Nothing
+    from ``until`` on is used.  ``completed`` says how the window had ended by then and ``closed`` that
+    this will not change much: it is over, or has no end and was open for long.
+    """
+    end = F.lit(until).cast("timestamp_ntz")
+    purchases = materialize(ci.purchases.where((F.col("ts") < end) & F.col("member_id").isNotNull() & (F.col("amount") > 0))
+                            .select("purchase_id", "member_id", "ts", "amount"), "open-offers", "purchases", cache=False)
+    windows = C.offer_windows(ci.t.offer_sends.where(F.col("sent_at") < end), ci.t.offer_catalog)
+    attributed = materialize(C.attribute_purchases(purchases, windows), "open-offers", "attributed", cache=False)
+    moments = F.array(*(end - F.expr(f"INTERVAL {d} DAYS") for d in days_back))
+    seen = (C.complete_offers(windows, attributed).where(F.col("offer_type") != "informational")
+            .select("send_id", "member_id", "offer_id", "offer_type", "reward", "difficulty", "sent_at", "expires_at",
+                    "completed_at", F.explode(moments).alias("seen_at"))
+            .where((F.col("sent_at") < F.col("seen_at")) & (F.col("expires_at").isNull() | (F.col("expires_at") > F.col("seen_at")))
+                   & (F.col("completed_at").isNull() | (F.col("completed_at") >= F.col("seen_at")))))
+
+    def before(rows: DataFrame, key: str, *totals, since: str = "INTERVAL 36500 DAYS") -> DataFrame:
+        """Totals per key and moment of what lies before the moment; few moments, so few copies of a row."""
+        return (rows.withColumn("seen_at", F.explode(moments))
+                .where((F.col("ts") < F.col("seen_at")) & (F.col("ts") >= F.col("seen_at") - F.expr(since)))
+                .groupBy(key, "seen_at").agg(*totals))
+    spent = before(attributed.where(F.col("send_id").isNotNull()), "send_id", F.sum("amount").cast("double").alias("spend"))
+    habits = before(purchases, "member_id", F.sum("amount").cast("double").alias("spend_28d"),
+                    F.count(F.lit(1)).alias("purchases_28d"), since="INTERVAL 28 DAYS")
+    people = ci.t.members.select("member_id", "gender", "tier", "income").dropDuplicates(["member_id"])
+    latest_first = Window.partitionBy("member_id", "seen_at").orderBy(F.desc("sent_at"), F.desc("send_id"))
+    return (seen.join(spent, ["send_id", "seen_at"], "left").join(habits, ["member_id", "seen_at"], "left")
+            .join(people, "member_id", "left")
+            .withColumns({"spend_so_far": F.coalesce("spend", F.lit(0.0)), "hours_left": hours_between("expires_at", "seen_at"),
+                          "completed": F.col("completed_at").isNotNull(), "closed": F.col("expires_at").isNull() | (F.col("expires_at") <= end),
+                          "newer": F.row_number().over(latest_first) - 1})
+            .drop("spend"))
+
+
+def score_open_offers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How likely each offer that is open at the scoring moment is to be completed in time.
+
+    The model learns from windows that were open at earlier moments and have closed since.  It is
+    saved in ``model`` with all steps that prepare its features, and scores raw rows as loaded back.
+    """
+    out = out_dir or run_dir(spark, "score_open_offers")
+    rows = open_offers(CampaignInputs(spark, tables_dir), OPEN_AT, [0, *LOOKS_BACK])
+    rows = materialize(rows.repartition("send_id").sortWithinPartitions("send_id", "seen_at"), "score_open_offers", "rows")
+    now = F.col("seen_at") == F.lit(OPEN_AT).cast("timestamp_ntz")
+    past = rows.where(~now & F.col("closed")).withColumn("label", F.col("completed").cast("double"))
+    pipeline = ML.from_raw_rows(OPEN_NUMBERS, ["offer_type", "gender", "tier"], ML.logistic_regression("label", reg=0.001))
+    pipeline.fit(past).write().overwrite().save(f"{out}/model")
+    model = PipelineModel.load(f"{out}/model")
+    scored = model.transform(rows.where(now)).select(
+        "send_id", "member_id", "offer_id", F.round(vector_to_array("probability")[1], 9).alias("probability"))
+    write_table(scored, f"{out}/scores", mode="overwrite")
+    return spark.read.parquet(f"{out}/scores")
+
+
 def response_model_job(spark: SparkSession, tables_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Whole response-model job: features, split, fit, test scores and test metrics."""
