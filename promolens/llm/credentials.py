@@ -43,6 +43,11 @@ def _parts(found: DataFrame, column: str) -> DataFrame:
             .select("text_key", "s", "s.start", "s.end", part[F.col("s.rank")].alias("part")))
 
 
+def _stretches(start: str, end: str, width: int, around: int = 0) -> Column:
+    """Numbers of the stretches of a text that a span touches, and ``around`` more on either side."""
+    return F.explode(F.expr(f"sequence({start} div {width} - {around}, {end} div {width} + {around})"))
+
+
 def credentials(docs: DataFrame, id: str = "doc_id", text: str = "text", reach: int = 200) -> DataFrame:
     """``(id, spans)`` for each row, spans being ``(kind, start, end)`` in order of place.
 
@@ -50,7 +55,8 @@ def credentials(docs: DataFrame, id: str = "doc_id", text: str = "text", reach:
     reported.  A login is reported if at most ``reach`` characters lie between it and a secret, an
     opaque word (letters and digits mixed, 20 or more) if an identifier is that close, a shorter
     assigned value or a hexadecimal run in capitals if an identifier or endpoint is, and an
-    endpoint if both an identifier and a secret are.  Places count code points; the end is exclusive.  Null and empty texts have no
+    endpoint if both an identifier and a secret are.  Parts that overlap do not complete each other,
+    and what overlaps an always reported span is not reported again.  Places count code points; the end is exclusive.  Null and empty texts have no
     spans.  Links depend on the text alone, so equal texts are linked once and repeated rows
     or ids do not disturb each other.
     """
@@ -72,21 +78,24 @@ def credentials(docs: DataFrame, id: str = "doc_id", text: str = "text", reach:
     found = materialize(
         docs.select(F.col(id).alias("id"), strong.alias("strong"), weak.alias("weak"),
                     F.sha2(whole, 256).alias("text_key"))
-        .withColumn("weak", F.filter("weak", lambda w: ~F.exists(
-            "strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))))
         .withColumn("text_key", F.when((F.size("weak") > 0) & (F.size("weak") + F.size("strong") > 1),
                                        F.col("text_key"))),
         "credentials", "found", cache=False)
     linkable = found.where(F.col("text_key").isNotNull())
-    alone = _parts(linkable, "weak")
-    near = _parts(linkable.withColumn("all", F.concat("strong", "weak")), "all").select(
-        "text_key", F.col("start").alias("near_start"), F.col("end").alias("near_end"), F.col("part").alias("near_part"))
+    near_columns = ["text_key", F.col("start").alias("near_start"), F.col("end").alias("near_end"), F.col("part").alias("near_part")]
+    strong_parts = _parts(linkable, "strong").select(near_columns)
     # Texts are cut into stretches of ``reach``; a neighbour touches one that the span touches, or the next.
-    pairs = (alone.withColumn("stretch", F.explode(F.expr(f"sequence(start div {reach} - 1, end div {reach} + 1)")))
-             .join(near.withColumn("stretch", F.explode(F.expr(f"sequence(near_start div {reach}, near_end div {reach})"))),
-                   ["text_key", "stretch"])
-             .where((F.col("near_start") - F.col("end") <= reach) & (F.col("start") - F.col("near_end") <= reach)
-                    & (F.col("near_part") != F.col("part"))))
+    weak_parts = _parts(linkable, "weak")
+    covered = (weak_parts.withColumn("stretch", _stretches("start", "end", reach))
+               .join(strong_parts.withColumn("stretch", _stretches("near_start", "near_end", reach)), ["text_key", "stretch"])
+               .where((F.col("near_start") < F.col("end")) & (F.col("start") < F.col("near_end"))).select("text_key", "s"))
+    alone = materialize(weak_parts.join(covered, ["text_key", "s"], "left_anti"), "credentials", "alone", cache=False)
+    near = strong_parts.union(alone.select(near_columns))
+    # Parts of one credential stand side by side: a word that matches two patterns is one part.
+    pairs = (alone.withColumn("stretch", _stretches("start", "end", reach, around=1))
+             .join(near.withColumn("stretch", _stretches("near_start", "near_end", reach)), ["text_key", "stretch"])
+             .where((F.col("near_start") - F.col("end")).between(0, reach) | (F.col("start") - F.col("near_end")).between(0, reach))
+             .where(F.col("near_part") != F.col("part")))
     by = {p: F.bool_or(F.col("near_part") == p) for p in ("identifier", "secret", "endpoint")}
     plain = F.col("s.rank").isin(KINDS.index("short_assign"), KINDS.index("upper_hex"))
     linked = (pairs.groupBy("text_key", "s", "part")
