@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 # What may stand between a licence's name and its version: anything but the name of another one.
 _GAP = r"\b(?:(?! (?:gnu (?:general|lesser|library|affero)|apache|mozilla|bsd|cc|creative commons)\b).)*?"
+_CC = r"\bcreative commons attribution"
 # Known sentences: identifier, words that each match holds, and pattern.  The text is lower case
 # without punctuation.
 SENTENCES = [
     ("spdx", "license", r"\bspdx license identifier \w+"),
-    ("apache2", "license", r"\bapache (software )?license (version )?v?2( 0)?\b"),
+    ("apache2", "license", r"\bapache (software )?license (version |ver |v )?v?2( 0)?\b"),
     ("apache2-limits", "license", r"\blimitations under the license\b"),
     ("agpl3", "license", rf"\bgnu affero general public license{_GAP} v?3\b(?! clause)"),
     ("lgpl3", "license", rf"\bgnu lesser general public license{_GAP} v?3\b(?! clause)"),
-    ("lgpl2", "license", rf"\bgnu (lesser|library) general public license{_GAP} v?2\b(?! clause)"),
+    ("lgpl21", "license", rf"\bgnu lesser general public license{_GAP} v?2\b(?! clause)"),
+    ("lgpl20", "license", rf"\bgnu library general public license{_GAP} v?2\b(?! clause)"),
     ("gpl3", "license", rf"\bgnu general public license{_GAP} v?3\b(?! clause)"),
     ("gpl2", "license", rf"\bgnu general public license{_GAP} v?2\b(?! clause)"),
     ("gpl-any", "license", rf"\bgnu general public license\b(?!{_GAP} v?[23]\b(?! clause))"),
@@ -36,6 +38,17 @@ SENTENCES = [
     ("bsd-binary", "redistribution", r"\bredistributions in binary form must reproduce\b"),
     ("bsd-endorse", "endorse", r"\bendorse or promote products derived from\b"),
     ("mpl2", "license", rf"\bmozilla public license{_GAP} v?2\b(?! clause)"),
+    ("mpl1", "license", rf"\bmozilla public license{_GAP} v?1\b(?! clause)"),
+    ("epl2", "license", rf"\beclipse public license{_GAP} v?2\b(?! clause)"),
+    ("epl1", "license", rf"\beclipse public license{_GAP} v?1\b(?! clause)"),
+    ("cddl1", "license", r"\bcommon development and distribution license\b"),
+    ("eupl", "license", r"\beuropean union public license\b"),
+    ("artistic2", "license", r"\bartistic license (version |v )?2\b"),
+    ("boost", "license", r"\bboost software license\b"),
+    ("zlib", "license", r"\bzlib license\b"),
+    ("zlib-terms", "source distribution", r"\bthis notice may not be removed or altered from any source distribution\b"),
+    ("ofl", "license", r"\bsil open font license\b"),
+    ("odbl", "license", r"\bopen database license\b"),
     ("unlicense", "public domain", r"\breleased into the public domain\b"),
     ("cc0", "cc0", r"\bcc0\b"),
     ("cc0", "creative commons", r"\bcreative commons zero\b"),
@@ -45,6 +58,12 @@ SENTENCES = [
     ("cc-by-nd", "cc by", r"\bcc by nd\b"),
     ("cc-by-sa", "cc by", r"\bcc by sa\b"),
     ("cc-by", "cc by", r"\bcc by\b(?! (nc|nd|sa)\b)"),
+    ("cc-by-nc-nd", "creative commons", rf"{_CC} non ?commercial no ?deriv"),
+    ("cc-by-nc-sa", "creative commons", rf"{_CC} non ?commercial share ?alike\b"),
+    ("cc-by-nc", "creative commons", rf"{_CC} non ?commercial\b(?! (no ?deriv|share))"),
+    ("cc-by-nd", "creative commons", rf"{_CC} no ?deriv"),
+    ("cc-by-sa", "creative commons", rf"{_CC} share ?alike\b"),
+    ("cc-by", "creative commons", rf"{_CC}\b(?! (non ?comm|no ?deriv|share))"),
     ("no-warranty", "as is", r"\bprovided\b.*\bas is\b"),
     ("reserved", "rights reserved", r"\ball rights reserved\b"),
 ]
@@ -62,11 +81,23 @@ RULES = [
     ("BSD-2-Clause", ["bsd-name2"]),
     ("AGPL-3.0", ["agpl3"]),
     ("LGPL-3.0", ["lgpl3"]),
-    ("LGPL-2.1", ["lgpl2"]),
+    ("LGPL-2.1", ["lgpl21"]),
+    ("LGPL-2.0", ["lgpl20"]),
     ("GPL-3.0", ["gpl3"]),
     ("GPL-2.0", ["gpl2"]),
     ("GPL", ["gpl-any"]),
     ("MPL-2.0", ["mpl2"]),
+    ("MPL-1.1", ["mpl1"]),
+    ("EPL-2.0", ["epl2"]),
+    ("EPL-1.0", ["epl1"]),
+    ("CDDL-1.0", ["cddl1"]),
+    ("EUPL", ["eupl"]),
+    ("Artistic-2.0", ["artistic2"]),
+    ("BSL-1.0", ["boost"]),
+    ("Zlib", ["zlib"]),
+    ("Zlib", ["zlib-terms"]),
+    ("OFL-1.1", ["ofl"]),
+    ("ODbL-1.0", ["odbl"]),
     ("Unlicense", ["unlicense"]),
     ("CC0-1.0", ["cc0"]),
     ("CC-BY-NC-ND", ["cc-by-nc-nd"]),
@@ -87,11 +118,11 @@ HINTS = "(?i)(?<![a-z0-9])(?:" + "|".join(sorted({
 
 
 def sentences(text: Column) -> Column:
-    """Sentences in lower case without punctuation; a full stop or an empty line ends one.
+    """Sentences in lower case without punctuation; a full stop, but for "v.", or an empty line ends one.
 
     A tag is a sentence of its own, and the names in it are left to ``_tagged``.
     """
-    blocks = F.split(F.lower(F.regexp_replace(text, TAG, "\n\nspdx license identifier given\n\n")), r"(?<=\.)\s+|\n\s*\n")
+    blocks = F.split(F.lower(F.regexp_replace(text, TAG, "\n\nspdx license identifier given\n\n")), r"(?<=\.)(?<!\b(?:v|ver|vers)\.)\s+|\n\s*\n")
     return F.transform(blocks, lambda s: F.trim(F.regexp_replace(
         F.regexp_replace(s, "licence", "license"), r"[^\p{L}\p{N}]+", " ")))
 
@@ -111,8 +142,12 @@ def _tagged(text: Column) -> Column:
 
 
 def _most_specific(names: Column) -> Column:
-    """``names`` without the plain GPL where a version of it is named too."""
-    return F.filter(names, lambda n: (n != "GPL") | ~F.exists(names, lambda other: other.startswith("GPL-")))
+    """``names`` without the plain GPL where a version is named, and without ``proprietary`` beside others.
+
+    Open licences reserve all other rights too.
+    """
+    return F.filter(names, lambda n: F.when(n == "GPL", ~F.exists(names, lambda other: other.startswith("GPL-")))
+                    .otherwise((n != "proprietary") | (F.size(names) == 1)))
 
 
 def _by_rules(found: Column) -> Column:
