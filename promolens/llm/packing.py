@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 # How byte-level vocabularies part a text before merging: endings, words, numbers, marks, blanks.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# The tokenizer gives up on much longer runs of blanks, so such a run is tokenized in parts.
+LONG_BLANK = re.compile(r"\s{4096}")
+
 SCHEMA = ("sequence_id bigint, n_tokens int, input_ids binary, position_ids binary, "
           "cu_seqlens array<int>, doc_ids array<bigint>, doc_starts array<int>")
 
@@ -33,6 +37,12 @@ def tokenizer(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(ranks), pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def encoded(encode: Callable[[str], list[int]], text: str) -> list[int]:
+    """The token ids of a text; no run of blanks is too long."""
+    cuts = [0, *(run.end() for run in LONG_BLANK.finditer(text)), len(text)]
+    return [token for a, b in zip(cuts, cuts[1:]) for token in encode(text[a:b])]
+
+
 class Rooms:
     """Open sequences by their free room; finds the smallest room that is large enough."""
 
@@ -130,7 +140,7 @@ def pack_documents(docs: DataFrame, ranks: str, id: str = "doc_id", text: str =
                 text = text.as_py()
                 if not text:
                     continue
-                tokens = np.array(encode(text) + [end], kind)
+                tokens = np.array(encoded(encode, text) + [end], kind)
                 for start in range(0, len(tokens), length):
                     held.append((doc, start, tokens[start:start + length]))
                 waiting += len(tokens)
