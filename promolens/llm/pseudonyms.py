@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from promolens.llm.matches import SPANS, replaced, spans
 
 ROUNDS = 8
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 # Country codes by the number of digits that follow them; other numbers have 7 to 15 in all.

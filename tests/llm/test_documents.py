@@ -167,7 +167,7 @@ def test_no_known_sentence_is_passed_over(spark):
     examples = {
         "spdx": "SPDX-License-Identifier: MIT", "apache2": "Apache\nLicence 2.0", "apache2-limits": "limitations under the License",
         "agpl3": "GNU Affero General Public License 3", "lgpl3": "GNU Lesser General Public License 3",
-        "lgpl2": "GNU Library General Public License 2", "gpl3": "GNU General Public License 3",
+        "lgpl21": "GNU Lesser General Public License 2.1", "lgpl20": "GNU Library General Public License 2", "gpl3": "GNU General Public License 3",
         "gpl2": "GNU General Public License 2", "gpl-any": "GNU General Public License", "mit-name": "MIT License",
         "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
         "mit-notice": "this permission notice shall be included in all copies",
@@ -175,7 +175,11 @@ def test_no_known_sentence_is_passed_over(spark):
         "bsd-name3": "Distributed under the BSD 3-Clause terms", "bsd-name2": "the 2-clause\nBSD terms",
         "bsd-grant": "Redistribution and use in source and binary forms", "bsd-source": "Redistributions of source code must retain",
         "bsd-binary": "Redistributions in binary form must reproduce", "bsd-endorse": "endorse or promote products derived from",
-        "mpl2": "Mozilla Public License 2.0", "unlicense": "released into the public\ndomain", "cc0": "_CC0_",
+        "mpl2": "Mozilla Public License 2.0", "mpl1": "Mozilla Public License 1.1", "epl2": "Eclipse Public License v2",
+        "epl1": "Eclipse Public License 1.0", "cddl1": "Common Development and Distribution License", "eupl": "European Union Public Licence",
+        "artistic2": "Artistic License 2.0", "boost": "Boost Software License", "zlib": "zlib License", "ofl": "SIL Open Font License",
+        "zlib-terms": "This notice may not be removed or altered from any source distribution", "odbl": "Open Database License",
+        "unlicense": "released into the public\ndomain", "cc0": "_CC0_",
         "cc-by-nc-nd": "CC\nBY-NC-ND", "cc-by-nc-sa": "CC_BY_NC_SA", "cc-by-nc": "CC  BY-NC", "cc-by-nd": "CC-BY-ND",
         "cc-by-sa": "CC BY-SA", "cc-by": "(CC) BY", "no-warranty": "provided \"as\nis\"", "reserved": "All rights\n * reserved"}
     assert set(examples) == {name for name, _, _ in licences.SENTENCES}
@@ -184,6 +188,43 @@ def test_no_known_sentence_is_passed_over(spark):
     assert got == {i: [name] for i, name in enumerate(examples)} | {99: ["cc0"]}
 
 
+def test_long_blanks_are_tokenized():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coder = packing.tokenizer(ranks)
+    for text in (" " * 2_000_000 + "a", "b" + "\n \t" * 50_000 + "c", "plain  text"):
+        assert coder.decode(packing.encoded(coder.encode_ordinary, text)) == text
+    assert packing.encoded(coder.encode_ordinary, "plain  text") == coder.encode_ordinary("plain  text")
+
+
+def test_standard_headers_are_named(spark):
+    head = "Copyright (c) 2020 Example. All rights reserved.\n\n"
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted.\n"
+           "Redistributions of source code must retain the notice.\nRedistributions in binary form must reproduce it.\n")
+    cases = [
+        (head + bsd, ["BSD-2-Clause"]), (head + bsd + "You may not endorse or promote products derived from it.", ["BSD-3-Clause"]),
+        (head + "MIT License", ["MIT"]), (head, ["proprietary"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not given", ["MPL-2.0"]),
+        ("Licensed under the Apache License, Ver. 2.0", ["Apache-2.0"]), ("GNU Library General Public License, version 2", ["LGPL-2.0"]),
+        ("GNU Lesser General Public License, vers. 2.1", ["LGPL-2.1"]), ("available under the Eclipse Public License 2.0", ["EPL-2.0"]),
+        ("Creative Commons Attribution 4.0 International License", ["CC-BY"]),
+        ("Creative Commons Attribution-ShareAlike 4.0 International", ["CC-BY-SA"]),
+        ("Creative Commons Attribution-NonCommercial 4.0", ["CC-BY-NC"]), ("Creative Commons Attribution-NoDerivatives 4.0", ["CC-BY-ND"]),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported", ["CC-BY-NC-SA"]),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0", ["CC-BY-NC-ND"]),
+        ("Boost Software License - Version 1.0 - August 17th, 2003", ["BSL-1.0"]), ("under the SIL Open Font License, Version 1.1", ["OFL-1.1"]),
+        ("GNU Affero General Public License, version 3", ["AGPL-3.0"]), ("Mozilla Public License Version 1.1", ["MPL-1.1"]),
+        ("This file is released into the public domain.", ["Unlicense"]), ("Open Database License (ODbL) v1.0", ["ODbL-1.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose", ["ISC"])]
+    got = {r.doc_id: r.licences for r in licences.licences(frame(spark, [(i, t) for i, (t, _) in enumerate(cases)])).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
+def test_long_addresses_are_replaced(spark):
+    text = "x@a" + ".a" * 20_000
+    out = pseudonyms.pseudonymise(frame(spark, [(1, text)]), "key").first().text
+    assert out != text and out[1:] == text[1:]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented personal values.
     rows = [(1, "call +1 (706) 555-3138 or a.b7@mail9.example.com, card 4111 1111 1111 1111."),
