@@ -159,3 +159,51 @@ def match_refunds(purchases: DataFrame) -> DataFrame:
             .join(found.select("purchase_id", F.col("_picked").alias("original_id")), "purchase_id", "left")
             .select(F.col("purchase_id").alias("refund_id"), "member_id", F.col("ts").alias("refunded_at"),
                     "amount", "original_id"))
+
+
+def revenue_as_reported(purchases: DataFrame) -> DataFrame:
+    """Net revenue of each day as it stood at the end of every day on which rows of it arrived."""
+    arrivals = (purchases.groupBy(F.to_date("ts").alias("day"), F.to_date("logged_at").alias("reported_on"))
+                .agg(F.count(F.lit(1)).alias("arrived"), F.sum("amount").cast(DEC28).alias("change")))
+    so_far = Window.partitionBy("day").orderBy("reported_on").rowsBetween(Window.unboundedPreceding, 0)
+    return arrivals.withColumn("net", F.sum("change").over(so_far).cast(DEC28))
+
+
+def unusual_store_days(purchases: DataFrame, stores: DataFrame) -> DataFrame:
+    """Open days on which a store made far fewer or more purchases than on its other days.
+
+    Far means beyond 1.5 times the distance between the store's quartiles; days without a purchase
+    count as 0.
+    """
+    made = (purchases.where((F.col("amount") > 0) & F.col("store_id").isNotNull() & _in_span())
+            .groupBy("store_id", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("purchases")))
+    days = F.sequence(F.lit(SPAN_START).cast("date"), F.date_sub(F.lit(SPAN_END_EXCLUSIVE).cast("date"), 1))
+    opened = (stores.withColumn("day", F.explode(days))
+              .where((F.col("opened_on") <= F.col("day")) & (F.col("closed_on").isNull() | (F.col("closed_on") > F.col("day"))))
+              .select("store_id", "day"))
+    daily = materialize(opened.join(made, ["store_id", "day"], "left").withColumn("purchases", F.coalesce("purchases", F.lit(0).cast("bigint"))),
+                        "unusual-store-days", "daily", cache=False)
+    quartiles = exact_percentiles(daily, "purchases", {"q1": 0.25, "q3": 0.75}, ["store_id"])
+    return (daily.join(quartiles, "store_id")
+            .withColumns({"lower": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "upper": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
+            .where((F.col("purchases") < F.col("lower")) | (F.col("purchases") > F.col("upper")))
+            .select("store_id", "day", "purchases", "lower", "upper"))
+
+
+def similar_stores(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` other stores that share the largest part of their members with each store.
+
+    Similarity is the number of shared members by that of all members of both stores.  Visits are
+    reduced to one row per member and store first, so a busy member counts once, and a pair of
+    stores is counted on the map side.
+    """
+    visits = materialize(purchases.where(F.col("member_id").isNotNull() & F.col("store_id").isNotNull() & (F.col("amount") > 0))
+                         .select("member_id", "store_id").distinct(), "similar-stores", "visits", cache=False)
+    sizes = visits.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (visits.join(visits.withColumnRenamed("store_id", "other_id"), "member_id").where("store_id <> other_id")
+             .groupBy("store_id", "other_id").agg(F.count(F.lit(1)).alias("shared"))
+             .join(sizes, "store_id").join(sizes.select(F.col("store_id").alias("other_id"), F.col("n").alias("m")), "other_id")
+             .withColumn("similarity", safe_div("shared", F.col("n") + F.col("m") - F.col("shared"))))
+    best = Window.partitionBy("store_id").orderBy(F.desc("similarity"), "other_id")
+    return (pairs.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+            .select("store_id", "rank", "other_id", "shared", "similarity"))

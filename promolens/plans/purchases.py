@@ -109,6 +109,22 @@ def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.match_refunds(_purchases(Tables(spark, tables_dir)))
 
 
+def revenue_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's net revenue changed after it was first reported."""
+    return R.revenue_as_reported(_purchases(Tables(spark, tables_dir)))
+
+
+def unusual_store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with far fewer or more purchases than a store usually makes, such as missing uploads."""
+    t = Tables(spark, tables_dir)
+    return R.unusual_store_days(_purchases(t), t.stores)
+
+
+def similar_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each store, the five others whose members overlap most with its own."""
+    return R.similar_stores(_purchases(Tables(spark, tables_dir)))
+
+
 IN_SPAN = "ts >= TIMESTAMP '2025-03-03' AND ts < TIMESTAMP '2025-04-28'"
 
 PURCHASE_GAPS_SQL = "WITH" + DISTINCT_PURCHASES + f""",
@@ -137,3 +153,30 @@ SELECT week, store_id, region, net,
        net::DOUBLE / nullif((SELECT sum(b.net) FROM w b WHERE b.week = w.week AND b.region = w.region), 0)::DOUBLE AS share
 FROM w
 """
+
+REVENUE_AS_REPORTED_SQL = "WITH" + DISTINCT_PURCHASES + """
+SELECT *, CAST(sum(change) OVER (PARTITION BY day ORDER BY reported_on) AS DECIMAL(28,2)) AS net FROM (
+  SELECT CAST(ts AS DATE) AS day, CAST(logged_at AS DATE) AS reported_on, count(*) AS arrived,
+         CAST(sum(amount) AS DECIMAL(28,2)) AS change FROM p GROUP BY ALL)
+"""
+
+UNUSUAL_STORE_DAYS_SQL = "WITH" + DISTINCT_PURCHASES + """,
+d AS (SELECT store_id, CAST(day AS DATE) AS day FROM stores, unnest(range(DATE '2025-03-03', DATE '2025-04-28', INTERVAL 1 DAY)) t(day)
+      WHERE opened_on <= day AND (closed_on IS NULL OR closed_on > day)),
+n AS (SELECT d.store_id, d.day, count(p.purchase_id) AS purchases
+      FROM d LEFT JOIN p ON p.store_id = d.store_id AND CAST(p.ts AS DATE) = d.day AND p.amount > 0 GROUP BY ALL),
+q AS (SELECT store_id, quantile_cont(purchases::DOUBLE, 0.25) AS q1, quantile_cont(purchases::DOUBLE, 0.75) AS q3 FROM n GROUP BY store_id)
+SELECT store_id, day, purchases, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM n JOIN q USING (store_id) WHERE purchases < q1 - 1.5 * (q3 - q1) OR purchases > q3 + 1.5 * (q3 - q1)
+"""
+
+SIMILAR_STORES_SQL = "WITH" + DISTINCT_PURCHASES + """,
+v AS (SELECT DISTINCT member_id, store_id FROM p WHERE member_id IS NOT NULL AND store_id IS NOT NULL AND amount > 0),
+n AS (SELECT store_id, count(*) AS n FROM v GROUP BY store_id),
+s AS (SELECT a.store_id, b.store_id AS other_id, count(*) AS shared FROM v a JOIN v b USING (member_id)
+      WHERE a.store_id <> b.store_id GROUP BY ALL),
+r AS (SELECT s.*, shared::DOUBLE / (x.n + y.n - shared) AS similarity FROM s JOIN n x USING (store_id) JOIN n y ON y.store_id = other_id)
+SELECT store_id, CAST(rank AS INTEGER) AS rank, other_id, shared, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY similarity DESC, other_id) AS rank FROM r)
+WHERE rank <= 5
+"""

@@ -19,6 +19,9 @@ CASES = [
     ("dedupe_purchases", I.dedupe_purchases, I.DEDUPE_PURCHASES_SQL),
     ("purchase_gaps", P.purchase_gaps, P.PURCHASE_GAPS_SQL),
     ("region_revenue_moving_average", P.region_revenue_moving_average, P.REGION_REVENUE_MOVING_AVERAGE_SQL),
+    ("revenue_as_reported", P.revenue_as_reported, P.REVENUE_AS_REPORTED_SQL),
+    ("unusual_store_days", P.unusual_store_days, P.UNUSUAL_STORE_DAYS_SQL),
+    ("similar_stores", P.similar_stores, P.SIMILAR_STORES_SQL),
     ("store_weekly_rank", P.store_weekly_rank, P.STORE_WEEKLY_RANK_SQL),
     ("clean_members", M.clean_members, M.CLEAN_MEMBERS_SQL),
     ("member_demographics", M.member_demographics, M.MEMBER_DEMOGRAPHICS_SQL),
