@@ -29,8 +29,7 @@ from promolens.functions.columns import (
     add_days, clean_code, hours_between, minute_number, safe_div, sum_nonnull_or_zero, week_start,
 )
 from promolens.functions.dedupe import distinct_by_key, first_per_key
-from promolens.operators.percentiles import exact_percentiles, join_groups
-from promolens.session import materialize
+from promolens.operators.percentiles import exact_percentiles
 
 WINDOW_COLUMNS = ["send_id", "member_id", "offer_id", "offer_type", "reward",
                   "difficulty", "sent_at", "expires_at"]
@@ -248,11 +247,8 @@ def channel_response(viewed: DataFrame) -> DataFrame:
 
 def view_latency(viewed: DataFrame) -> DataFrame:
     """Per offer type and send channel: exact median and 90th percentile of hours to first view."""
-    by = ["offer_type", "channel"]
-    waits = materialize(viewed.where(F.col("viewed")).select(*by, hours_between("first_view_at", "sent_at").alias("hours")),
-                        "view-latency", "waits", cache=False)
-    return join_groups(waits.groupBy(*by).agg(F.count(F.lit(1)).alias("viewed")),
-                       exact_percentiles(waits, "hours", {"median_hours": 0.5, "p90_hours": 0.9}, by), by)
+    return exact_percentiles(viewed.where(F.col("viewed")), hours_between("first_view_at", "sent_at"),
+                             {"median_hours": 0.5, "p90_hours": 0.9}, ["offer_type", "channel"], count="viewed")
 
 
 def daily_reward_cost(outcomes: DataFrame) -> DataFrame:
@@ -266,11 +262,9 @@ def daily_reward_cost(outcomes: DataFrame) -> DataFrame:
 
 def time_to_completion(outcomes: DataFrame) -> DataFrame:
     """Per offer: mean, exact median and 90th percentile of hours from send to completion."""
-    by = ["offer_id", "offer_type"]
-    waits = materialize(outcomes.where(F.col("completed")).select(*by, hours_between("completed_at", "sent_at").alias("hours")),
-                        "time-to-completion", "waits", cache=False)
-    return join_groups(waits.groupBy(*by).agg(F.count(F.lit(1)).alias("n_completed"), F.avg("hours").alias("mean_hours")),
-                       exact_percentiles(waits, "hours", {"median_hours": 0.5, "p90_hours": 0.9}, by), by)
+    return exact_percentiles(outcomes.where(F.col("completed")), hours_between("completed_at", "sent_at"),
+                             {"median_hours": 0.5, "p90_hours": 0.9}, ["offer_id", "offer_type"],
+                             count="n_completed", mean="mean_hours")
 
 
 def concurrent_offers(windows: DataFrame) -> DataFrame:

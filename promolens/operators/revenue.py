@@ -98,10 +98,10 @@ def purchase_gaps(purchases: DataFrame) -> DataFrame:
     gaps = (p.join(last_of_minute, ["member_id", "_d"], "left")
             .withColumn("_prev", F.coalesce("_prev", "_prev_last"))
             .where(F.col("_prev").isNotNull())
-            .select("member_id", hours_between("ts", "_prev").alias("gap")))
-    gaps = materialize(gaps, "purchase-gaps", "gaps", cache=False)
-    return (gaps.groupBy("member_id").agg(F.count(F.lit(1)).alias("n_gaps"), F.avg("gap").alias("mean_gap_hours"))
-            .join(exact_percentiles(gaps, "gap", {"median_gap_hours": 0.5}, ["member_id"]), "member_id"))
+            .select("member_id", F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("ts")).alias("gap")))
+    # Whole microseconds add up without rounding.
+    found = exact_percentiles(gaps, "gap", {"median_gap_hours": 0.5}, ["member_id"], count="n_gaps", mean="mean_gap_hours")
+    return found.select("member_id", "n_gaps", *((F.col(c) / 3.6e9).alias(c) for c in ("mean_gap_hours", "median_gap_hours")))
 
 
 def region_revenue_moving_average(purchases: DataFrame, stores: DataFrame,

@@ -128,9 +128,9 @@ def similar_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
 IN_SPAN = "ts >= TIMESTAMP '2025-03-03' AND ts < TIMESTAMP '2025-04-28'"
 
 PURCHASE_GAPS_SQL = "WITH" + DISTINCT_PURCHASES + f""",
-g AS (SELECT member_id, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY member_id ORDER BY ts, purchase_id))) / 3.6e9 AS gap
+g AS (SELECT member_id, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY member_id ORDER BY ts, purchase_id)) AS gap
       FROM p WHERE member_id IS NOT NULL AND amount > 0 AND {IN_SPAN})
-SELECT member_id, count(*) AS n_gaps, avg(gap) AS mean_gap_hours, median(gap) AS median_gap_hours
+SELECT member_id, count(*) AS n_gaps, avg(gap) / 3.6e9 AS mean_gap_hours, median(gap::DOUBLE) / 3.6e9 AS median_gap_hours
 FROM g WHERE gap IS NOT NULL GROUP BY member_id
 """
 

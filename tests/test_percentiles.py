@@ -37,6 +37,12 @@ def test_a_large_group_is_spread(spark, rows):
     assert exact_percentiles(rows.limit(0), "x", {"mid": 0.5}, ["g"]).count() == 0
 
 
+def test_count_and_mean_come_along(rows):
+    got = exact_percentiles(rows, "x", {"mid": 0.5}, ["g"], count="n", mean="m")
+    want = {r.g: (r.n, r.m) for r in rows.where("x IS NOT NULL").groupBy("g").agg(F.count("x").alias("n"), F.avg("x").alias("m")).collect()}
+    assert {r.g: (r.n, pytest.approx(r.m, abs=1e-9)) for r in got.collect()} == want
+
+
 def test_join_keeps_groups_without_a_match(spark):
     left = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "g string, n int")
     right = spark.createDataFrame([("a", 10), (None, 20)], "g string, m int")
