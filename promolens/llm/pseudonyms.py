@@ -43,16 +43,16 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _noise(key: str, turn: Column, other: Column) -> Column:
+def _noise(key: Column, turn: Column, other: Column) -> Column:
     """64 hexadecimal digits that depend on the key, the turn and the half that stays."""
-    return F.sha2(F.concat_ws("|", F.lit(key), turn, other), 256)
+    return F.sha2(F.concat_ws("|", key, turn, other), 256)
 
 
 def _number(hexes: Column) -> Column:
     return F.conv(hexes, 16, 10).cast("bigint")
 
 
-def permuted_pair(a: Column, b: Column, sizes: tuple[int, int], key: str) -> Column:
+def permuted_pair(a: Column, b: Column, sizes: tuple[int, int], key: Column) -> Column:
     """Permute the pairs with ``a < sizes[0]`` and ``b < sizes[1]``; returns ``(a, b)``."""
     def turn(pair: Column, i: Column) -> Column:
         moved = F.pmod(pair["a"] + _number(F.substring(_noise(key, i, pair["b"]), 1, 12)), pair["m"])
@@ -63,7 +63,7 @@ def permuted_pair(a: Column, b: Column, sizes: tuple[int, int], key: str) -> Col
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn)
 
 
-def permuted_text(value: Column, key: str) -> Column:
+def permuted_text(value: Column, key: Column) -> Column:
     """Permute the texts of one shape: digits stay digits, small and capital letters stay so."""
     def moved(half: Column, noise: Column) -> Column:
         def one(c: Column, i: Column) -> Column:
@@ -96,7 +96,7 @@ def _valid(value: Column) -> Column:
     return F.call_function("luhn_check", _digits(value))
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     """Another card number in place of one whose check digit holds."""
     def numbered(body: Column) -> Column:
         checks = F.array(*(F.lit(str(d)) for d in range(10)))
@@ -124,7 +124,7 @@ def _cards_within(row: Column) -> Column:
     return F.array_sort(F.aggregate(ranked, F.array().cast(SPANS), add))
 
 
-def _cards(row: Column, key: str) -> Column:
+def _cards(row: Column, key: Column) -> Column:
     """A row of digit groups with the card numbers in it replaced; other numbers stay."""
     whole = F.array(F.struct(F.lit(0).alias("start"), F.length(row).alias("end"), row.alias("value"))).cast(SPANS)
     cards = F.when(F.length(_digits(row)).between(13, 19) & _valid(row), whole).otherwise(_cards_within(row))
@@ -137,20 +137,20 @@ def _cards(row: Column, key: str) -> Column:
                        lambda done: F.concat(done["text"], F.substr(row, done["at"] + 1)))
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """A phone number; its country code stays, and so does a zero in brackets after it."""
     country = F.regexp_extract(value, COUNTRY, 0)
     rest = F.substr(value, F.length(country) + 1)
     return F.concat(country, _let(permuted_text(_digits(rest), key), lambda new: _refilled(rest, new)))
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: Column) -> Column:
     """An e-mail address; its domain stays."""
     name = F.substring_index(value, "@", 1)
     return F.concat(permuted_text(name, key), F.substr(value, F.length(name) + 1))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     """A network address with four numbers up to 255."""
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
     pair = permuted_pair(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], (65_536, 65_536), key)
@@ -159,7 +159,7 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.array_max(parts) < 256, new).otherwise(value)
 
 
-def _date_in(value: Column, form: str, key: str) -> Column:
+def _date_in(value: Column, form: str, key: Column) -> Column:
     """The pseudonym of a date written in one form; null for anything else."""
     first = F.lit(FIRST_DAY).cast("date")
 
@@ -172,12 +172,12 @@ def _date_in(value: Column, form: str, key: str) -> Column:
     return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), _let(day, moved))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """A date that exists, from 1900 to 2099, in one of ``FORMATS``."""
     return F.coalesce(*(_date_in(value, form, key) for form in FORMATS), value)
 
 
-def pseudonymised(text: Column, key: str) -> Column:
+def pseudonymised(text: Column, key: Column) -> Column:
     """The text with all personal values replaced by pseudonyms under ``key``."""
     kinds = [(EMAIL, _email), (DATE, _date), (ADDRESS, _address), (PHONE, _phone), (CARD, _cards)]
 
@@ -197,6 +197,12 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     international form and card numbers with a right check digit.  The same value gets the
     same pseudonym wherever it stands and however its digits are grouped; a card right next to
     other numbers is found if its groups have three digits or more, since rows of small numbers
-    often pass the check.  What fails its check is left alone, as are null and empty texts.  Keep ``key`` secret: it undoes the pseudonyms.
+    often pass the check.  What fails its check is left alone, as are null and empty texts, and
+    repeated rows stay repeated.  Keep ``key`` secret: it undoes the pseudonyms.  It reaches the tasks
+    as the one row of a subquery, since a literal would stand in the plan and in Spark's event log.
     """
-    return docs.withColumn(text, pseudonymised(F.col(text), key))
+    held = "_key"
+    while held in docs.columns:
+        held = "_" + held
+    secret = docs.sparkSession.sql("SELECT * FROM VALUES (:key) AS held(key)", args={"key": key}).scalar()
+    return docs.withColumn(held, secret).withColumn(text, pseudonymised(F.col(text), F.col(held))).drop(held)

@@ -225,6 +225,15 @@ def test_long_addresses_are_replaced(spark):
     assert out != text and out[1:] == text[1:]
 
 
+def test_the_key_stands_in_no_plan(spark, capsys):
+    docs = frame(spark, [(1, "on 2024-02-29", "x")], "doc_id long, text string, _key string")
+    out = pseudonyms.pseudonymise(docs, "very-secret")
+    assert out.columns == docs.columns and out.first()._key == "x" and "2024-02-29" not in out.first().text
+    out.explain("extended")
+    plan = capsys.readouterr().out + out._jdf.queryExecution().toString()
+    assert "_key" in plan and "very-secret" not in plan
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Invented personal values.
     rows = [(1, "call +1 (706) 555-3138 or a.b7@mail9.example.com, card 4111 1111 1111 1111."),
@@ -269,6 +278,6 @@ def test_phones_end_by_their_own_length(spark):
 
 def test_pairs_are_permuted_one_to_one(spark):
     pairs = spark.range(17 * 23).select(pseudonyms.permuted_pair(
-        F.expr("id div 23"), F.expr("id % 23"), (17, 23), "key").alias("p"))
+        F.expr("id div 23"), F.expr("id % 23"), (17, 23), F.lit("key")).alias("p"))
     found = {(r.p.a, r.p.b) for r in pairs.collect()}
     assert found == {(a, b) for a in range(17) for b in range(23)}
