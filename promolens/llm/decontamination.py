@@ -1,15 +1,15 @@
 """Benchmark items that documents contain, found by a size-partitioned MinHash search.
 
 An item is contained in a document if the document has at least a given share of the item's
-word shingles.  The search keeps only some shingles of each item: those that the fewest items
-share, and of equally rare ones those with the smallest hashes.  How many depends on the item's size class: one more than the class may miss, so that a document
-that contains the item always shares one of them, however long the document is.  Pairs found
-that way are checked by counting the item's shingles in the document.
+word shingles.  The search keeps only a sketch of each item: its shingles with the smallest
+hashes.  How many depends on the item's size class: one more than the class may miss, so that a
+document that contains the item always shares one of them, however long the document is.  Pairs
+found that way are checked by counting the item's shingles in the document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,14 @@ MAP_BITS = 1 << 24
 SEED = 42
 
 
-def _shingle_rows(frame: DataFrame, id: str, text: str, length: int, seen: np.ndarray | None) -> DataFrame:
+def _item_shingles(text: str | None, length: int) -> list[bytes]:
+    """The shingles of an item; one with fewer words than ``length`` is a single shingle."""
+    words = plain_words(text)
+    return shingles(words, min(length, len(words))) if words else []
+
+
+def _shingle_rows(frame: DataFrame, id: str, text: str, cut_text: Callable[[str | None], list[bytes]],
+                  seen: np.ndarray | None = None) -> DataFrame:
     """``(id, shingle)`` for the distinct shingles of each row, of those in the bit map if given."""
     spark = frame.sparkSession
     kind = frame.schema[id].dataType.simpleString()
@@ -35,7 +42,7 @@ def _shingle_rows(frame: DataFrame, id: str, text: str, length: int, seen: np.nd
         for batch in batches:
             at, found = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                own = list(set(shingles(plain_words(text), length)))
+                own = list(set(cut_text(text)))
                 if shared is not None and own:
                     spots = np.fromiter((xxhash.xxh64_intdigest(s, SEED) % MAP_BITS for s in own),
                                         np.int64, len(own))
@@ -70,23 +77,28 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", d
 
     Words are compared in lower case and without ASCII punctuation.  ``containment`` is the
     share of the item's distinct ``length``-word shingles that the document has, at least
-    ``share``.  Items with fewer words have no shingle and are never found, nor is anything in
-    null, empty or short documents.  Rows with the same id count as one text; rows with a null
-    id take no part.
+    ``share``.  An item with fewer words is found where all of them stand in a row.  Items
+    without a word are never found, nor is anything in null or empty documents.  Rows with the
+    same id count as one text; rows with a null id take no part.
     """
-    parts = materialize(_shingle_rows(items.where(F.col(item_id).isNotNull()), item_id, item_text, length, None)
+    parts = materialize(_shingle_rows(items.where(F.col(item_id).isNotNull()), item_id, item_text,
+                                      lambda text: _item_shingles(text, length))
                         .distinct(), "contained-items", "item-shingles", cache=False)
+    # At most ``length`` different numbers; documents are cut into shingles of each.
+    lengths = [row[0] for row in parts.select(F.size(F.split("shingle", " "))).distinct().collect()]
+
+    def cut(text: str | None) -> list[bytes]:
+        words = plain_words(text)
+        return [shingle for n in lengths for shingle in shingles(words, n)]
+
     sizes = (parts.groupBy("id").agg(F.count("*").alias("size"))
              .withColumn("class_size", F.pow(2.0, F.ceil(F.log2("size"))).cast("bigint")))
-    # Shingles that many items share come last, so that common phrases rarely make a pair.
-    common = parts.groupBy("shingle").agg(F.count("*").alias("items"))
-    sketches = (parts.join(common, "shingle").groupBy("id")
-                .agg(F.array_sort(F.collect_list(F.struct("items", F.xxhash64("shingle"), "shingle"))).alias("order"))
+    sketches = (parts.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(F.xxhash64("shingle"), "shingle"))).alias("order"))
                 .join(sizes, "id")
                 .select(F.col("id").alias("item"), F.explode(F.slice(
                     "order", F.lit(1), (F.col("class_size") - _needed(F.col("class_size"), share) + 1).cast("int")))
                     .alias("kept")).select("item", "kept.shingle"))
-    hits = materialize(_shingle_rows(docs.where(F.col(doc_id).isNotNull()), doc_id, doc_text, length,
+    hits = materialize(_shingle_rows(docs.where(F.col(doc_id).isNotNull()), doc_id, doc_text, cut,
                                      _bit_map(parts)), "contained-items", "hits", cache=False)
     pairs = hits.join(sketches, "shingle").select("id", "item").distinct()
     wanted = parts.select(F.col("id").alias("item"), "shingle").join(

@@ -46,16 +46,23 @@ def test_contained_items_equal_a_plain_count(spark):
         if i % 4:
             item[chance.randrange(len(item))] = "CHANGED"  # some stay above the share, some fall below
         docs.append((i, " ".join(said[:200] + [w.upper() + "," for w in item] + said[200:])))
-    items += [(50, "too short"), (51, None), (None, items[0][1])]
+    items += [(50, "never there"), (51, None), (52, " "), (53, "Short, but found"), (54, docs[7][1][:12]), (None, items[0][1])]
+    docs += [(90, "it is short but found here"), (91, "short"), (92, "short but found"), (93, "short but not found")]
 
-    def cut(text):
+    def cut(text, n):
         w = plain_words(text)
-        return {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
-    want = {(d, i) for d, text in docs for i, item in items
-            if i is not None and cut(item) and len(cut(item) & cut(text)) >= 0.8 * len(cut(item))}
+        return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
+    want = set()
+    for i, item in items:
+        n = min(5, len(plain_words(item)))
+        if i is not None and n:
+            want |= {(d, i) for d, text in docs if len(cut(item, n) & cut(text, n)) >= 0.8 * len(cut(item, n))}
+    assert {(90, 53), (92, 53)} == {pair for pair in want if pair[1] == 53}
+    none = frame(spark, [], "item_id long, text string")
+    assert decontamination.contained_items(frame(spark, docs), none).count() == 0
     got = decontamination.contained_items(frame(spark, docs + ODD), frame(spark, items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want
-    assert 20 < len(want) < 80
+    assert 20 < len(want) < 100
 
 
 def test_mix_meets_its_targets(spark):
