@@ -7,6 +7,7 @@ records, which refer to that page and hold no payload.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -15,18 +16,44 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.session import materialize, run_dir
 
 CHUNK = 1 << 20
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
 MAGIC = b"\x1f\x8b\x08"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("record_id string, record_type string, refers_to string, target_uri string, "
           "payload_bytes bigint, payload_digest string, payload binary, problem string")
 
 
+def address(spark: SparkSession, folder: str) -> str:
+    """``folder`` as workers reach it: a path without a scheme lies where Spark's own files do."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def store_uri(uri: str) -> str:
+    """The URI under the name that pyarrow has for its storage: S3 is one store with three names in Spark."""
+    scheme, colon, rest = uri.partition(":")
+    return "s3" + colon + rest if scheme in ("s3a", "s3n") else uri
+
+
+def agrees(digest: str, data: bytes) -> bool:
+    """Whether ``data`` has a digest such as ``sha1:…``, in hexadecimal or Base32.
+
+    True for a missing digest or an algorithm other than ``DIGESTS``: nothing speaks against the data.
+    """
+    name, _, value = digest.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in DIGESTS:
+        return True
+    own = hashlib.new(name, data).digest()
+    return value.lower() == own.hex() or value.upper().rstrip("=") == base64.b32encode(own).decode().rstrip("=")
+
+
 def member(headers: dict[str, str], http: bytes, payload: bytes) -> bytes:
     """One record as a gzip member."""
     block = http + payload
@@ -78,18 +105,23 @@ def parsed(data: bytes | None) -> dict:
     if not head.startswith(b"WARC/") or not length.isdigit():
         return {"problem": "no WARC header"}
     block, end = rest[:int(length)], rest[int(length):]
-    http, _, payload = block.partition(b"\r\n\r\n")
+    http, payload = b"", block
+    if fields.get("content-type", "application/http").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
     revisit = fields.get("warc-type") == "revisit"
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
-    own = digest if revisit else hashlib.sha256(payload).hexdigest()
+    digest = fields.get("warc-payload-digest", "")
     problem = None
     if end != b"\r\n\r\n":
         problem = "wrong length"
-    elif fields.get("warc-block-digest") != f"sha256:{hashlib.sha256(block).hexdigest()}":
+    elif not agrees(fields.get("warc-block-digest", ""), block):
         problem = "wrong block digest"
-    elif own != digest:
+    elif not revisit and not agrees(digest, payload):
         problem = "wrong payload digest"
-    size = int(_fields(http).get("content-length", "0")) if revisit else len(payload)
+    own = digest.removeprefix("sha256:") or None if revisit else hashlib.sha256(payload).hexdigest()
+    size = len(payload)
+    if revisit:
+        stated = _fields(http).get("content-length", "")
+        size = int(stated) if stated.isdigit() else None
     return {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
             "refers_to": fields.get("warc-refers-to"), "target_uri": fields.get("warc-target-uri"),
             "payload_bytes": size, "payload_digest": own, "payload": None if revisit else payload, "problem": problem}
@@ -114,12 +146,15 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
 
     Every task starts a new archive when one exceeds ``size`` bytes.  Archives are named after the
     attempt that wrote them, and only those of successful tasks are returned, so a repeated task
-    leaves no record twice.  ``folder`` is a path or URI that workers can write.
+    leaves no record twice.  ``folder`` is a path or URI in storage that both Spark and pyarrow reach,
+    such as HDFS, S3 or a shared disk; pyarrow takes its credentials from the workers' environment.
     A null html is an empty payload, a null url an empty address; pages without an id are
     responses.  ``date`` is the capture time that all records carry.
     """
+    folder = address(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(folder)
+        store, path = FileSystem.from_uri(store_uri(folder))
         store.create_dir(path)
         out, written, records = None, [], 0
         for batch in batches:
@@ -160,8 +195,10 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of all archives named in ``archive``, with the columns of ``RECORD``.
 
     Archives are read as streams, so a task holds one record at a time.  Every record is framed
-    by its length and checked against its digests; ``problem`` says what failed and is null for
-    a sound record.  A revisit has the size and digest of the payload it refers to.
+    by its length and checked against the digests it states, if any; ``problem`` says what failed
+    and is null for a sound record.  A revisit has the size and digest of the payload it refers to,
+    as far as the archive states them; a digest other than SHA-256 keeps its algorithm's name.
+    Archives from elsewhere are read too: what is no HTTP message is a payload as a whole.
     ``payloads=False`` leaves the payloads out once they are checked.
     """
     names = [field.split()[0] for field in RECORD.split(", ")]
@@ -169,7 +206,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.string()] * 4 + [pa.int64(), pa.string(), pa.binary(), pa.string()]
         for archive in (a for batch in batches for a in batch.column(0).to_pylist()):
-            store, path = FileSystem.from_uri(archive)
+            store, path = FileSystem.from_uri(store_uri(archive))
             with store.open_input_stream(path, compression=None) as stream:
                 held, size = [], 0
                 for data in members(stream):

@@ -1,5 +1,6 @@
 """Archives and inner products against plain computations, and the whole pipeline."""
 
+import base64
 import hashlib
 import io
 
@@ -41,6 +42,29 @@ def test_damage_costs_no_other_record():
     assert warc.parsed(b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabcd\r\n\r\n")["problem"] == "wrong length"
 
 
+def test_archives_from_elsewhere(spark):
+    def read(block, **fields):
+        head = "".join(f"{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
+        return warc.parsed(f"WARC/1.0\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    page = b"HTTP/1.1 200 OK\r\n\r\n<p>hello</p>"
+    sha1 = hashlib.sha1(b"<p>hello</p>").digest()
+    forms = ["sha1:" + base64.b32encode(sha1).decode(), "sha1:" + sha1.hex(), "SHA-1:" + sha1.hex().upper(), "crc:12"]
+    for row in [read(page, WARC_Type="response")] + [read(page, WARC_Payload_Digest=f) for f in forms]:
+        assert row["problem"] is None and row["payload"] == b"<p>hello</p>"
+        assert row["payload_digest"] == hashlib.sha256(b"<p>hello</p>").hexdigest()
+    assert read(page, WARC_Payload_Digest=forms[0][:-1] + "7")["problem"] == "wrong payload digest"
+    assert read(page, WARC_Block_Digest=forms[0])["problem"] == "wrong block digest"
+    info = read(b"software: x\r\n\r\n", WARC_Type="warcinfo", Content_Type="application/warc-fields")
+    assert info["problem"] is None and info["payload"] == b"software: x\r\n\r\n"
+    again = read(b"HTTP/1.1 200 OK\r\n\r\n", WARC_Type="revisit", WARC_Payload_Digest=forms[0])
+    assert (again["problem"], again["payload"], again["payload_bytes"], again["payload_digest"]) == (None, None, None, forms[0])
+
+
+def test_addresses(spark):
+    assert warc.address(spark, "/shared/x") == "file:/shared/x"
+    assert [warc.store_uri(u) for u in ("s3a://b/k", "s3://b/k", "hdfs://n:1/k", "/k")] == ["s3://b/k", "s3://b/k", "hdfs://n:1/k", "/k"]
+
+
 @pytest.mark.parametrize("top", [40, 3_000_000])
 def test_inner_products_equal_brute_force(spark, monkeypatch, top):
     monkeypatch.setattr(topk, "BLOCK", 64)
