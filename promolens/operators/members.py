@@ -93,6 +93,44 @@ def apply_profile_updates(members: DataFrame, updates: DataFrame) -> DataFrame:
         "last_change_at")
 
 
+def profile_versions(members: DataFrame, updates: DataFrame) -> DataFrame:
+    """What was known of each member from when to when, removals included.
+
+    Every moment with changes opens a version, from ``valid_from`` (null for the first) up to
+    ``valid_to`` (null for the last).  Changes apply in the order they happened, so when they
+    arrived or how often makes no difference.  A removed member has a version with ``removed``.
+    """
+    fields = ["tier", "income", "home_store_id"]
+    changes = (distinct_by_key(updates, ["update_id"])
+               .where(F.col("op").isin("update", "delete") & F.col("updated_at").isNotNull())
+               .join(members.select("member_id"), "member_id", "left_semi")
+               .select("member_id", "updated_at", "update_id", "op",
+                       *(F.when(F.col("op") == "update", F.col(f)).alias(f) for f in fields)))
+    start = members.select("member_id", *fields)
+    order = Window.partitionBy("member_id").orderBy("updated_at", "update_id")
+    known = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = start.unionByName(changes, allowMissingColumns=True).select(
+        "member_id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(order).alias("valid_to"),
+        F.coalesce(F.col("op") == "delete", F.lit(False)).alias("removed"),
+        *(F.last(f, ignorenulls=True).over(known).alias(f) for f in fields))
+    # Of changes at one moment only the last opens a version.
+    return versions.where("valid_from IS NULL OR valid_to IS NULL OR valid_from < valid_to")
+
+
+def with_profile(purchases: DataFrame, versions: DataFrame) -> DataFrame:
+    """``purchases`` with the member's tier, income and home store at the time of each.
+
+    They are null for anonymous purchases and for members removed by then or unknown.  A member
+    has few versions, and Spark can split the purchases of a busy one, so no task holds them all.
+    """
+    then = versions.where("NOT removed").withColumnRenamed("member_id", "_member")
+    at = ((F.col("member_id") == F.col("_member"))
+          & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ts")))
+          & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to"))))
+    return (purchases.select("purchase_id", "member_id", "store_id", "ts", "amount").join(then, at, "left")
+            .select("purchase_id", "member_id", "store_id", "ts", "amount", "tier", "income", "home_store_id"))
+
+
 def tier_history(members: DataFrame, updates: DataFrame) -> DataFrame:
     """Validity intervals of each member's tier from the snapshot and the feed.
 

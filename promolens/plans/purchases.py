@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.operators import campaigns as C
+from promolens.operators import members as M
 from promolens.operators import revenue as R
+from promolens.session import run_dir
 from promolens.sources.tables import Tables
+from promolens.sources.writers import write_table
 
 
 def _purchases(t: Tables) -> DataFrame:
@@ -52,6 +55,15 @@ def store_weekly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.store_weekly_rank(_purchases(t), t.stores)
 
 
+def purchases_with_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every purchase with the member's profile as it was at that time, written as a table."""
+    out = out_dir or run_dir(spark, "purchases_with_profile")
+    t = Tables(spark, tables_dir)
+    versions = M.profile_versions(t.members, t.profile_updates)
+    write_table(M.with_profile(_purchases(t), versions), f"{out}/purchases", mode="overwrite")
+    return spark.read.parquet(f"{out}/purchases")
+
+
 # Reference SQL (DuckDB, over the raw tables as views) stating what the
 # revenue reports above return; the test suite compares the two.
 DISTINCT_PURCHASES = """
@@ -180,3 +192,18 @@ SELECT store_id, CAST(rank AS INTEGER) AS rank, other_id, shared, similarity FRO
   SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY similarity DESC, other_id) AS rank FROM r)
 WHERE rank <= 5
 """
+
+PURCHASES_WITH_PROFILE_SQL = "WITH" + DISTINCT_PURCHASES + """,
+u AS (SELECT DISTINCT ON (update_id) * FROM profile_updates WHERE op IN ('update', 'delete')),
+c AS (SELECT p.purchase_id, arg_max(u.op, (u.updated_at, u.update_id)) AS last_op,
+             arg_max(u.tier, (u.updated_at, u.update_id)) FILTER (op = 'update' AND u.tier IS NOT NULL) AS tier,
+             arg_max(u.income, (u.updated_at, u.update_id)) FILTER (op = 'update' AND u.income IS NOT NULL) AS income,
+             arg_max(u.home_store_id, (u.updated_at, u.update_id))
+               FILTER (op = 'update' AND u.home_store_id IS NOT NULL) AS home_store_id
+      FROM p JOIN u ON u.member_id = p.member_id AND u.updated_at <= p.ts GROUP BY ALL)
+SELECT p.purchase_id, p.member_id, p.store_id, p.ts, p.amount,
+       CASE WHEN c.last_op IS DISTINCT FROM 'delete' THEN coalesce(c.tier, m.tier) END AS tier,
+       CASE WHEN c.last_op IS DISTINCT FROM 'delete' THEN coalesce(c.income, m.income) END AS income,
+       CASE WHEN c.last_op IS DISTINCT FROM 'delete' THEN coalesce(c.home_store_id, m.home_store_id) END AS home_store_id
+FROM p LEFT JOIN members m USING (member_id)
+LEFT JOIN c ON c.purchase_id = p.purchase_id AND m.member_id IS NOT NULL"""

@@ -22,6 +22,7 @@ CASES = [
     ("revenue_as_reported", P.revenue_as_reported, P.REVENUE_AS_REPORTED_SQL),
     ("unusual_store_days", P.unusual_store_days, P.UNUSUAL_STORE_DAYS_SQL),
     ("similar_stores", P.similar_stores, P.SIMILAR_STORES_SQL),
+    ("purchases_with_profile", P.purchases_with_profile, P.PURCHASES_WITH_PROFILE_SQL),
     ("store_weekly_rank", P.store_weekly_rank, P.STORE_WEEKLY_RANK_SQL),
     ("clean_members", M.clean_members, M.CLEAN_MEMBERS_SQL),
     ("member_demographics", M.member_demographics, M.MEMBER_DEMOGRAPHICS_SQL),
