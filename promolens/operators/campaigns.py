@@ -401,6 +401,46 @@ def customer_features(members: DataFrame, purchases: DataFrame, outcomes: DataFr
                     F.coalesce("offers_completed", zero).alias("offers_completed")))
 
 
+def features_at_send(outcomes: DataFrame, purchases: DataFrame, days: int = 28) -> DataFrame:
+    """Per offer window: what was known of the member when it was sent, and whether it completed.
+
+    Only purchases with a positive amount count.  Whole days come from totals per member and day;
+    purchases themselves are looked up, by member and day, for the first and last day alone.  So a
+    busy member costs one row a day, and Spark can split the purchases of that day.
+    """
+    buys = (purchases.where(F.col("member_id").isNotNull() & (F.col("amount") > 0))
+            .select("member_id", F.to_date("ts").alias("day"), "ts", "amount"))
+    sends = outcomes.select("send_id", "member_id", "sent_at")
+    sent_day, start = F.to_date("sent_at"), F.col("sent_at") - F.expr(f"INTERVAL '{days}' DAY")
+
+    def known(joined: DataFrame, counted: Column, n: Column, spend: str, last: str) -> DataFrame:
+        return joined.groupBy("send_id").agg(F.sum(F.when(counted, n)).alias("n"), F.sum(F.when(counted, F.col(spend))).alias("spend"),
+                                             F.max(last).alias("last"))
+
+    totals = buys.groupBy("member_id", "day").agg(F.count("*").alias("buys"), F.sum("amount").alias("total"), F.max("ts").alias("latest"))
+    whole = known(sends.join(totals, "member_id").where(F.col("day") < sent_day),
+                  F.col("day") > F.date_sub(sent_day, days), F.col("buys"), "total", "latest")
+    edges = sends.withColumn("day", F.explode(F.array(sent_day, F.date_sub(sent_day, days))))
+    part = known(edges.join(buys, ["member_id", "day"]).where(F.col("ts") < F.col("sent_at")),
+                 F.col("ts") >= start, F.lit(1), "amount", "ts")
+    bought = (whole.unionByName(part).groupBy("send_id")
+              .agg(F.sum("n").alias("n"), F.sum("spend").alias("spend"), F.max("last").alias("last")))
+
+    # At one moment sends come before completions, so neither counts for the other.
+    moments = (outcomes.select("send_id", "member_id", "completed", F.col("sent_at").alias("at"), F.lit(0).alias("done"), "offer_id")
+               .unionByName(outcomes.where("completed").select("member_id", F.col("completed_at").alias("at"), F.lit(1).alias("done")),
+                            allowMissingColumns=True))
+    earlier = Window.partitionBy("member_id").orderBy("at", "done")
+    history = (moments.withColumn("completed_before", F.sum("done").over(earlier))
+               .withColumn("sends_before", F.rank().over(earlier) - 1 - F.col("completed_before")).where("done = 0"))
+    return history.join(bought, "send_id", "left").select(
+        "send_id", "member_id", "offer_id", F.col("at").alias("sent_at"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias(f"purchases_{days}d"),
+        F.coalesce("spend", F.lit(0)).cast("decimal(28,2)").alias(f"spend_{days}d"),
+        hours_between("at", "last").alias("hours_since_purchase"),
+        F.col("sends_before").cast("bigint").alias("sends_before"), "completed_before", "completed")
+
+
 def reward_clawback(windows: DataFrame, attributed: DataFrame, refunds: DataFrame) -> DataFrame:
     """Completed windows that miss their target once refunded purchases are left out.
 

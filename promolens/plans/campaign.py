@@ -167,6 +167,15 @@ def reward_clawback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.reward_clawback(ci.windows, attributed, match_refunds(ci.purchases))
 
 
+def features_at_send(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training rows: what was known of the member when each offer was sent, and its outcome."""
+    out = out_dir or run_dir(spark, "features_at_send")
+    ci = CampaignInputs(spark, tables_dir)
+    outcomes = materialize(ci.outcomes, "features_at_send", "outcomes", cache=False)
+    write_table(C.features_at_send(outcomes, ci.purchases), f"{out}/features", mode="overwrite")
+    return spark.read.parquet(f"{out}/features")
+
+
 def member_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every offer received, viewed and completed, purchase and refund of each member, in order."""
     out = out_dir or run_dir(spark, "member_timeline")
@@ -493,3 +502,19 @@ SELECT member_id, row_number() OVER (PARTITION BY member_id ORDER BY event_at, p
        event, event_at, source_id, offer_id, amount, reward
 FROM e WHERE member_id IS NOT NULL
 """
+
+FEATURES_AT_SEND_SQL = "WITH o AS (" + COMPLETE_OFFERS_SQL + """),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY logged_at) AS rn
+                     FROM purchase_log) WHERE rn = 1 AND amount > 0),
+b AS (SELECT o.send_id, count(*) FILTER (p.ts >= o.sent_at - INTERVAL 28 DAY) AS n,
+             sum(p.amount) FILTER (p.ts >= o.sent_at - INTERVAL 28 DAY) AS spend, max(p.ts) AS last
+      FROM o JOIN p ON p.member_id = o.member_id AND p.ts < o.sent_at GROUP BY ALL),
+h AS (SELECT o.send_id, count(*) FILTER (x.sent_at < o.sent_at) AS sends,
+             count(*) FILTER (x.completed_at < o.sent_at) AS completions
+      FROM o JOIN o x ON x.member_id = o.member_id GROUP BY ALL)
+SELECT o.send_id, o.member_id, o.offer_id, o.sent_at, coalesce(b.n, 0) AS purchases_28d,
+       CAST(coalesce(b.spend, 0) AS DECIMAL(28,2)) AS spend_28d,
+       (epoch_us(o.sent_at) - epoch_us(b.last)) / 3.6e9 AS hours_since_purchase,
+       coalesce(h.sends, 0) AS sends_before, coalesce(h.completions, 0) AS completed_before, o.completed
+FROM o LEFT JOIN b USING (send_id) LEFT JOIN h USING (send_id)
+"""

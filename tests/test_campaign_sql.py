@@ -27,6 +27,7 @@ CASES = [
      P.OFFER_PERFORMANCE_BY_REGION_SQL),
     ("customer_features", P.customer_features, P.CUSTOMER_FEATURES_SQL),
     ("concurrent_offers", P.concurrent_offers, P.CONCURRENT_OFFERS_SQL),
+    ("features_at_send", P.features_at_send, P.FEATURES_AT_SEND_SQL),
     ("offer_uplift", P.offer_uplift, P.OFFER_UPLIFT_SQL),
 ]
 
