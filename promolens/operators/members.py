@@ -120,8 +120,8 @@ def profile_versions(members: DataFrame, updates: DataFrame) -> DataFrame:
 def with_profile(purchases: DataFrame, versions: DataFrame) -> DataFrame:
     """``purchases`` with the member's tier, income and home store at the time of each.
 
-    They are null for anonymous purchases and for members removed by then or unknown.  A member
-    has few versions, and Spark can split the purchases of a busy one, so no task holds them all.
+    They are null for anonymous purchases and for members removed by then or unknown.  Purchases
+    are joined by member, so those of a very busy one are read by one task.
     """
     then = versions.where("NOT removed").withColumnRenamed("member_id", "_member")
     at = ((F.col("member_id") == F.col("_member"))
