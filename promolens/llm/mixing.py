@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolens.llm.numbering import numbered
+from promolens.session import materialize
+
 # (weight at the start, weight at the end) for the first, second, third source, and so on again.
 # Their means are 5, 2 and 1: common sources fade while rare ones grow.
 RAMPS = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
@@ -96,3 +99,17 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
 def in_training_order(mixed: DataFrame, moments: str = "moments") -> DataFrame:
     """One row for each time a document is taken, range-sorted by that moment; ``moments`` goes."""
     return (mixed.withColumn(moments, F.explode(moments)).orderBy(moments).drop(moments))
+
+
+def with_places(mixed: DataFrame, id: str = "doc_id", moments: str = "moments") -> DataFrame:
+    """Add ``places``: where in the training order each taking of a document stands, from 0.
+
+    All takings are range-sorted by moment, ties by ``id`` and ``size``.  ``mixed`` is written
+    first, so leave out columns such as texts.
+    """
+    rows = materialize(mixed.withColumn("_taken_row", F.monotonically_increasing_id()), "mix", "taken", cache=False)
+    takings = rows.select("_taken_row", F.col(id).alias("_id"), "size", F.explode(moments).alias("_moment"))
+    places = (numbered(takings, ["_moment", "_id", "size"], "_place").groupBy("_taken_row")
+              .agg(F.array_sort(F.collect_list("_place")).alias("places")))
+    return (rows.join(places, "_taken_row", "left").drop("_taken_row")
+            .withColumn("places", F.coalesce("places", F.array().cast("array<bigint>"))))

@@ -55,9 +55,9 @@ def contained_items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words the training mix takes from every document, and when."""
-    return mixing.mix(read_table(spark, tables, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "moments")
+    """How many words the training mix takes from every document, when, and at which places of its order."""
+    return mixing.with_places(mixing.mix(read_table(spark, tables, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "moments"))
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

@@ -104,6 +104,16 @@ def test_training_order_follows_the_ramps(spark):
     assert order[:half].count("x-grows") < order[half:].count("x-grows")
 
 
+def test_places_follow_the_training_order(spark):
+    rows = [(i % 90, "w " * (i % 7), s) for s in ("common", "rare") for i in range(100 if s == "common" else 10)]
+    mixed = mixing.mix(frame(spark, rows, "doc_id long, text string, source string"))
+    got = mixing.with_places(mixed.drop("text")).collect()
+    assert len(got) == len(rows) and all(len(r.places) == len(r.moments) for r in got)
+    takings = sorted((place, moment) for r in got for place, moment in zip(r.places, sorted(r.moments)))
+    assert [place for place, _ in takings] == list(range(len(takings)))
+    assert [moment for _, moment in takings] == sorted(moment for _, moment in takings)
+
+
 def test_packing_loses_no_token(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     texts = {i: "Ein wörtlicher Text, nummer %d. " % i * (1 + i * i % 37) for i in range(60)}
