@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.operators.percentiles import exact_percentiles, join_groups
@@ -98,10 +98,11 @@ def chi_square(df: DataFrame, a: str, b: str) -> DataFrame:
     building the full grid.
     """
     cells = df.groupBy(a, b).agg(F.count(F.lit(1)).cast("double").alias("o"))
-    rows = cells.groupBy(a).agg(F.sum("o").alias("ra"))
-    colt = cells.groupBy(b).agg(F.sum("o").alias("cb"))
+    # Totals by window over the few cells, so that ``df`` is computed once.
+    totals = (cells.withColumn("ra", F.sum("o").over(Window.partitionBy(a)))
+              .withColumn("cb", F.sum("o").over(Window.partitionBy(b))))
     n, s = F.col("n"), F.col("s")
-    return (cells.join(rows, a).join(colt, b)
+    return (totals.where(F.col(a).isNotNull() & F.col(b).isNotNull())
             .agg(F.sum("o").alias("n"), F.sum(F.col("o") * F.col("o") / (F.col("ra") * F.col("cb"))).alias("s"),
                  F.count_distinct(a).alias("r"), F.count_distinct(b).alias("c"))
             .select(n.cast("bigint").alias("n"), (n * s - n).alias("statistic"),
