@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+from promolens.operators import campaigns as C, stats
 from promolens.plans import campaign, statistics as S
 from tests.frames import duck
 
@@ -45,3 +46,13 @@ def test_welch_t_matches_formula(spark, tables):
     assert got["t"] == pytest.approx((a.mean() - b.mean()) / math.sqrt(va + vb))
     assert got["df"] == pytest.approx(
         (va + vb) ** 2 / (va ** 2 / (len(a) - 1) + vb ** 2 / (len(b) - 1)))
+
+
+def test_inputs_of_summaries_are_computed_once(spark):
+    rows = spark.range(12).selectExpr(
+        "id % 3 AS member_id", "if(id % 2 = 0, 'bogo', 'discount') AS offer_type", "id % 4 = 0 AS viewed",
+        "id > 5 AS completed", "if(id > 5, 2L, 0L) AS reward_paid")
+    for summary in (stats.chi_square(rows, "offer_type", "completed"), C.member_offer_summary(rows)):
+        assert summary._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert sorted(tuple(r) for r in C.member_offer_summary(rows).collect()) == [
+        (0, 4, 1, 2, 4, "bogo"), (1, 4, 1, 2, 4, "bogo"), (2, 4, 1, 2, 4, "bogo")]
