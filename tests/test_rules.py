@@ -69,6 +69,21 @@ def test_attribution_and_completion_of_a_busy_member(spark):
         assert (r.spend, r.completed_at) == (spend, when)
 
 
+def test_completion_looks_at_purchases_once(spark):
+    start = DAY + dt.timedelta(hours=1)
+    # Each window gets three purchases of 5.00 at one moment.
+    targets = {0: 0, 1: 7, 2: 15, 3: 16}
+    w = spark.createDataFrame([(i, 1, "o", "bogo", 2, target, start, start + dt.timedelta(days=3)) for i, target in targets.items()],
+                              "send_id long, member_id long, offer_id string, offer_type string, reward long, "
+                              "difficulty long, sent_at timestamp_ntz, expires_at timestamp_ntz")
+    attributed = spark.range(12).selectExpr("id AS purchase_id", "1L AS member_id", f"timestamp_ntz '{start}' AS ts",
+                                            "cast(5 AS decimal(18,2)) AS amount", "id % 4 AS send_id")
+    out = campaigns.complete_offers(w, attributed)
+    assert {r.send_id: (r.n_purchases, r.completed_at, r.spend_at_completion) for r in out.collect()} == {
+        0: (3, start, 5), 1: (3, start, 10), 2: (3, start, 15), 3: (3, None, None)}
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 12,") == 1
+
+
 def test_refunds_find_their_purchase(spark):
     def at(n):
         return DAY + dt.timedelta(seconds=n)
