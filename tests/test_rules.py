@@ -41,6 +41,17 @@ def test_auc_of_many_scores_equals_brute_force(spark):
         spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")
 
 
+def test_a_week_long_offer_is_not_repeated_for_every_day(spark):
+    w = spark.createDataFrame([(1, 1, DAY, DAY + dt.timedelta(days=7))],
+                              "send_id long, member_id long, sent_at timestamp_ntz, expires_at timestamp_ntz")
+    hours = range(-24, 9 * 24, 6)
+    p = spark.createDataFrame([(h, 1, DAY + dt.timedelta(hours=h), Decimal(1)) for h in hours],
+                              "purchase_id long, member_id long, ts timestamp_ntz, amount decimal(18,2)")
+    given = {r.purchase_id: r.send_id for r in campaigns.attribute_purchases(p, w).collect()}
+    assert given == {h: 1 if 0 <= h < 7 * 24 else None for h in hours}
+    assert campaigns._winning_stretches(w).count() <= 3
+
+
 def test_attribution_and_completion_of_a_busy_member(spark):
     chance = random.Random(9)
     windows = []
